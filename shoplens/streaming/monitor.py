@@ -1 +1,69 @@
-def streaming_experiment_monitor(spark, d): raise NotImplementedError
+"""Streaming experiment monitor: daily checkout and purchase counts per test arm.
+
+Each micro-batch stores its tagged events (checkout or purchase with an arm)
+partitioned by day and batch, then recomputes the counts of the days it
+touched from the stored events -- with a distinct, so re-delivered events
+count once however late they arrive -- and upserts those day partitions of
+the result table.  Stored events are only the tagged ones, and every step is
+a rewrite, so a replayed batch after a stop changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.functions.rates import pct
+from shoplens.streaming.source import read_event_stream, stream_root
+
+TAGGED = ("checkout", "purchase")
+
+
+def daily_arm_counts(events: DataFrame) -> DataFrame:
+    """Checkout and purchase events per (test, arm, day) and their ratio in percent."""
+    g = events.groupBy("ab_test_id", "variant", F.to_date("ts").alias("event_date")).agg(
+        F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    return g.select("*", pct("purchases", "checkouts").alias("conversion_pct"))
+
+
+class MonitorUpserter:
+    def __init__(self, root: str):
+        self.root = root
+
+    @property
+    def result_path(self) -> str:
+        return f"{self.root}/daily_arm_counts"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        tagged = batch.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull()).select(
+            "event_id", "event_type", "ab_test_id", "variant", "ts", F.to_date("ts").alias("day")
+        )
+        tagged.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/events/batch_id={batch_id}")
+        days = [r["day"] for r in tagged.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.parquet(f"{self.root}/events").where(F.col("day").isin(days))
+        counts = daily_arm_counts(stored.drop("batch_id", "day").distinct())
+        counts.withColumn("day", F.col("event_date")).write.mode("overwrite").partitionBy("day").parquet(self.result_path)
+
+
+def streaming_experiment_monitor(
+    spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Process all event files that have arrived and return the daily arm counts."""
+    base = stream_root(spark, "experiment_monitor", source_dir, root)
+    upserter = MonitorUpserter(base)
+    query = (
+        read_event_stream(spark, source_dir, max_files=max_files)
+        .writeStream.foreachBatch(upserter)
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .queryName("shoplens_experiment_monitor")
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(upserter.result_path).drop("day")

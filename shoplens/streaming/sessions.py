@@ -1,2 +1,210 @@
-def streaming_sessions(spark, d): raise NotImplementedError
-def streaming_funnel_metrics(spark, d): raise NotImplementedError
+"""Streaming sessionization and the live funnel dashboard table.
+
+Late and re-delivered events are the norm, so sessions are maintained
+exactly rather than with a watermark that would drop late rows.  Each
+micro-batch (``foreachBatch``):
+
+1. stores its events, partitioned by batch id and a hash bucket of the
+   shopper (rewriting a batch's own partition makes a replay idempotent);
+2. for every shopper in the batch, finds the earliest point its sessions can
+   change -- the start of the first stored session that ends within the gap
+   of the shopper's earliest new event, else that event's time.  Adding
+   events only merges sessions, so everything before that point is final;
+3. re-sessionizes the shopper's stored events from that point (duplicates
+   removed with a distinct; copies share user and time, so they fall in the
+   same range) with the batch sessionizer, and replaces those sessions;
+4. rewrites only the affected bucket partitions of the session table
+   (dynamic partition overwrite), through a per-batch staging copy because a
+   table cannot be overwritten while it is read.
+
+The funnel dashboard table is then recomputed for the calendar days whose
+sessions changed and upserted by day partition; a day whose sessions all
+merged into an earlier day gets an empty marker row, which readers skip.
+Every step is a deterministic rewrite, so rerunning a batch after a stop
+gives the same tables and nothing is counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.functions.timecols import MICROS_PER_MINUTE
+from shoplens.operators import funnel as fu
+from shoplens.operators.sessions import SESSION_GAP_MINUTES, sessionize
+from shoplens.streaming.source import read_event_stream, stream_root
+
+BUCKETS = 64
+_SESSION_COLUMNS = [
+    "user_id",
+    "session_start_ts",
+    "session_end_ts",
+    "event_count",
+    "purchase_events",
+    "has_visit",
+    "has_product_view",
+    "has_add_to_cart",
+    "has_checkout",
+    "has_purchase",
+    "source",
+    "device",
+    "ab_test_id",
+    "variant",
+    "session_date",
+]
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
+def _table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
+    f = fu.funnel_sessions(sessionize(events, gap_minutes))
+    return f.select(
+        "user_id",
+        "session_start_ts",
+        "session_end_ts",
+        F.col("total_events").alias("event_count"),
+        F.col("purchase_count").alias("purchase_events"),
+        "has_visit",
+        "has_product_view",
+        "has_add_to_cart",
+        "has_checkout",
+        "has_purchase",
+        "source",
+        "device",
+        "ab_test_id",
+        "variant",
+        F.to_date("session_start_ts").alias("session_date"),
+    )
+
+
+class SessionUpserter:
+    """Applies micro-batches of events to the stored session (and funnel) tables under ``root``."""
+
+    def __init__(self, root: str, gap_minutes: float = SESSION_GAP_MINUTES, buckets: int = BUCKETS, with_funnel: bool = False):
+        self.root = root
+        self.gap_minutes = gap_minutes
+        self.buckets = buckets
+        self.with_funnel = with_funnel
+
+    @property
+    def sessions_path(self) -> str:
+        return f"{self.root}/sessions"
+
+    @property
+    def metrics_path(self) -> str:
+        return f"{self.root}/funnel_metrics"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        new = batch.withColumn("bucket", _bucket(self.buckets))
+        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/events/batch_id={batch_id}")
+
+        firsts = new.groupBy("user_id", "bucket").agg(F.min("ts").alias("_t"))
+        buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        gap_us = int(round(self.gap_minutes * MICROS_PER_MINUTE))
+        stored = _table(spark, self.sessions_path)
+        if stored is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+            near = (
+                stored.join(firsts, on=["user_id", "bucket"])
+                .where(F.timestamp_diff("MICROSECOND", F.col("session_end_ts"), F.col("_t")) <= gap_us)
+                .groupBy("user_id", "bucket")
+                .agg(F.min("session_start_ts").alias("_s"))
+            )
+            cuts = firsts.join(near, on=["user_id", "bucket"], how="left").select(
+                "user_id", "bucket", F.least("_t", F.coalesce("_s", "_t")).alias("_cut")
+            )
+        else:
+            cuts = firsts.select("user_id", "bucket", F.col("_t").alias("_cut"))
+
+        events = spark.read.parquet(f"{self.root}/events").where(F.col("bucket").isin(buckets))
+        redo = (
+            events.join(cuts, on=["user_id", "bucket"])
+            .where(F.col("ts") >= F.col("_cut"))
+            .drop("batch_id", "bucket", "_cut")
+            .distinct()
+        )
+        fresh = _session_rows(redo, self.gap_minutes).withColumn("bucket", _bucket(self.buckets))
+        if stored is not None:
+            dropped = stored.join(cuts, on=["user_id", "bucket"]).where(F.col("session_start_ts") >= F.col("_cut"))
+            kept = stored.join(cuts, on=["user_id", "bucket"], how="left").where(
+                F.col("_cut").isNull() | (F.col("session_start_ts") < F.col("_cut"))
+            ).drop("_cut")
+            updated = kept.unionByName(fresh)
+        else:
+            dropped = None
+            updated = fresh
+        # Batches run one at a time, so one staging folder is reused (and a
+        # replayed batch simply rewrites it).
+        staging = f"{self.root}/staging/sessions"
+        updated.write.mode("overwrite").parquet(staging)
+        changed_days = fresh.select("session_date")
+        if dropped is not None:
+            changed_days = changed_days.unionByName(dropped.select("session_date"))
+        changed_days.distinct().write.mode("overwrite").parquet(f"{self.root}/staging/days")
+        spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(self.sessions_path)
+        if self.with_funnel:
+            self._upsert_metrics(spark, spark.read.parquet(f"{self.root}/staging/days"))
+
+    def _upsert_metrics(self, spark: SparkSession, days: DataFrame) -> None:
+        sessions = spark.read.parquet(self.sessions_path).join(F.broadcast(days), on="session_date", how="left_semi")
+        metrics = fu.funnel_metrics(sessions).withColumn("session_day", F.col("session_date"))
+        markers = days.join(metrics.select("session_day").distinct(), days["session_date"] == F.col("session_day"), "left_anti")
+        empty = markers.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in metrics.schema.fields if f.name not in ("session_date", "session_day")],
+            F.col("session_date"),
+            F.col("session_date").alias("session_day"),
+        ).withColumn("total_sessions", F.lit(0).cast("long"))
+        rows = metrics.unionByName(empty)
+        rows.write.mode("overwrite").partitionBy("session_day").parquet(self.metrics_path)
+
+
+def _run(spark: SparkSession, name: str, source_dir: str, upserter_for, root: str | None, max_files: int | None):
+    base = stream_root(spark, name, source_dir, root)
+    upserter = upserter_for(base)
+    query = (
+        read_event_stream(spark, source_dir, max_files=max_files)
+        .writeStream.foreachBatch(upserter)
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .queryName(f"shoplens_{name}")
+        .start()
+    )
+    query.awaitTermination()
+    return upserter
+
+
+def streaming_sessions(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process all event files that have arrived and return the stored sessions.
+
+    Safe to call again as more files arrive: the checkpoint resumes where the
+    last run stopped.
+    """
+    upserter = _run(spark, "sessions", source_dir, lambda base: SessionUpserter(base), root, max_files)
+    sessions = _table(spark, upserter.sessions_path)
+    if sessions is None:
+        raise RuntimeError(f"no events found in {source_dir}")
+    return sessions.select("user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events")
+
+
+def streaming_funnel_metrics(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process all event files that have arrived and return the live funnel dashboard table."""
+    upserter = _run(
+        spark, "funnel_metrics", source_dir, lambda base: SessionUpserter(base, with_funnel=True), root, max_files
+    )
+    metrics = _table(spark, upserter.metrics_path)
+    if metrics is None:
+        raise RuntimeError(f"no events found in {source_dir}")
+    return metrics.where(F.col("total_sessions") > 0).drop("session_day")
