@@ -47,8 +47,9 @@ def _erfc_nonneg(x: Column) -> Column:
 
 def normal_two_sided_p(z) -> Column:
     """Two-sided p-value ``2 * (1 - Phi(|z|))`` = ``erfc(|z| / sqrt 2)``; null for null z."""
-    x = F.abs(_col(z)) / math.sqrt(2.0)
-    return F.greatest(_erfc_nonneg(x), F.lit(0.0))
+    zc = _col(z)
+    x = F.abs(zc) / math.sqrt(2.0)
+    return F.when(zc.isNotNull(), F.greatest(_erfc_nonneg(x), F.lit(0.0)))
 
 
 def normal_cdf(z) -> Column:
