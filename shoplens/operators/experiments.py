@@ -330,3 +330,105 @@ def ab_test_report(pop: DataFrame, alpha: float = 0.05, z_crit: float = Z_975) -
         (diff - F.col("se_pooled") * z_crit).alias("ci_lower"),
         (diff + F.col("se_pooled") * z_crit).alias("ci_upper"),
     )
+
+
+# Standard normal quantiles for two-sided alpha 0.05 and power 0.8.
+Z_POWER_80 = 0.8416212335729143
+DETECTABLE_LIFTS = [0.005, 0.01, 0.02, 0.03, 0.05]
+
+
+def sample_size_estimate(pop: DataFrame, lifts=DETECTABLE_LIFTS, z_alpha: float = Z_975, z_power: float = Z_POWER_80) -> DataFrame:
+    """Sessions per arm needed to detect each absolute lift over the control rate.
+
+    Uses the pooled-variance formula for two proportions:
+    ``n = (z_a sqrt(2 p(1-p)) + z_b sqrt(p1(1-p1) + p2(1-p2)))^2 / lift^2`` with
+    ``p1`` the observed control rate, ``p2 = p1 + lift`` and ``p`` their mean.
+    Lifts that would push the rate above 1 give null.  The current arm sizes
+    are reported next to the need.
+    """
+    a = _with_rates(arms(pop))
+    grid = a.select(
+        "nc", "nv", "pc", F.explode(F.array(*[F.lit(float(x)) for x in lifts])).alias("detectable_lift")
+    )
+    p1, d = F.col("pc"), F.col("detectable_lift")
+    p2 = p1 + d
+    pbar = (p1 + p2) / 2
+    need = F.pow(
+        F.sqrt(pbar * (1 - pbar) * 2) * z_alpha + F.sqrt(p1 * (1 - p1) + p2 * (1 - p2)) * z_power, 2
+    ) / F.pow(d, 2)
+    per_arm = F.when(p2 <= 1, F.ceil(need)).cast("long")
+    return grid.select(
+        F.col("pc").alias("baseline_rate"),
+        "detectable_lift",
+        per_arm.alias("sessions_per_arm"),
+        F.least("nc", "nv").alias("smallest_arm_sessions"),
+        (F.least("nc", "nv") >= per_arm).alias("enough_sessions"),
+    )
+
+
+def _metric_tests(funnel: DataFrame) -> DataFrame:
+    """Per (test, metric): arm counts and the pooled z-test p-value."""
+    tagged = funnel.where(F.col("variant").isNotNull() & F.col("ab_test_id").isNotNull())
+    metrics = F.array(
+        F.struct(F.lit("purchase_given_checkout").alias("metric"), F.col("has_checkout").alias("exposed"), F.col("has_purchase").alias("outcome")),
+        F.struct(F.lit("cart_given_view").alias("metric"), F.col("has_product_view").alias("exposed"), F.col("has_add_to_cart").alias("outcome")),
+        F.struct(F.lit("purchase_given_session").alias("metric"), F.lit(1).alias("exposed"), F.col("has_purchase").alias("outcome")),
+    )
+    long = tagged.select("ab_test_id", "variant", F.explode(metrics).alias("_m")).where(F.col("_m.exposed") == 1)
+    is_c, is_v = F.col("variant") == CONTROL, F.col("variant") == VARIANT
+    counts = long.groupBy("ab_test_id", F.col("_m.metric").alias("metric")).agg(
+        F.count_if(is_c).alias("nc"),
+        F.coalesce(F.sum(F.when(is_c, F.col("_m.outcome"))), F.lit(0)).cast("long").alias("xc"),
+        F.count_if(is_v).alias("nv"),
+        F.coalesce(F.sum(F.when(is_v, F.col("_m.outcome"))), F.lit(0)).cast("long").alias("xv"),
+    )
+    return _ztest_columns(counts, 0.05)
+
+
+def multiple_test_correction(funnel: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Adjusted p-values over every (test, metric) hypothesis of the tagged sessions.
+
+    Metrics: purchase given checkout, cart given product view, purchase per
+    session; each is a pooled two-proportion z-test between the arms of one
+    test.  Adjustments over the m hypotheses with a p-value: Bonferroni
+    ``min(1, m p)``, Holm step-down and Benjamini-Hochberg step-up, each made
+    monotone as the procedures require.  The family has one row per test and
+    metric, so the single-partition windows here are small.
+    """
+    t = _metric_tests(funnel).where(F.col("p_value").isNotNull())
+    asc = Window.orderBy(F.asc("p_value"), F.asc("ab_test_id"), F.asc("metric"))
+    desc = Window.orderBy(F.desc("p_value"), F.desc("ab_test_id"), F.desc("metric"))
+    everything = Window.partitionBy()
+    ranked = t.select(
+        "ab_test_id", "metric", "nc", "xc", "nv", "xv", "pc", "pv", "z_stat", "p_value",
+        F.row_number().over(asc).alias("rank"),
+        F.count(F.lit(1)).over(everything).alias("m"),
+    )
+    holm_raw = F.least(F.lit(1.0), (F.col("m") - F.col("rank") + 1) * F.col("p_value"))
+    bh_raw = F.least(F.lit(1.0), F.col("m") * F.col("p_value") / F.col("rank"))
+    adjusted = ranked.select(
+        "*",
+        F.least(F.lit(1.0), F.col("m") * F.col("p_value")).alias("bonferroni_p"),
+        holm_raw.alias("_holm"),
+        bh_raw.alias("_bh"),
+    )
+    adjusted = adjusted.select(
+        "*",
+        F.max("_holm").over(asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("holm_p"),
+        F.min("_bh").over(desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bh_p"),
+    )
+    return adjusted.select(
+        "ab_test_id",
+        "metric",
+        F.col("nc").alias("control_n"),
+        F.col("xc").alias("control_successes"),
+        F.col("nv").alias("variant_n"),
+        F.col("xv").alias("variant_successes"),
+        "z_stat",
+        "p_value",
+        "bonferroni_p",
+        "holm_p",
+        "bh_p",
+        (F.col("holm_p") < alpha).alias("significant_holm"),
+        (F.col("bh_p") < alpha).alias("significant_bh"),
+    )

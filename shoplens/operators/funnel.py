@@ -80,6 +80,65 @@ def funnel_sessions(user_sessions: DataFrame, steps=STEPS) -> DataFrame:
     )
 
 
+def funnel_sessions_from_events(events: DataFrame, steps=STEPS) -> DataFrame:
+    """F straight from cleaned events, without building per-event session ids.
+
+    Same rows as ``funnel_sessions(sessionize(events))``: events are folded
+    into per-slice session fragments and fragments into sessions (see
+    :func:`shoplens.operators.sessions.session_fragments`), which avoids a
+    second pass over the events.
+    """
+    from shoplens.operators.sessions import session_fragments
+
+    attrs = ("source", "device", "ab_test_id", "variant")
+    fragment_aggs = (
+        [F.max(F.when(F.col("event_type") == s, 1).otherwise(0)).alias(f"_h_{s}") for s in steps]
+        + [F.count_if(F.col("event_type") == s).alias(f"_c_{s}") for s in steps]
+        + [F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts")]
+        + [F.max(c).alias(f"_a_{c}") for c in attrs]
+        + [
+            F.collect_set("product_category").alias("_cats"),
+            F.collect_set("product_id").alias("_products"),
+        ]
+    )
+    session_aggs = (
+        [F.max(f"_h_{s}").cast("int").alias(f"has_{s}") for s in steps]
+        + [F.min("_first_ts").alias("session_start_ts"), F.max("_last_ts").alias("session_end_ts")]
+        + [F.sum(f"_c_{s}").cast("long").alias(f"{s}_count") for s in steps]
+        + [F.sum("_n").cast("long").alias("total_events")]
+        + [F.max(f"_a_{c}").alias(c) for c in attrs]
+        + [
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cats")))).alias("product_categories_viewed"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_products")))).cast("long").alias("distinct_products_viewed"),
+        ]
+    )
+    agg = session_fragments(events, fragment_aggs, session_aggs)
+    session_id = F.concat(
+        F.col("user_id").cast("string"),
+        F.lit("_"),
+        hour_label("session_start_ts"),
+        F.lit("_"),
+        F.col("session_index").cast("string"),
+    )
+    return agg.select(
+        "user_id",
+        session_id.alias("session_id"),
+        "session_index",
+        *[f"has_{s}" for s in steps],
+        "session_start_ts",
+        "session_end_ts",
+        minutes_between("session_start_ts", "session_end_ts").alias("session_duration_minutes"),
+        *[f"{s}_count" for s in steps],
+        "total_events",
+        "source",
+        "device",
+        "ab_test_id",
+        "variant",
+        "product_categories_viewed",
+        "distinct_products_viewed",
+    )
+
+
 def _step_sums(steps=STEPS, prefix="sessions_with_") -> list:
     return [F.sum(f"has_{s}").cast("long").alias(f"{prefix}{s}") for s in steps]
 

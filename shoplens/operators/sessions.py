@@ -52,6 +52,73 @@ def fill_session_id(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_slice(events: DataFrame, slice_minutes: int) -> DataFrame:
+    """Adds the time-slice key.  It is declared non-null, so both sides of the
+    slice join see the same plan and the event shuffle is reused."""
+    slice_us = int(slice_minutes) * MICROS_PER_MINUTE
+    return events.withColumn(
+        "_slice", F.coalesce(F.floor(epoch_micros("ts") / F.lit(slice_us)).cast("long"), F.lit(0).cast("long"))
+    )
+
+
+def _local_starts(events: DataFrame, gap_minutes: float, slice_minutes: int) -> DataFrame:
+    """Per event within its (user, slice): whether it opens a session inside the
+    slice and how many such openings precede it (the fragment number)."""
+    gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
+    in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
+    keyed = _with_slice(events, slice_minutes)
+    local = keyed.withColumn("_prev_local", F.lag("ts").over(in_slice))
+    local = local.withColumn(
+        "_local_start",
+        F.when(
+            F.col("_prev_local").isNotNull()
+            & (F.timestamp_diff("MICROSECOND", F.col("_prev_local"), F.col("ts")) > F.lit(gap_us)),
+            1,
+        ).otherwise(0),
+    )
+    return local.withColumn(
+        "_fragment", F.sum("_local_start").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+
+def session_fragments(
+    events: DataFrame,
+    fragment_aggs,
+    session_aggs,
+    gap_minutes: float = SESSION_GAP_MINUTES,
+    slice_minutes: int = SLICE_MINUTES,
+) -> DataFrame:
+    """Aggregate events per session without joining sessions back to events.
+
+    A fragment is the run of one session's events inside one (user, slice).
+    ``fragment_aggs`` aggregate events into fragments (they must produce
+    ``_first_ts`` and ``_last_ts``, the fragment's time bounds); fragments
+    are then numbered into sessions by a window over each shopper's
+    fragments (a fragment opens a session when it starts inside its slice
+    after a long pause, or when the pause since the previous fragment is
+    longer than the gap) and ``session_aggs`` combine them per
+    (user_id, session_index).  The event-level aggregation runs on the
+    window's partitioning, so events are shuffled only for the window; the
+    per-shopper window sees one row per fragment, bounded by the shopper's
+    sessions plus active hours however many events it sends.
+    """
+    gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
+    local = _local_starts(events, gap_minutes, slice_minutes)
+    fragments = local.groupBy("user_id", "_slice", "_fragment").agg(*fragment_aggs)
+    by_user = Window.partitionBy("user_id").orderBy("_slice", "_fragment")
+    prev_last = F.lag("_last_ts").over(by_user)
+    opens = (
+        (F.col("_fragment") > 0)
+        | prev_last.isNull()
+        | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first_ts")) > F.lit(gap_us))
+    ).cast("int")
+    numbered = fragments.withColumn("_opens", opens).withColumn(
+        "session_index",
+        F.sum("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
+    )
+    return numbered.groupBy("user_id", "session_index").agg(*session_aggs)
+
+
 def session_frame(
     events: DataFrame,
     gap_minutes: float = SESSION_GAP_MINUTES,
@@ -65,12 +132,11 @@ def session_frame(
     and ``ts``; every other column passes through.
     """
     gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
-    slice_us = int(slice_minutes) * MICROS_PER_MINUTE
 
     def pause_over_gap(prev, cur):
         return F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_us)
 
-    keyed = events.withColumn("_slice", F.floor(epoch_micros("ts") / F.lit(slice_us)).cast("long"))
+    keyed = _with_slice(events, slice_minutes)
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

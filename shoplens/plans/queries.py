@@ -23,9 +23,17 @@ from shoplens.sources import raw
 # -- shared inputs ---------------------------------------------------------------
 
 
-def events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """E: cleaned events, one row per event id."""
-    return raw.read_events(spark, raw_dir)
+# Event columns the session and funnel analyses use (page and the logged
+# session id are not needed, so the scan skips them).
+SESSION_COLUMNS = (
+    "event_id", "user_id", "event_type", "product_id", "product_category", "ts", "source", "device",
+    "ab_test_id", "variant",
+)
+
+
+def events(spark: SparkSession, raw_dir: str, columns=None) -> DataFrame:
+    """E: cleaned events, one row per event id (optionally only some columns)."""
+    return raw.read_events(spark, raw_dir, columns=columns)
 
 
 def users(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -45,12 +53,12 @@ def distinct_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sessionized events (30-minute gap)."""
-    return se.sessionize(events(spark, raw_dir))
+    return se.sessionize(events(spark, raw_dir, SESSION_COLUMNS))
 
 
 def funnel_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """F: one row per rebuilt session."""
-    return fu.funnel_sessions(user_sessions(spark, raw_dir))
+    return fu.funnel_sessions_from_events(events(spark, raw_dir, SESSION_COLUMNS))
 
 
 def population(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -72,15 +80,15 @@ def uplifts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fill_session_id(spark, raw_dir):
-    return se.fill_session_id(events(spark, raw_dir))
+    return se.fill_session_id(events(spark, raw_dir, ("user_id", "session_id", "ts")))
 
 
 def event_gaps(spark, raw_dir):
-    return se.event_gaps(events(spark, raw_dir))
+    return se.event_gaps(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def session_starts(spark, raw_dir):
-    return se.session_starts(events(spark, raw_dir))
+    return se.session_starts(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def top_users_by_sessions(spark, raw_dir):
@@ -123,7 +131,7 @@ def funnel_by_signup_cohort(spark, raw_dir):
 
 
 def raw_session_funnel(spark, raw_dir):
-    return fu.raw_session_funnel(events(spark, raw_dir))
+    return fu.raw_session_funnel(events(spark, raw_dir, ("session_id", "event_type")))
 
 
 # -- cohorts ----------------------------------------------------------------------------
@@ -211,7 +219,9 @@ def monthly_cohort_retention(spark, raw_dir):
 
 
 def retention_by_channel(spark, raw_dir):
-    return co.retention_by_channel(users(spark, raw_dir), orders(spark, raw_dir), events(spark, raw_dir))
+    return co.retention_by_channel(
+        users(spark, raw_dir), orders(spark, raw_dir), events(spark, raw_dir, ("user_id", "ts", "source"))
+    )
 
 
 def repeat_purchase_curve(spark, raw_dir):
@@ -303,7 +313,7 @@ def risk_level(spark, raw_dir):
 def value_distribution(spark, raw_dir):
     return qa.value_distribution(
         {
-            "events_raw": (events(spark, raw_dir), ["event_type", "device", "source"]),
+            "events_raw": (events(spark, raw_dir, ("event_type", "device", "source")), ["event_type", "device", "source"]),
             "users_raw": (users(spark, raw_dir), ["loyalty_tier"]),
             "orders_raw": (orders(spark, raw_dir), ["payment_status"]),
         }
@@ -321,19 +331,19 @@ def null_profile(spark, raw_dir):
 
 
 def ab_tag_coverage(spark, raw_dir):
-    return qa.ab_tag_coverage(events(spark, raw_dir))
+    return qa.ab_tag_coverage(events(spark, raw_dir, ("event_type", "ab_test_id")))
 
 
 def purchases_by_variant(spark, raw_dir):
-    return qa.purchases_by_variant(events(spark, raw_dir))
+    return qa.purchases_by_variant(events(spark, raw_dir, ("event_type", "variant")))
 
 
 def ab_conversion_by_raw_session(spark, raw_dir):
-    return qa.ab_conversion_by_raw_session(events(spark, raw_dir))
+    return qa.ab_conversion_by_raw_session(events(spark, raw_dir, ("event_type", "variant", "session_id")))
 
 
 def ab_conversion_by_event(spark, raw_dir):
-    return qa.ab_conversion_by_event(events(spark, raw_dir))
+    return qa.ab_conversion_by_event(events(spark, raw_dir, ("event_type", "variant")))
 
 
 def order_value_stats(spark, raw_dir):
@@ -349,11 +359,13 @@ def retention_bounds_check(spark, raw_dir):
 
 
 def quarantine_invalid_events(spark, raw_dir):
-    return qa.quarantine_invalid_events(events(spark, raw_dir), users(spark, raw_dir))
+    return qa.quarantine_invalid_events(
+        events(spark, raw_dir, ("user_id", "event_type", "product_id", "ts")), users(spark, raw_dir)
+    )
 
 
 def product_dimension(spark, raw_dir):
-    return raw.product_dimension(events(spark, raw_dir))
+    return raw.product_dimension(events(spark, raw_dir, ("product_id", "product_category")))
 
 
 # -- enrichment ---------------------------------------------------------------------------------
@@ -364,7 +376,7 @@ def assign_loyalty_tiers(spark, raw_dir):
 
 
 def assign_variants(spark, raw_dir):
-    return en.assign_variants(events(spark, raw_dir))
+    return en.assign_variants(events(spark, raw_dir, ("user_id", "event_type")))
 
 
 def categorize_products(spark, raw_dir):
@@ -375,15 +387,15 @@ def categorize_products(spark, raw_dir):
 
 
 def daily_active_users(spark, raw_dir):
-    return ac.daily_active_users(events(spark, raw_dir))
+    return ac.daily_active_users(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def monthly_active_users(spark, raw_dir):
-    return ac.monthly_active_users(events(spark, raw_dir))
+    return ac.monthly_active_users(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def approx_daily_active_users(spark, raw_dir):
-    return ac.approx_daily_active_users(events(spark, raw_dir))
+    return ac.approx_daily_active_users(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def approx_order_value_quantiles(spark, raw_dir):
@@ -399,4 +411,16 @@ def proxy_lifetime_value(spark, raw_dir):
 
 
 def crawler_accounts(spark, raw_dir):
-    return ac.crawler_accounts(events(spark, raw_dir), distinct_orders(spark, raw_dir))
+    return ac.crawler_accounts(events(spark, raw_dir, ("user_id", "event_type", "ts")), distinct_orders(spark, raw_dir))
+
+
+def session_index(spark, raw_dir):
+    return se.session_frame(events(spark, raw_dir, ("user_id", "ts"))).select("event_id", "user_id", "ts", "session_index")
+
+
+def sample_size_estimate(spark, raw_dir):
+    return ex.sample_size_estimate(population(spark, raw_dir))
+
+
+def multiple_test_correction(spark, raw_dir):
+    return ex.multiple_test_correction(funnel_sessions(spark, raw_dir))

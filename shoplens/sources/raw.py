@@ -67,22 +67,27 @@ def parse_product_id(col):
     return F.when(whole, as_double.cast("long"))
 
 
-def clean_events(raw_events: DataFrame) -> DataFrame:
+def clean_events(raw_events: DataFrame, columns=None) -> DataFrame:
     """events_raw: blanks to null, product ids parsed, re-delivered events counted once.
 
-    Copies of an event are identical in every column, so a distinct over all
-    columns keeps exactly one row per event id.  It plans as a hash aggregate
-    without buffers that combines copies map-side before the shuffle, so even
-    one event delivered a very large number of times does not pile up in a
-    single task.
+    Copies of an event are identical in every column, so a distinct over the
+    event id and any other columns keeps exactly one row per event.  It plans
+    as a hash aggregate without buffers that combines copies map-side before
+    the shuffle, so even one event delivered a very large number of times
+    does not pile up in a single task.  ``columns`` limits the result (the
+    event id is always kept) so that the scan reads only what is needed.
     """
-    cleaned = blank_to_null(raw_events).withColumn("product_id", parse_product_id("product_id"))
-    return cleaned.select(*schemas.EVENTS.fieldNames()).distinct()
+    names = schemas.EVENTS.fieldNames()
+    wanted = [c for c in names if columns is None or c in columns or c == "event_id"]
+    cleaned = blank_to_null(raw_events, [c for c in BLANK_TO_NULL_COLUMNS if c in wanted])
+    if "product_id" in wanted:
+        cleaned = cleaned.withColumn("product_id", parse_product_id("product_id"))
+    return cleaned.select(*wanted).distinct()
 
 
-def read_events(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
-    """events_raw from the raw clickstream file."""
-    return clean_events(read_raw_events(spark, raw_dir, fmt))
+def read_events(spark: SparkSession, raw_dir: str, fmt: str = "parquet", columns=None) -> DataFrame:
+    """events_raw from the raw clickstream file (optionally only some columns)."""
+    return clean_events(read_raw_events(spark, raw_dir, fmt), columns)
 
 
 def product_dimension(events: DataFrame) -> DataFrame:
@@ -119,7 +124,8 @@ def enrich_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 def read_orders(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """orders_raw from the raw order and event files."""
-    return enrich_orders(read_raw_orders(spark, raw_dir, fmt), read_events(spark, raw_dir, fmt))
+    events = read_events(spark, raw_dir, fmt, columns=("product_id", "product_category"))
+    return enrich_orders(read_raw_orders(spark, raw_dir, fmt), events)
 
 
 def distinct_orders(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
