@@ -43,18 +43,23 @@ def table_counts(spark: SparkSession, store, names) -> DataFrame:
 def value_distribution(tables: dict) -> DataFrame:
     """Count and share of every value (null included) of profiled columns.
 
-    ``tables`` maps a table name to ``(DataFrame, [columns])``.  Shares are of
-    the table's rows; the per-column total comes from a window over the
-    grouped values, which has one row per distinct value.
+    ``tables`` maps a table name to ``(DataFrame, [columns])``.  Each table is
+    scanned once: its rows become (column, value) pairs that one grouped,
+    map-side-combined aggregation counts.  Shares are of the table's rows; the
+    per-column total comes from a window over the grouped values, which has
+    one row per distinct value.
     """
     parts = []
     for table, (df, cols) in tables.items():
-        for c in cols:
-            parts.append(
-                df.groupBy(F.col(c).cast("string").alias("value"))
-                .agg(F.count(F.lit(1)).alias("count"))
-                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "count")
-            )
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+        )
+        parts.append(
+            df.select(pairs.alias("_p"))
+            .groupBy(F.col("_p.column_name").alias("column_name"), F.col("_p.value").alias("value"))
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "count")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

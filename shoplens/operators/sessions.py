@@ -240,6 +240,27 @@ def top_users_by_sessions(user_sessions: DataFrame, k: int = 10) -> DataFrame:
     return per_user.orderBy(F.desc("num_sessions"), F.asc("user_id")).limit(k)
 
 
+def top_users_from_funnel(funnel: DataFrame, k: int = 10) -> DataFrame:
+    """As :func:`top_users_by_sessions`, from one row per session (a smaller input)."""
+    per_user = funnel.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("num_sessions"), F.sum("total_events").cast("long").alias("num_events")
+    )
+    return per_user.orderBy(F.desc("num_sessions"), F.asc("user_id")).limit(k)
+
+
+def longest_from_funnel(funnel: DataFrame, k: int = 10) -> DataFrame:
+    """As :func:`longest_sessions`, from one row per session (a smaller input)."""
+    spans = funnel.select(
+        "session_id",
+        "user_id",
+        F.col("session_start_ts").alias("session_start"),
+        F.col("session_end_ts").alias("session_end"),
+        F.col("session_duration_minutes").alias("duration_minutes"),
+        F.col("total_events").alias("event_count"),
+    )
+    return spans.orderBy(F.desc("duration_minutes"), F.asc("session_id")).limit(k)
+
+
 def session_spans(user_sessions: DataFrame) -> DataFrame:
     """Per session id: user, first and last event time, span in minutes, events."""
     spans = user_sessions.groupBy("session_id").agg(

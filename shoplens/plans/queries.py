@@ -92,11 +92,11 @@ def session_starts(spark, raw_dir):
 
 
 def top_users_by_sessions(spark, raw_dir):
-    return se.top_users_by_sessions(user_sessions(spark, raw_dir))
+    return se.top_users_from_funnel(funnel_sessions(spark, raw_dir))
 
 
 def longest_sessions(spark, raw_dir):
-    return se.longest_sessions(user_sessions(spark, raw_dir))
+    return se.longest_from_funnel(funnel_sessions(spark, raw_dir))
 
 
 # -- funnels ------------------------------------------------------------------------

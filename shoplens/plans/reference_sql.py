@@ -412,3 +412,282 @@ REFERENCE_SQL = {
     "growth_kpis_monthly": GROWTH_KPIS_MONTHLY_SQL,
     "quarantine_invalid_events": QUARANTINE_INVALID_EVENTS_SQL,
 }
+
+LOAD_USERS_SQL = """
+SELECT user_id, signup_date, device, country, loyalty_tier FROM shop_users"""
+
+LOAD_EVENTS_SQL = _with(_EVENTS) + """
+SELECT * FROM e_clean"""
+
+LOAD_ORDERS_SQL = _with(_EVENTS, _ORDERS) + """
+SELECT * FROM o_raw"""
+
+PRODUCT_DIMENSION_SQL = _with(_EVENTS, _ORDERS) + """
+SELECT * FROM dim"""
+
+BUILD_FUNNEL_SESSIONS_SQL = _with(_EVENTS, _SESSIONS) + """
+, cats AS (SELECT user_id, session_index, list_sort(list_distinct(list(product_category))) AS product_categories_viewed
+           FROM us GROUP BY 1, 2)
+SELECT fs.user_id, session_id, fs.session_index, has_visit, has_product_view, has_add_to_cart, has_checkout,
+       has_purchase, session_start_ts, session_end_ts, session_duration_minutes, visit_count, product_view_count,
+       add_to_cart_count, checkout_count, purchase_count, total_events, source, device, ab_test_id, variant,
+       product_categories_viewed, distinct_products_viewed
+FROM fs JOIN cats ON fs.user_id = cats.user_id AND fs.session_index = cats.session_index"""
+
+SESSION_INDEX_SQL = _with(_EVENTS, _SESSIONS) + """
+SELECT event_id, user_id, ts, session_index FROM us"""
+
+EVENT_GAPS_SQL = _with(_EVENTS, _SESSIONS) + """
+SELECT event_id, user_id, ts, (epoch_us(ts) - epoch_us(prev_ts)) / 60000000.0 AS minutes_since_last_event FROM gaps"""
+
+SESSION_STARTS_SQL = _with(_EVENTS, _SESSIONS) + """
+SELECT event_id, user_id, ts, is_start AS is_session_start FROM starts"""
+
+AB_TEST_DETAILED_SQL = _with(_EVENTS, _SESSIONS) + """
+SELECT user_id, session_id, session_index, ab_test_id, variant, has_visit, has_product_view, has_add_to_cart,
+       has_checkout, has_purchase, session_start_ts, session_end_ts, session_duration_minutes, source, device,
+       CAST(session_start_ts AS DATE) AS session_date,
+       CAST(date_trunc('week', CAST(session_start_ts AS DATE)) AS DATE) AS session_week,
+       CAST(date_trunc('month', CAST(session_start_ts AS DATE)) AS DATE) AS session_month
+FROM fs WHERE variant IS NOT NULL"""
+
+FUNNEL_BY_CATEGORY_SQL = _with(_EVENTS, _SESSIONS) + f"""
+, sc AS (SELECT DISTINCT us.user_id, us.session_index, us.product_category FROM us WHERE product_category IS NOT NULL),
+  g AS (SELECT sc.product_category, count(*) AS n, sum(has_add_to_cart) AS c, sum(has_checkout) AS ch,
+               sum(has_purchase) AS p
+        FROM sc JOIN fs ON sc.user_id = fs.user_id AND sc.session_index = fs.session_index GROUP BY 1)
+SELECT product_category, n AS total_sessions, CAST(c AS BIGINT) AS sessions_with_add_to_cart,
+       CAST(ch AS BIGINT) AS sessions_with_checkout, CAST(p AS BIGINT) AS sessions_with_purchase,
+       {_ratio('p', 'n')} AS purchase_rate
+FROM g"""
+
+FUNNEL_BY_SIGNUP_COHORT_SQL = _with(_EVENTS, _SESSIONS) + f"""
+, j AS (SELECT fs.*, CAST(date_trunc('week', u.signup_date) AS DATE) AS cohort_week
+        FROM fs LEFT JOIN shop_users u ON fs.user_id = u.user_id),
+  g AS (SELECT cohort_week, count(*) AS n, sum(has_product_view) AS pv, sum(has_add_to_cart) AS c,
+               sum(has_checkout) AS ch, sum(has_purchase) AS p FROM j GROUP BY 1)
+SELECT cohort_week, n AS total_sessions, CAST(pv AS BIGINT) AS sessions_with_product_view,
+       CAST(c AS BIGINT) AS sessions_with_add_to_cart, CAST(ch AS BIGINT) AS sessions_with_checkout,
+       CAST(p AS BIGINT) AS sessions_with_purchase, {_ratio('p', 'n')} AS visit_to_purchase_rate
+FROM g"""
+
+COHORT_USERS_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+SELECT * FROM cu"""
+
+COHORT_ACTIVITY_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+SELECT * FROM act"""
+
+COHORT_RETENTION_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+SELECT cohort_week, cohort_index, CAST(users_active AS BIGINT) AS users_active FROM ret"""
+
+COHORT_SIZES_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+SELECT cohort_week, CAST(cohort_size AS BIGINT) AS cohort_size FROM sizes"""
+
+MONTHLY_COHORT_RETENTION_SQL = _with(_EVENTS, _ORDERS) + f"""
+, cu AS (SELECT user_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month FROM shop_users),
+  act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', ts) AS DATE) AS activity_month
+          FROM o_raw WHERE payment_status = 'success'),
+  ret AS (SELECT cohort_month,
+                 CAST(12 * (year(activity_month) - year(cohort_month)) + month(activity_month) - month(cohort_month)
+                      AS INTEGER) AS cohort_index,
+                 count(DISTINCT cu.user_id) AS users_active
+          FROM cu JOIN act ON cu.user_id = act.user_id WHERE activity_month >= cohort_month GROUP BY 1, 2),
+  sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cu GROUP BY 1)
+SELECT ret.cohort_month, cohort_index, CAST(users_active AS BIGINT) AS users_active,
+       CAST(cohort_size AS BIGINT) AS cohort_size, {_ratio('users_active', 'cohort_size')} AS retention_rate
+FROM ret JOIN sizes ON ret.cohort_month = sizes.cohort_month"""
+
+RETENTION_BY_CHANNEL_SQL = _with(_EVENTS, _ORDERS) + f"""
+, firsts AS (SELECT user_id, source AS channel,
+                    row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS rn FROM e_clean),
+  cu AS (SELECT u.user_id, f.channel, CAST(date_trunc('week', u.signup_date) AS DATE) AS cohort_week
+         FROM shop_users u LEFT JOIN (SELECT * FROM firsts WHERE rn = 1) f ON u.user_id = f.user_id),
+  act AS (SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(ts AS DATE)) AS DATE) AS activity_week
+          FROM o_raw WHERE payment_status = 'success'),
+  ret AS (SELECT channel, cohort_week, CAST((activity_week - cohort_week) // 7 AS INTEGER) AS cohort_index,
+                 count(DISTINCT cu.user_id) AS users_active
+          FROM cu JOIN act ON cu.user_id = act.user_id WHERE activity_week >= cohort_week GROUP BY 1, 2, 3),
+  sizes AS (SELECT channel, cohort_week, count(*) AS cohort_size FROM cu GROUP BY 1, 2)
+SELECT ret.channel, ret.cohort_week, cohort_index, CAST(users_active AS BIGINT) AS users_active,
+       CAST(cohort_size AS BIGINT) AS cohort_size, {_ratio('users_active', 'cohort_size')} AS retention_rate
+FROM ret JOIN sizes ON ret.channel IS NOT DISTINCT FROM sizes.channel AND ret.cohort_week = sizes.cohort_week"""
+
+COHORT_SIZE_STATS_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+, s AS (SELECT DISTINCT cohort_week, cohort_size FROM r)
+SELECT count(*) AS cohort_count, avg(cohort_size) AS mean_size, stddev_samp(cohort_size) AS std_size,
+       min(cohort_size) AS min_size, quantile_cont(cohort_size, 0.25) AS q1_size,
+       quantile_cont(cohort_size, 0.5) AS median_size, quantile_cont(cohort_size, 0.75) AS q3_size,
+       max(cohort_size) AS max_size, CAST(sum(cohort_size) AS BIGINT) AS total_size
+FROM s"""
+
+RETENTION_RATE_STATS_SQL = _with(_EVENTS, _ORDERS, _RATES) + """
+SELECT count(*) AS rate_count, avg(retention_rate) AS mean_rate, stddev_samp(retention_rate) AS std_rate,
+       min(retention_rate) AS min_rate, quantile_cont(retention_rate, 0.25) AS q1_rate,
+       quantile_cont(retention_rate, 0.5) AS median_rate, quantile_cont(retention_rate, 0.75) AS q3_rate,
+       max(retention_rate) AS max_rate, max(cohort_index) AS max_cohort_index,
+       count(DISTINCT cohort_index) AS distinct_periods
+FROM r"""
+
+_BY_PERIOD = """
+bp AS (
+  SELECT cohort_index, ((2 * sum(CAST(round(retention_rate * 10000) AS BIGINT)) + count(*)) // (2 * count(*))) / 10000.0
+         AS mean
+  FROM r GROUP BY 1
+),
+ch AS (
+  SELECT cohort_index, mean, mean - lag(mean) OVER (ORDER BY cohort_index) AS retention_drop,
+         lag(mean) OVER (ORDER BY cohort_index) AS prev
+  FROM bp
+),
+changes AS (
+  SELECT cohort_index, mean, retention_drop,
+         CASE WHEN prev <> 0 THEN (mean - prev) * 100.0 / prev END AS pct_drop
+  FROM ch
+)"""
+
+RETENTION_CHANGES_SQL = _with(_EVENTS, _ORDERS, _RATES, _BY_PERIOD) + """
+SELECT * FROM changes"""
+
+TOP_RETENTION_GAINS_SQL = _with(_EVENTS, _ORDERS, _RATES, _BY_PERIOD) + """
+SELECT * FROM changes WHERE retention_drop IS NOT NULL ORDER BY retention_drop DESC, cohort_index LIMIT 5"""
+
+SHARPEST_RETENTION_DROPS_SQL = _with(_EVENTS, _ORDERS, _RATES, _BY_PERIOD) + """
+SELECT * FROM changes WHERE retention_drop IS NOT NULL ORDER BY retention_drop, cohort_index LIMIT 5"""
+
+_POSITIONS = """
+cw AS (SELECT cohort_week, row_number() OVER (ORDER BY cohort_week) - 1 AS pos, count(*) OVER () AS n
+       FROM (SELECT DISTINCT cohort_week FROM r))"""
+
+REPRESENTATIVE_CURVES_SQL = _with(_EVENTS, _ORDERS, _RATES, _POSITIONS) + """
+, picks AS (
+  SELECT 1 AS pick, cohort_week FROM cw WHERE pos = 0
+  UNION ALL SELECT 2, cohort_week FROM cw WHERE pos = n // 4
+  UNION ALL SELECT 3, cohort_week FROM cw WHERE pos = n // 2
+  UNION ALL SELECT 4, cohort_week FROM cw WHERE pos = (3 * n) // 4
+  UNION ALL SELECT 5, cohort_week FROM cw WHERE pos = n - 1
+)
+SELECT pick, r.cohort_week, cohort_index, retention_rate FROM picks JOIN r ON picks.cohort_week = r.cohort_week"""
+
+EARLY_VS_LATE_SQL = _with(_EVENTS, _ORDERS, _RATES, _POSITIONS) + """
+, t AS (SELECT r.*, cw.pos < cw.n // 2 AS early FROM r JOIN cw ON r.cohort_week = cw.cohort_week),
+  g AS (SELECT cohort_index, avg(retention_rate) FILTER (WHERE early) AS early_avg,
+               avg(retention_rate) FILTER (WHERE NOT early) AS late_avg FROM t GROUP BY 1)
+SELECT cohort_index, early_avg, late_avg, late_avg - early_avg AS difference FROM g"""
+
+SAMPLE_BALANCE_SQL = _with(_EVENTS, _SESSIONS, _POP) + """
+, g AS (SELECT variant, count(*) AS n FROM pop GROUP BY 1),
+  t AS (SELECT *, sum(n) OVER () AS total, max(n) OVER () AS mx, min(n) OVER () AS mn, count(*) OVER () AS arms FROM g)
+SELECT variant, n, n / total AS share, mx / mn AS size_ratio,
+       CASE WHEN arms <> 2 THEN NULL WHEN mx / mn < 1.1 THEN 'balanced'
+            WHEN mx / mn < 1.2 THEN 'slightly imbalanced' ELSE 'imbalanced' END AS verdict
+FROM t"""
+
+CONVERSION_LIFT_SQL = _with(_EVENTS, _SESSIONS, _POP, _ARMS) + f"""
+, r AS (SELECT {_ratio('xc', 'nc')} AS control_rate, {_ratio('xv', 'nv')} AS variant_rate FROM arms)
+SELECT control_rate, variant_rate, variant_rate - control_rate AS absolute_diff,
+       100 * (variant_rate - control_rate) / NULLIF(control_rate, 0) AS relative_diff,
+       CASE WHEN variant_rate - control_rate > 0 THEN 'improvement' WHEN variant_rate - control_rate < 0 THEN 'decrease'
+            WHEN variant_rate - control_rate = 0 THEN 'none' END AS direction
+FROM r"""
+
+OUTCOME_STATS_SQL = _with(_EVENTS, _SESSIONS, _POP) + f"""
+, g AS (SELECT variant, count(*) AS n, sum(has_purchase) AS x, stddev_samp(has_purchase) AS sd,
+               var_samp(has_purchase) AS v, min(has_purchase) AS mn, max(has_purchase) AS mx,
+               quantile_cont(has_purchase, 0.5) AS med, quantile_cont(has_purchase, 0.25) AS q1,
+               quantile_cont(has_purchase, 0.75) AS q3 FROM pop GROUP BY 1)
+SELECT variant, n AS count, CAST(x AS BIGINT) AS purchases, {_ratio('x', 'n')} AS mean, round(med, 4) AS median,
+       round(sd, 4) AS std, round(v, 4) AS variance, CAST(mn AS DOUBLE) AS min, CAST(mx AS DOUBLE) AS max,
+       round(q1, 4) AS q1, round(q3, 4) AS q3
+FROM g"""
+
+VARIANCE_CHECK_SQL = _with(_EVENTS, _SESSIONS, _POP) + """
+, g AS (SELECT var_samp(has_purchase) FILTER (WHERE variant = 'control') AS cv,
+               var_samp(has_purchase) FILTER (WHERE variant = 'variant') AS vv,
+               avg(has_purchase) FILTER (WHERE variant = 'control') AS pc,
+               avg(has_purchase) FILTER (WHERE variant = 'variant') AS pv FROM pop),
+  r AS (SELECT *, CASE WHEN cv IS NOT NULL AND vv IS NOT NULL THEN greatest(cv, vv) / NULLIF(least(cv, vv), 0) END AS ratio
+        FROM g)
+SELECT cv AS control_var, vv AS variant_var, pc * (1 - pc) AS control_binomial_var, pv * (1 - pv) AS variant_binomial_var,
+       ratio AS variance_ratio, ratio < 1.5 AS equal_variance
+FROM r"""
+
+CLASS_BALANCE_SQL = _with(_EVENTS, _SESSIONS, _POP) + """
+, g AS (SELECT count(*) FILTER (WHERE has_purchase = 1) AS p, count(*) FILTER (WHERE has_purchase = 0) AS q,
+               count(*) AS n FROM pop),
+  r AS (SELECT *, greatest(p, q) / NULLIF(least(p, q), 0) AS ratio FROM g)
+SELECT p AS purchased, q AS not_purchased, p / NULLIF(n, 0) AS purchased_share, q / NULLIF(n, 0) AS not_purchased_share,
+       p / NULLIF(n, 0) AS purchase_rate, ratio AS imbalance_ratio,
+       CASE WHEN ratio < 2 THEN 'balanced' WHEN ratio < 5 THEN 'moderately imbalanced'
+            WHEN ratio IS NOT NULL THEN 'highly imbalanced' END AS label
+FROM r"""
+
+VALUE_DISTRIBUTION_SQL = _with(_EVENTS, _ORDERS) + f"""
+, v AS (
+  SELECT 'events_raw' AS table_name, 'event_type' AS column_name, event_type AS value, count(*) AS n,
+         (SELECT count(*) FROM e_clean) AS total FROM e_clean GROUP BY 3
+  UNION ALL SELECT 'events_raw', 'device', device, count(*), (SELECT count(*) FROM e_clean) FROM e_clean GROUP BY 3
+  UNION ALL SELECT 'events_raw', 'source', source, count(*), (SELECT count(*) FROM e_clean) FROM e_clean GROUP BY 3
+  UNION ALL SELECT 'users_raw', 'loyalty_tier', loyalty_tier, count(*), (SELECT count(*) FROM shop_users)
+            FROM shop_users GROUP BY 3
+  UNION ALL SELECT 'orders_raw', 'payment_status', payment_status, count(*), (SELECT count(*) FROM o_raw)
+            FROM o_raw GROUP BY 3
+)
+SELECT table_name, column_name, value, n AS count, {_pct('n', 'total')} AS pct FROM v"""
+
+
+def _nulls(table: str, source: str, columns) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) AS n FROM {source}"
+        for c in columns
+    ]
+    return "\n  UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _with(_EVENTS, _ORDERS) + f"""
+, v AS (
+  {_nulls('users_raw', 'shop_users', ['user_id', 'signup_date', 'device', 'country', 'loyalty_tier'])}
+  UNION ALL {_nulls('events_raw', 'e_clean', ['event_id', 'user_id', 'session_id', 'event_type', 'page', 'product_id',
+                                              'product_category', 'ts', 'source', 'device', 'ab_test_id', 'variant'])}
+  UNION ALL {_nulls('orders_raw', 'o_raw', ['order_id', 'user_id', 'product_id', 'product_category', 'price', 'quantity',
+                                            'discount_amount', 'ts', 'payment_status'])}
+)
+SELECT table_name, column_name, null_count, {_pct('null_count', 'n')} AS null_pct FROM v"""
+
+REFERENCE_SQL.update(
+    {
+        "load_users": LOAD_USERS_SQL,
+        "load_events": LOAD_EVENTS_SQL,
+        "load_orders": LOAD_ORDERS_SQL,
+        "enrich_orders": LOAD_ORDERS_SQL,
+        "product_dimension": PRODUCT_DIMENSION_SQL,
+        "funnel_sessions": BUILD_FUNNEL_SESSIONS_SQL,
+        "build_funnel_sessions": BUILD_FUNNEL_SESSIONS_SQL,
+        "session_index": SESSION_INDEX_SQL,
+        "event_gaps": EVENT_GAPS_SQL,
+        "session_starts": SESSION_STARTS_SQL,
+        "ab_test_detailed": AB_TEST_DETAILED_SQL,
+        "funnel_by_category": FUNNEL_BY_CATEGORY_SQL,
+        "funnel_by_signup_cohort": FUNNEL_BY_SIGNUP_COHORT_SQL,
+        "cohort_users": COHORT_USERS_SQL,
+        "cohort_activity": COHORT_ACTIVITY_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "cohort_sizes": COHORT_SIZES_SQL,
+        "monthly_cohort_retention": MONTHLY_COHORT_RETENTION_SQL,
+        "retention_by_channel": RETENTION_BY_CHANNEL_SQL,
+        "cohort_size_stats": COHORT_SIZE_STATS_SQL,
+        "retention_rate_stats": RETENTION_RATE_STATS_SQL,
+        "retention_changes": RETENTION_CHANGES_SQL,
+        "top_retention_gains": TOP_RETENTION_GAINS_SQL,
+        "sharpest_retention_drops": SHARPEST_RETENTION_DROPS_SQL,
+        "representative_curves": REPRESENTATIVE_CURVES_SQL,
+        "early_vs_late": EARLY_VS_LATE_SQL,
+        "sample_balance": SAMPLE_BALANCE_SQL,
+        "conversion_lift": CONVERSION_LIFT_SQL,
+        "outcome_stats": OUTCOME_STATS_SQL,
+        "variance_check": VARIANCE_CHECK_SQL,
+        "class_balance": CLASS_BALANCE_SQL,
+        "value_distribution": VALUE_DISTRIBUTION_SQL,
+        "null_profile": NULL_PROFILE_SQL,
+    }
+)

@@ -25,12 +25,12 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return str([_norm(x) for x in list(v)])
     if hasattr(v, "item"):
         return _norm(v.item())
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return pd.Timestamp(v).tz_localize(None).isoformat(sep=" ")
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return str([_norm(x) for x in list(v)])
     return v
 
 

@@ -14,6 +14,11 @@ LAZY["export_funnel_metrics"] = q.funnel_metrics
 LAZY["export_ab_test_summary"] = q.ab_test_summary
 LAZY["build_cohort_retention"] = q.retention_rates
 LAZY["export_cohort_retention"] = q.retention_rates
+LAZY["load_users"] = q.users
+LAZY["load_events"] = q.events
+LAZY["load_orders"] = q.orders
+LAZY["enrich_orders"] = q.orders
+LAZY["build_funnel_sessions"] = q.funnel_sessions
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -107,3 +107,13 @@ def test_top_users_and_longest_sessions_break_ties(spark):
     assert top == [(1, 2, 3), (2, 1, 3)]
     longest = [r["session_id"] for r in se.longest_sessions(us, k=3).collect()]
     assert longest == ["1_2024-01-01 10:00:00_1", "2_2024-01-01 23:00:00_1", "1_2024-01-01 11:00:00_2"]
+
+
+def test_top_k_from_sessions_equals_from_events(spark, data_dir):
+    from shoplens.operators.funnel import funnel_sessions
+    from shoplens.sources.raw import read_events
+
+    us = se.sessionize(read_events(spark, f"{data_dir}/odd"))
+    f = funnel_sessions(us)
+    assert se.top_users_by_sessions(us).collect() == se.top_users_from_funnel(f).collect()
+    assert se.longest_sessions(us).collect() == se.longest_from_funnel(f).collect()
