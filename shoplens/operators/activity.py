@@ -28,14 +28,18 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct shoppers per day (relative std error ``rsd``).
-
-    Sketches merge map-side, so the shuffle carries one small sketch per day
-    and task instead of (day, shopper) pairs.
+def approx_daily_active_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct shoppers per day (DataSketches HLL).
+
+    With ``lg_config_k`` 14 the relative standard error is about 0.8%, and the
+    sketch's sparse mode is practically exact for days with few shoppers
+    (where a dense sketch would lose whole shoppers to hash collisions).
+    Sketches merge map-side, so the shuffle carries one sketch of at most
+    16 KB per day and task instead of (day, shopper) pairs, and daily
+    sketches could be stored and unioned into weeks or months.
     """
     return events.groupBy(F.to_date("ts").alias("event_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("active_users_estimate")
     )
 
 
@@ -117,17 +121,19 @@ def proxy_lifetime_value(orders: DataFrame, users: DataFrame, horizon_months: in
 
 
 def crawler_accounts(
-    events: DataFrame, orders: DataFrame, min_events_per_day: float = 40.0, min_events: int = 200
+    events: DataFrame, orders: DataFrame, heavy_factor: float = 10.0, max_buys_per_1000: float = 1.0
 ) -> DataFrame:
-    """Accounts that browse heavily and never buy.
+    """Accounts that browse heavily and (almost) never buy.
 
     Per shopper: events, active days, busiest day, product views, purchase
-    events and successful orders.  An account is flagged when it has no
-    purchase event and no successful order, at least ``min_events`` events,
-    and averages at least ``min_events_per_day`` events per active day.  All
-    accounts with events are returned with the flag, so dashboards can
-    filter them out of sessions and funnels.  Per-day counts are aggregated
-    map-side, so one very busy account never sits in a single task whole.
+    events and successful orders.  An account is flagged when it has at least
+    ``heavy_factor`` times the median shopper's events and fewer than
+    ``max_buys_per_1000`` purchase events and successful orders per 1,000
+    events.  The median is a scalar subquery over the per-shopper counts, so
+    the rule adapts to the data without collecting anything.  All accounts
+    with events are returned with the flag, so dashboards can filter them out
+    of sessions and funnels.  Per-day counts are aggregated map-side, so one
+    very busy account never sits in a single task whole.
     """
     daily = events.groupBy("user_id", F.to_date("ts").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -149,12 +155,12 @@ def crawler_accounts(
     joined = per.join(bought, on="user_id", how="left").withColumn(
         "successful_orders", F.coalesce("successful_orders", F.lit(0)).cast("long")
     )
+    typical = per.agg(F.percentile_approx("events", 0.5)).scalar()
     rate = F.col("events") / F.col("active_days")
     is_crawler = (
-        (F.col("purchase_events") == 0)
-        & (F.col("successful_orders") == 0)
-        & (F.col("events") >= min_events)
-        & (rate >= min_events_per_day)
+        (F.col("events") >= typical * heavy_factor)
+        & (F.col("purchase_events") * 1000 < F.col("events") * max_buys_per_1000)
+        & (F.col("successful_orders") * 1000 < F.col("events") * max_buys_per_1000)
     )
     return joined.select(
         "user_id",
