@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shoplens.operators import cohorts as co
 from shoplens.operators import experiments as ex
 from shoplens.operators import funnel as fu
+from shoplens.operators import quality as qa
 from shoplens.operators.quality import retention_bounds_check
 from shoplens.operators.sessions import sessionize
 from shoplens.sources import raw
@@ -90,6 +91,16 @@ class Refresh:
         self.orders()
         return self.report(RAW_TABLES)
 
+    def quarantine(self) -> DataFrame:
+        """Store events_clean and events_quarantine from events_raw and users_raw."""
+        events, users = self.events(), self.users()
+        self._stored("events_quarantine", lambda: qa.quarantine_invalid_events(events, users))
+        self._stored("events_clean", lambda: qa.clean_event_table(events, users))
+        quarantined = self.store.read("events_quarantine")
+        by_reason = quarantined.groupBy("reason").count().orderBy("reason").collect()
+        log.info("quarantined events per reason: %s", {r["reason"]: r["count"] for r in by_reason})
+        return quarantined
+
     # -- sessions and funnel ---------------------------------------------------
     def user_sessions(self) -> DataFrame:
         events = self.events()
@@ -207,6 +218,11 @@ def export_ab_test_summary(spark: SparkSession, raw_dir: str, store: TableStore
     return Refresh(spark, raw_dir, store).export_ab_test_summary()
 
 
+def quarantine_invalid_events(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the clean and quarantined events and return one row per (event, broken rule)."""
+    return Refresh(spark, raw_dir, store).quarantine()
+
+
 def table_counts(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build the analysis tables for ``raw_dir``, then report their presence and size.
 

@@ -37,3 +37,17 @@ def test_table_counts_reports_missing_tables(spark):
     store.write(spark.range(3), "users_raw")
     got = {r.table_name: (r.present, r.row_count) for r in table_counts(spark, store, ["users_raw", "events_raw"]).collect()}
     assert got == {"users_raw": (True, 3), "events_raw": (False, None)}
+
+
+def test_quarantine_job_splits_events(spark, data_dir):
+    sf = f"{data_dir}/odd"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shoplens-store-"))
+    quarantined = jobs.quarantine_invalid_events(spark, sf, store)
+    events = q.events(spark, sf)
+    clean = store.read("events_clean")
+    bad_ids = quarantined.select("event_id").distinct()
+    assert clean.count() + bad_ids.count() == events.count()
+    assert clean.join(bad_ids, "event_id").count() == 0
+    assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {
+        "unknown_event_type", "unknown_user", "missing_product", "before_signup"
+    }
