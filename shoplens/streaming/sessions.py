@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.timecols import MICROS_PER_MINUTE
 from shoplens.operators import funnel as fu
@@ -59,9 +60,10 @@ def _bucket(buckets: int):
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None before the first batch wrote it."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 
