@@ -227,6 +227,11 @@ def session_starts(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES)
     return session_frame(events, gap_minutes).select("event_id", "user_id", "ts", "is_session_start")
 
 
+def session_index(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each event with its shopper's running session number (from 1)."""
+    return session_frame(events, gap_minutes).select("event_id", "user_id", "ts", "session_index")
+
+
 def sessionize(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """user_sessions: one row per event with its rebuilt session id and index; page dropped."""
     return session_frame(events, gap_minutes).select(*_USER_SESSION_COLUMNS)

@@ -25,7 +25,7 @@ from shoplens.operators import quality as qa
 from shoplens.operators.quality import retention_bounds_check
 from shoplens.operators.sessions import sessionize
 from shoplens.sources import raw
-from shoplens.sources.store import TableStore, export_csv, publish_view
+from shoplens.sources.store import TableStore, export_csv, materialize_table, publish_view
 
 log = logging.getLogger("shoplens")
 
@@ -51,7 +51,7 @@ class Refresh:
     # -- helpers -----------------------------------------------------------
     def _stored(self, name: str, build, sort_within=None) -> DataFrame:
         if name not in self.counts:
-            self.counts[name] = self.store.write(build(), name, sort_within=sort_within)
+            self.counts[name] = materialize_table(self.store, build(), name, order_by=sort_within)
         return self.store.read(name)
 
     def _export(self, name: str, df: DataFrame, view: str, sort_by) -> DataFrame:
@@ -145,8 +145,7 @@ class Refresh:
 
     def nightly(self) -> DataFrame:
         self.load_raw_tables()
-        self.funnel_sessions()
-        self.cohort_retention()
+        publish_views(self.funnel_sessions(), self.cohort_retention())
         self.export_funnel_metrics()
         self.export_cohort_retention()
         self.export_ab_test_summary()
@@ -163,6 +162,20 @@ class Refresh:
         )
 
 
+def publish_views(funnel: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
+    """Make the four dashboard views queryable in SQL: funnel metrics, cohort retention,
+    the A/B summary and the A/B session detail."""
+    views = {
+        "v_funnel_metrics": fu.funnel_metrics(funnel),
+        "v_cohort_retention": rates,
+        "v_ab_test_summary": ex.ab_test_summary(funnel),
+        "v_ab_test_detailed": ex.ab_test_detailed(funnel),
+    }
+    for name, df in views.items():
+        publish_view(df, name)
+    return views
+
+
 def nightly_refresh(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run the whole chain and report each result's row count."""
     return Refresh(spark, raw_dir, store).nightly()

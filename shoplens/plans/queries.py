@@ -415,7 +415,7 @@ def crawler_accounts(spark, raw_dir):
 
 
 def session_index(spark, raw_dir):
-    return se.session_frame(events(spark, raw_dir, ("user_id", "ts"))).select("event_id", "user_id", "ts", "session_index")
+    return se.session_index(events(spark, raw_dir, ("user_id", "ts")))
 
 
 def sample_size_estimate(spark, raw_dir):

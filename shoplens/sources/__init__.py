@@ -14,7 +14,7 @@ from shoplens.sources.raw import (
     read_raw_orders,
     read_users,
 )
-from shoplens.sources.store import TableStore, checkpoint_root, export_csv, publish_view
+from shoplens.sources.store import TableStore, checkpoint_root, export_csv, materialize_table, publish_view
 
 __all__ = [
     "TableStore",
@@ -24,6 +24,7 @@ __all__ = [
     "distinct_orders",
     "enrich_orders",
     "export_csv",
+    "materialize_table",
     "parse_product_id",
     "product_dimension",
     "publish_view",

@@ -83,6 +83,15 @@ class TableStore:
         return True
 
 
+def materialize_table(store: TableStore, df: DataFrame, name: str, order_by=None, partition_by=None) -> int:
+    """Replace stored table ``name`` with ``df`` (sorted within files by ``order_by``) and return its row count.
+
+    Sorting happens within each output task, not globally, so storing a large
+    table costs no range shuffle; readers that need an order sort the result.
+    """
+    return store.write(df, name, sort_within=order_by, partition_by=partition_by)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` queryable in SQL as ``name`` for this session."""
     df.createOrReplaceTempView(name)

@@ -51,3 +51,10 @@ def test_quarantine_job_splits_events(spark, data_dir):
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {
         "unknown_event_type", "unknown_user", "missing_product", "before_signup"
     }
+
+
+def test_views_are_published(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    jobs.publish_views(q.funnel_sessions(spark, sf), q.retention_rates(spark, sf))
+    for name in ("v_funnel_metrics", "v_cohort_retention", "v_ab_test_summary", "v_ab_test_detailed"):
+        assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n > 0
