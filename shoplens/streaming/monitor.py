@@ -42,13 +42,18 @@ class MonitorUpserter:
         tagged = batch.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull()).select(
             "event_id", "event_type", "ab_test_id", "variant", "ts", F.to_date("ts").alias("day")
         )
-        tagged.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/events/batch_id={batch_id}")
+        # One file per day and batch: the store is read back by day.
+        tagged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+            f"{self.root}/events/batch_id={batch_id}"
+        )
         days = [r["day"] for r in tagged.select("day").distinct().collect()]
         if not days:
             return
         stored = spark.read.parquet(f"{self.root}/events").where(F.col("day").isin(days))
         counts = daily_arm_counts(stored.drop("batch_id", "day").distinct())
-        counts.withColumn("day", F.col("event_date")).write.mode("overwrite").partitionBy("day").parquet(self.result_path)
+        counts.withColumn("day", F.col("event_date")).repartition("day").write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(self.result_path)
 
 
 def streaming_experiment_monitor(

@@ -109,7 +109,9 @@ class SessionUpserter:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         new = batch.withColumn("bucket", _bucket(self.buckets))
-        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/events/batch_id={batch_id}")
+        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.root}/events/batch_id={batch_id}"
+        )
 
         firsts = new.groupBy("user_id", "bucket").agg(F.min("ts").alias("_t"))
         buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
@@ -156,7 +158,9 @@ class SessionUpserter:
         if dropped is not None:
             changed_days = changed_days.unionByName(dropped.select("session_date"))
         changed_days.distinct().write.mode("overwrite").parquet(f"{self.root}/staging/days")
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(self.sessions_path)
+        spark.read.parquet(staging).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            self.sessions_path
+        )
         if self.with_funnel:
             self._upsert_metrics(spark, spark.read.parquet(f"{self.root}/staging/days"))
 
@@ -170,7 +174,7 @@ class SessionUpserter:
             F.col("session_date").alias("session_day"),
         ).withColumn("total_sessions", F.lit(0).cast("long"))
         rows = metrics.unionByName(empty)
-        rows.write.mode("overwrite").partitionBy("session_day").parquet(self.metrics_path)
+        rows.repartition("session_day").write.mode("overwrite").partitionBy("session_day").parquet(self.metrics_path)
 
 
 def _run(spark: SparkSession, name: str, source_dir: str, upserter_for, root: str | None, max_files: int | None):
