@@ -14,6 +14,8 @@ from pyspark.sql.utils import AnalysisException
 from shoplens.sources import schemas
 
 BLANK_TO_NULL_COLUMNS = ("session_id", "product_id", "ab_test_id", "variant")
+# Zone-less times in CSV: date, space or 'T', time, and 0 to 6 fraction digits.
+CSV_TIME_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 UNKNOWN_CATEGORY = "unknown"
 
 
@@ -30,7 +32,12 @@ def read_raw(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> Da
     reader = spark.read.schema(schema)
     try:
         if fmt == "csv":
-            df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+            df = (
+                reader.option("header", True)
+                .option("mode", "PERMISSIVE")
+                .option("timestampNTZFormat", CSV_TIME_FORMAT)
+                .csv(path)
+            )
         else:
             df = reader.format(fmt).load(path)
         df.schema  # resolves the path now, so a missing file fails here

@@ -107,4 +107,7 @@ def export_csv(df: DataFrame, path: str, sort_by=None) -> None:
     out = df.repartition(1)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Microseconds are kept; Spark's default zone-less format stops at milliseconds.
+    out.write.mode("overwrite").option("header", True).option(
+        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    ).csv(path)
