@@ -80,7 +80,7 @@ def funnel_sessions(user_sessions: DataFrame, steps=STEPS) -> DataFrame:
     )
 
 
-def funnel_sessions_from_events(events: DataFrame, steps=STEPS) -> DataFrame:
+def funnel_sessions_from_events(events: DataFrame, steps=STEPS, gap_minutes: float | None = None) -> DataFrame:
     """F straight from cleaned events, without building per-event session ids.
 
     Same rows as ``funnel_sessions(sessionize(events))``: events are folded
@@ -88,7 +88,7 @@ def funnel_sessions_from_events(events: DataFrame, steps=STEPS) -> DataFrame:
     :func:`shoplens.operators.sessions.session_fragments`), which avoids a
     second pass over the events.
     """
-    from shoplens.operators.sessions import session_fragments
+    from shoplens.operators.sessions import SESSION_GAP_MINUTES, session_fragments
 
     attrs = ("source", "device", "ab_test_id", "variant")
     fragment_aggs = (
@@ -112,7 +112,8 @@ def funnel_sessions_from_events(events: DataFrame, steps=STEPS) -> DataFrame:
             F.size(F.array_distinct(F.flatten(F.collect_list("_products")))).cast("long").alias("distinct_products_viewed"),
         ]
     )
-    agg = session_fragments(events, fragment_aggs, session_aggs)
+    gap = SESSION_GAP_MINUTES if gap_minutes is None else gap_minutes
+    agg = session_fragments(events, fragment_aggs, session_aggs, gap_minutes=gap)
     session_id = F.concat(
         F.col("user_id").cast("string"),
         F.lit("_"),

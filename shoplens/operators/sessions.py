@@ -53,8 +53,8 @@ def fill_session_id(events: DataFrame) -> DataFrame:
 
 
 def _with_slice(events: DataFrame, slice_minutes: int) -> DataFrame:
-    """Adds the time-slice key.  It is declared non-null, so both sides of the
-    slice join see the same plan and the event shuffle is reused."""
+    """Adds the time-slice key (declared non-null, so joins on it infer no
+    extra filters that would make the two sides of a self-join differ)."""
     slice_us = int(slice_minutes) * MICROS_PER_MINUTE
     return events.withColumn(
         "_slice", F.coalesce(F.floor(epoch_micros("ts") / F.lit(slice_us)).cast("long"), F.lit(0).cast("long"))
@@ -136,20 +136,11 @@ def session_frame(
     def pause_over_gap(prev, cur):
         return F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_us)
 
-    keyed = _with_slice(events, slice_minutes)
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    local = keyed.withColumn("_prev_local", F.lag("ts").over(in_slice))
+    local = _local_starts(events, gap_minutes, slice_minutes).withColumnRenamed("_fragment", "_local_starts")
     local = local.withColumn(
-        "_local_start",
-        F.when(F.col("_prev_local").isNotNull() & pause_over_gap(F.col("_prev_local"), F.col("ts")), 1).otherwise(0),
-    )
-    local = local.withColumns(
-        {
-            "_local_starts": F.sum("_local_start").over(so_far),
-            "_local_start_ts": F.max(F.when(F.col("_local_start") == 1, F.col("ts"))).over(so_far),
-        }
+        "_local_start_ts", F.max(F.when(F.col("_local_start") == 1, F.col("ts"))).over(so_far)
     )
 
     # One row per shopper-slice; reuses the window's partitioning.

@@ -32,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.timecols import MICROS_PER_MINUTE
 from shoplens.operators import funnel as fu
-from shoplens.operators.sessions import SESSION_GAP_MINUTES, sessionize
+from shoplens.operators.sessions import SESSION_GAP_MINUTES
 from shoplens.streaming.source import read_event_stream, stream_root
 
 BUCKETS = 64
@@ -68,7 +68,7 @@ def _table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
-    f = fu.funnel_sessions(sessionize(events, gap_minutes))
+    f = fu.funnel_sessions_from_events(events, gap_minutes=gap_minutes)
     return f.select(
         "user_id",
         "session_start_ts",
