@@ -19,3 +19,27 @@ def test_sessionization_windows_are_partitioned_by_user_and_slice(spark, data_di
     text = plan(q.user_sessions(spark, f"{data_dir}/sf0.001"))
     assert "hashpartitioning(user_id" in text
     assert "SinglePartition" not in text
+
+
+def test_funnel_sessions_shuffles_events_twice_at_most(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(q.funnel_sessions(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # de-duplication, (user, slice) window, fragments by user; nothing else
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "SinglePartition" not in text
+    assert text.count("FileScan") == 1
+
+
+def test_loyalty_ranking_has_no_global_sort_of_users(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(q.assign_loyalty_tiers(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "rangepartitioning" not in text
+    # the only single-partition window runs over (signup day, id chunk) counts
+    single = text.split("SinglePartition")
+    assert len(single) <= 2
