@@ -173,3 +173,78 @@ def crawler_accounts(
         "successful_orders",
         is_crawler.alias("is_crawler"),
     )
+
+
+def dau_mau_ratio(events: DataFrame) -> DataFrame:
+    """Stickiness per month: mean daily active shoppers over monthly active shoppers.
+
+    Daily and monthly distinct counts are both computed from distinct
+    (shopper, day) pairs, which aggregate map-side.
+    """
+    pairs = events.select("user_id", F.to_date("ts").alias("_day")).distinct()
+    daily = pairs.groupBy("_day").agg(F.count(F.lit(1)).alias("_dau"))
+    per_month_daily = daily.groupBy(month_start("_day").alias("month_start")).agg(
+        F.avg("_dau").alias("avg_daily_active"), F.count(F.lit(1)).alias("active_days")
+    )
+    monthly = pairs.groupBy(month_start("_day").alias("month_start")).agg(
+        F.count_distinct("user_id").alias("monthly_active")
+    )
+    joined = per_month_daily.join(monthly, on="month_start")
+    return joined.select(
+        "month_start",
+        "active_days",
+        "avg_daily_active",
+        "monthly_active",
+        (F.col("avg_daily_active") / F.col("monthly_active")).alias("stickiness"),
+    )
+
+
+def date_dimension(events: DataFrame) -> DataFrame:
+    """Calendar table for dashboards: every day from the first to the last event day.
+
+    One row per day with its week (Monday), month, quarter, year, ISO day of
+    week and a weekend flag.  The day range comes from one aggregate of the
+    events; the days themselves are generated from it.
+    """
+    bounds = events.agg(F.min(F.to_date("ts")).alias("_lo"), F.max(F.to_date("ts")).alias("_hi"))
+    days = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    dow = F.dayofweek("date")
+    iso_dow = F.when(dow == 1, 7).otherwise(dow - 1)
+    return days.select(
+        "date",
+        F.trunc("date", "week").alias("week_start"),
+        F.trunc("date", "month").alias("month_start"),
+        F.trunc("date", "quarter").alias("quarter_start"),
+        F.year("date").alias("year"),
+        F.quarter("date").alias("quarter"),
+        F.month("date").alias("month"),
+        iso_dow.alias("iso_day_of_week"),
+        F.date_format("date", "EEEE").alias("day_name"),
+        (iso_dow >= 6).alias("is_weekend"),
+    )
+
+
+def time_to_first_purchase(users: DataFrame, orders: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per signup week: shoppers, buyers, days from signup to first successful order, quick buyers.
+
+    Days are counted from the signup date to the first successful order's
+    date (an order before signup counts as 0 days).  The median is exact.
+    Buyers missing from the users table have no cohort and are left out.
+    """
+    first = (
+        orders.where(F.col("payment_status") == "success")
+        .groupBy("user_id")
+        .agg(F.min(F.to_date("ts")).alias("_first"))
+    )
+    joined = users.select("user_id", "signup_date").join(first, on="user_id", how="left")
+    # greatest() skips nulls, so shoppers without an order are kept null explicitly.
+    days = F.when(F.col("_first").isNotNull(), F.greatest(F.datediff("_first", "signup_date"), F.lit(0)))
+    per = joined.select(F.trunc("signup_date", "week").alias("cohort_week"), days.alias("_days"))
+    g = per.groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("shoppers"),
+        F.count("_days").alias("buyers"),
+        F.median("_days").alias("median_days_to_first_purchase"),
+        F.avg("_days").alias("mean_days_to_first_purchase"),
+        F.count_if(F.col("_days") <= within_days).alias(f"buyers_within_{within_days}_days"),
+    )
+    return g.select("*", (F.col(f"buyers_within_{within_days}_days") / F.col("shoppers")).alias(f"share_within_{within_days}_days"))

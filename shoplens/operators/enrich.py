@@ -89,7 +89,9 @@ def orders_from_purchases(purchases: DataFrame) -> DataFrame:
     discount is rounded to cents and lowered so the net price stays at least
     9.99 (never below 0).
     """
-    price = F.round(F.least(F.greatest(F.col("raw_price"), F.lit(MIN_PRICE)), F.lit(MAX_PRICE)), 2)
+    # least()/greatest() skip nulls, so a missing input stays missing explicitly.
+    raw_price = F.col("raw_price")
+    price = F.when(raw_price.isNotNull(), F.round(F.least(F.greatest(raw_price, F.lit(MIN_PRICE)), F.lit(MAX_PRICE)), 2))
     priced = purchases.where(F.col("event_type") == "purchase").withColumn("price", price)
     cap = F.greatest(F.lit(0.0), F.round(F.col("price") - MIN_PRICE, 2))
     return priced.select(
@@ -98,5 +100,7 @@ def orders_from_purchases(purchases: DataFrame) -> DataFrame:
         "product_id",
         "ts",
         "price",
-        F.least(F.round(F.col("raw_discount"), 2), cap).alias("discount_amount"),
+        F.when(F.col("raw_discount").isNotNull(), F.least(F.round(F.col("raw_discount"), 2), cap)).alias(
+            "discount_amount"
+        ),
     )

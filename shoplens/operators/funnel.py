@@ -294,3 +294,36 @@ def raw_session_funnel(events: DataFrame) -> DataFrame:
         pct("checkout_sessions", "add_to_cart_sessions").alias("cart_to_checkout_pct"),
         pct("purchase_sessions", "checkout_sessions").alias("checkout_to_purchase_pct"),
     )
+
+
+# Session length bands in minutes: [lower, upper) with the last one open.
+DURATION_BANDS = [("0 (one event)", 0.0, 0.0), ("under 1", 0.0, 1.0), ("1-5", 1.0, 5.0), ("5-15", 5.0, 15.0),
+                  ("15-30", 15.0, 30.0), ("30-60", 30.0, 60.0), ("60 and over", 60.0, None)]
+
+
+def session_duration_distribution(funnel: DataFrame) -> DataFrame:
+    """Sessions per duration band and device, with purchase conversion per band.
+
+    Sizes the 30-minute rule: long bands hold sessions kept together by
+    pauses under the gap.  Single-event sessions are a band of their own.
+    """
+    d = F.col("session_duration_minutes")
+    band = None
+    order = None
+    for i, (name, lo, hi) in enumerate(DURATION_BANDS):
+        if i == 0:
+            cond = F.col("total_events") == 1
+        elif hi is None:
+            cond = d >= lo
+        else:
+            cond = (d >= lo) & (d < hi)
+        band = F.when(cond, name) if band is None else band.when(cond, name)
+        order = F.when(cond, i) if order is None else order.when(cond, i)
+    g = funnel.groupBy(
+        F.coalesce("device", F.lit(UNKNOWN)).alias("device"), band.alias("duration_band"), order.alias("band_order")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("total_events").cast("long").alias("events"),
+        F.sum("has_purchase").cast("long").alias("purchasing_sessions"),
+    )
+    return g.select("*", ratio("purchasing_sessions", "sessions").alias("purchase_rate"))

@@ -424,3 +424,19 @@ def sample_size_estimate(spark, raw_dir):
 
 def multiple_test_correction(spark, raw_dir):
     return ex.multiple_test_correction(funnel_sessions(spark, raw_dir))
+
+
+def dau_mau_ratio(spark, raw_dir):
+    return ac.dau_mau_ratio(events(spark, raw_dir, ("user_id", "ts")))
+
+
+def date_dimension(spark, raw_dir):
+    return ac.date_dimension(events(spark, raw_dir, ("ts",)))
+
+
+def time_to_first_purchase(spark, raw_dir):
+    return ac.time_to_first_purchase(users(spark, raw_dir), distinct_orders(spark, raw_dir))
+
+
+def session_duration_distribution(spark, raw_dir):
+    return fu.session_duration_distribution(funnel_sessions(spark, raw_dir))

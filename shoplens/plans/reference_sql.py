@@ -691,3 +691,55 @@ REFERENCE_SQL.update(
         "null_profile": NULL_PROFILE_SQL,
     }
 )
+
+DAU_MAU_RATIO_SQL = _with(_EVENTS) + """
+, pairs AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM e_clean),
+  daily AS (SELECT d, count(*) AS dau FROM pairs GROUP BY 1),
+  m1 AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, avg(dau) AS avg_daily_active,
+                count(*) AS active_days FROM daily GROUP BY 1),
+  m2 AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start, count(DISTINCT user_id) AS monthly_active
+         FROM pairs GROUP BY 1)
+SELECT m1.month_start, active_days, avg_daily_active, monthly_active, avg_daily_active / monthly_active AS stickiness
+FROM m1 JOIN m2 ON m1.month_start = m2.month_start"""
+
+DATE_DIMENSION_SQL = _with(_EVENTS) + """
+, b AS (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM e_clean),
+  days AS (SELECT CAST(g.d AS DATE) AS date FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d))
+SELECT date, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(date_trunc('month', date) AS DATE) AS month_start,
+       CAST(date_trunc('quarter', date) AS DATE) AS quarter_start, year(date) AS year, quarter(date) AS quarter,
+       month(date) AS month, isodow(date) AS iso_day_of_week, dayname(date) AS day_name, isodow(date) >= 6 AS is_weekend
+FROM days"""
+
+TIME_TO_FIRST_PURCHASE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+first AS (SELECT user_id, min(CAST(ts AS DATE)) AS f FROM o WHERE payment_status = 'success' GROUP BY 1),
+j AS (SELECT CAST(date_trunc('week', u.signup_date) AS DATE) AS cohort_week,
+             CASE WHEN f.f IS NULL THEN NULL ELSE greatest(f.f - u.signup_date, 0) END AS days
+      FROM shop_users u LEFT JOIN first f ON u.user_id = f.user_id)
+SELECT cohort_week, count(*) AS shoppers, count(days) AS buyers, median(days) AS median_days_to_first_purchase,
+       avg(days) AS mean_days_to_first_purchase, count(*) FILTER (WHERE days <= 7) AS buyers_within_7_days,
+       count(*) FILTER (WHERE days <= 7) / count(*) AS share_within_7_days
+FROM j GROUP BY 1"""
+
+SESSION_DURATION_DISTRIBUTION_SQL = _with(_EVENTS, _SESSIONS) + f"""
+, b AS (SELECT COALESCE(device, 'unknown') AS device,
+               CASE WHEN total_events = 1 THEN 0
+                    WHEN session_duration_minutes < 1 THEN 1 WHEN session_duration_minutes < 5 THEN 2
+                    WHEN session_duration_minutes < 15 THEN 3 WHEN session_duration_minutes < 30 THEN 4
+                    WHEN session_duration_minutes < 60 THEN 5 ELSE 6 END AS band_order,
+               total_events, has_purchase FROM fs),
+  g AS (SELECT device, band_order, count(*) AS sessions, sum(total_events) AS events, sum(has_purchase) AS p
+        FROM b GROUP BY 1, 2)
+SELECT device, ['0 (one event)', 'under 1', '1-5', '5-15', '15-30', '30-60', '60 and over'][band_order + 1]
+       AS duration_band, band_order, sessions, CAST(events AS BIGINT) AS events, CAST(p AS BIGINT) AS purchasing_sessions,
+       {_ratio('p', 'sessions')} AS purchase_rate
+FROM g"""
+
+REFERENCE_SQL.update(
+    {
+        "dau_mau_ratio": DAU_MAU_RATIO_SQL,
+        "date_dimension": DATE_DIMENSION_SQL,
+        "time_to_first_purchase": TIME_TO_FIRST_PURCHASE_SQL,
+        "session_duration_distribution": SESSION_DURATION_DISTRIBUTION_SQL,
+    }
+)
