@@ -72,3 +72,26 @@ def test_experiment_monitor_counts_copies_once(spark, data_dir):
         F.col("event_type").isin("checkout", "purchase") & F.col("variant").isNotNull()
     )
     assert same(got, monitor.daily_arm_counts(events))
+
+
+def test_replayed_batches_change_nothing(spark, data_dir):
+    """A batch re-run after a stop (same id, same rows) leaves the stores as one run would."""
+    events = q.events(spark, f"{data_dir}/odd")
+    part = F.pmod(F.xxhash64("event_id"), F.lit(3))
+    batches = [events.where(part == i) for i in range(3)]
+    root = tempfile.mkdtemp(prefix="shoplens-replay-")
+    sessions_up = ss.SessionUpserter(f"{root}/s", with_funnel=True)
+    monitor_up = monitor.MonitorUpserter(f"{root}/m")
+    for batch_id, batch in enumerate(batches):
+        for _ in range(2 if batch_id == 1 else 1):
+            sessions_up(batch, batch_id)
+            monitor_up(batch, batch_id)
+    stored = spark.read.parquet(sessions_up.sessions_path).select(
+        "user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events"
+    )
+    assert same(stored, batch_sessions(spark, data_dir))
+    metrics = spark.read.parquet(sessions_up.metrics_path).where("total_sessions > 0").drop("session_day")
+    assert same(metrics, q.funnel_metrics(spark, f"{data_dir}/odd"))
+    tagged = events.where(F.col("event_type").isin("checkout", "purchase") & F.col("variant").isNotNull())
+    got = spark.read.parquet(monitor_up.result_path).drop("day")
+    assert same(got, monitor.daily_arm_counts(tagged))
