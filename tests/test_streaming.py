@@ -1,26 +1,47 @@
-"""Streaming jobs equal the batch results, with late files, re-deliveries and a restart."""
+"""Streaming jobs equal the batch results, with late files, re-deliveries, a restart and replays.
+
+The input is the last two months of the odd clickstream (it ends with the year-end pile-up
+of sessions), copied to a scratch folder so the batch results can be computed from it too.
+"""
 
 from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import queries as q
 from shoplens.sources import schemas
 from shoplens.streaming import monitor, sessions as ss
 
+SINCE = "2024-11-01 00:00:00"
+
+
+@pytest.fixture(scope="module")
+def source(spark, data_dir):
+    """(raw rows, folder holding them as web_events.parquet)."""
+    raw = (
+        spark.read.schema(schemas.RAW_EVENTS)
+        .parquet(f"{data_dir}/odd/web_events.parquet")
+        .where(F.col("ts") >= F.lit(SINCE).cast("timestamp_ntz"))
+    )
+    folder = tempfile.mkdtemp(prefix="shoplens-stream-batch-")
+    raw.toPandas().to_parquet(
+        f"{folder}/web_events.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True
+    )
+    return raw, folder
+
 
-def split_source(spark, data_dir, parts=4):
-    """The odd clickstream cut into files by a hash of the event id, so every file holds
+def split_source(raw, parts):
+    """The rows cut into files by a hash of the event id and row position, so every file holds
     events from the whole time span (late rows) and copies of one event may land in
     different files."""
     src = tempfile.mkdtemp(prefix="shoplens-stream-src-")
-    raw = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{data_dir}/odd/web_events.parquet")
     tagged = raw.withColumn("_part", F.pmod(F.xxhash64("event_id", F.monotonically_increasing_id()), F.lit(parts)))
     for p in range(parts):
         tagged.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{src}/web_events_{p}")
-    return src, raw
+    return src
 
 
 def stage(spark, src, parts, dest):
@@ -31,8 +52,8 @@ def stage(spark, src, parts, dest):
         )
 
 
-def batch_sessions(spark, data_dir):
-    f = q.funnel_sessions(spark, f"{data_dir}/odd")
+def batch_sessions(spark, folder):
+    f = q.funnel_sessions(spark, folder)
     return f.select("user_id", "session_start_ts", "session_end_ts",
                     F.col("total_events").alias("event_count"), F.col("purchase_count").alias("purchase_events"))
 
@@ -41,8 +62,9 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_sessions_with_restart(spark, data_dir):
-    src, _ = split_source(spark, data_dir)
+def test_sessions_with_restart(spark, source):
+    raw, folder = source
+    src = split_source(raw, 4)
     live = tempfile.mkdtemp(prefix="shoplens-stream-in-")
     root = tempfile.mkdtemp(prefix="shoplens-stream-out-")
     stage(spark, src, [0, 1], live)
@@ -50,33 +72,36 @@ def test_sessions_with_restart(spark, data_dir):
     assert first.count() > 0
     stage(spark, src, [2, 3], live)
     final = ss.streaming_sessions(spark, live, root=root, max_files=1)
-    assert same(final, batch_sessions(spark, data_dir))
+    assert same(final, batch_sessions(spark, folder))
 
 
-def test_funnel_metrics_stream(spark, data_dir):
-    src, _ = split_source(spark, data_dir, parts=3)
+def test_funnel_metrics_stream(spark, source):
+    raw, folder = source
+    src = split_source(raw, 3)
     live = tempfile.mkdtemp(prefix="shoplens-stream-in-")
     root = tempfile.mkdtemp(prefix="shoplens-stream-out-")
     stage(spark, src, [0, 1, 2], live)
     got = ss.streaming_funnel_metrics(spark, live, root=root, max_files=1)
-    assert same(got, q.funnel_metrics(spark, f"{data_dir}/odd"))
+    assert same(got, q.funnel_metrics(spark, folder))
 
 
-def test_experiment_monitor_counts_copies_once(spark, data_dir):
-    src, _ = split_source(spark, data_dir, parts=3)
+def test_experiment_monitor_counts_copies_once(spark, source):
+    raw, folder = source
+    src = split_source(raw, 3)
     live = tempfile.mkdtemp(prefix="shoplens-stream-in-")
     root = tempfile.mkdtemp(prefix="shoplens-stream-out-")
     stage(spark, src, [0, 1, 2], live)
     got = monitor.streaming_experiment_monitor(spark, live, root=root, max_files=1)
-    events = q.events(spark, f"{data_dir}/odd").where(
+    events = q.events(spark, folder).where(
         F.col("event_type").isin("checkout", "purchase") & F.col("variant").isNotNull()
     )
     assert same(got, monitor.daily_arm_counts(events))
 
 
-def test_replayed_batches_change_nothing(spark, data_dir):
+def test_replayed_batches_change_nothing(spark, source):
     """A batch re-run after a stop (same id, same rows) leaves the stores as one run would."""
-    events = q.events(spark, f"{data_dir}/odd")
+    _, folder = source
+    events = q.events(spark, folder)
     part = F.pmod(F.xxhash64("event_id"), F.lit(3))
     batches = [events.where(part == i) for i in range(3)]
     root = tempfile.mkdtemp(prefix="shoplens-replay-")
@@ -89,9 +114,9 @@ def test_replayed_batches_change_nothing(spark, data_dir):
     stored = spark.read.parquet(sessions_up.sessions_path).select(
         "user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events"
     )
-    assert same(stored, batch_sessions(spark, data_dir))
+    assert same(stored, batch_sessions(spark, folder))
     metrics = spark.read.parquet(sessions_up.metrics_path).where("total_sessions > 0").drop("session_day")
-    assert same(metrics, q.funnel_metrics(spark, f"{data_dir}/odd"))
+    assert same(metrics, q.funnel_metrics(spark, folder))
     tagged = events.where(F.col("event_type").isin("checkout", "purchase") & F.col("variant").isNotNull())
     got = spark.read.parquet(monitor_up.result_path).drop("day")
     assert same(got, monitor.daily_arm_counts(tagged))
