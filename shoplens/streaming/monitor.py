@@ -40,16 +40,17 @@ class MonitorUpserter:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         tagged = batch.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull()).select(
-            "event_id", "event_type", "ab_test_id", "variant", "ts", F.to_date("ts").alias("day")
-        )
-        # One file per day and batch: the store is read back by day.
-        tagged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
-            f"{self.root}/events/batch_id={batch_id}"
+            "event_id", "event_type", "ab_test_id", "variant", "ts", F.to_date("ts").alias("day"),
+            F.lit(batch_id).alias("batch_id"),
         )
+        # Layout day=D/batch_id=K, one file per folder: a replay rewrites only its own
+        # folders, and a batch reads back only the days it touches.
+        events_path = f"{self.root}/events"
+        tagged.repartition("day").write.mode("overwrite").partitionBy("day", "batch_id").parquet(events_path)
         days = [r["day"] for r in tagged.select("day").distinct().collect()]
         if not days:
             return
-        stored = spark.read.parquet(f"{self.root}/events").where(F.col("day").isin(days))
+        stored = spark.read.option("basePath", events_path).parquet(*[f"{events_path}/day={d}" for d in days])
         counts = daily_arm_counts(stored.drop("batch_id", "day").distinct())
         counts.withColumn("day", F.col("event_date")).repartition("day").write.mode("overwrite").partitionBy(
             "day"

@@ -4,8 +4,8 @@ Late and re-delivered events are the norm, so sessions are maintained
 exactly rather than with a watermark that would drop late rows.  Each
 micro-batch (``foreachBatch``):
 
-1. stores its events, partitioned by batch id and a hash bucket of the
-   shopper (rewriting a batch's own partition makes a replay idempotent);
+1. stores its events, partitioned by a hash bucket of the shopper and then
+   by batch id (rewriting a batch's own folders makes a replay idempotent);
 2. for every shopper in the batch, finds the earliest point its sessions can
    change -- the start of the first stored session that ends within the gap
    of the shopper's earliest new event, else that event's time.  Adding
@@ -101,6 +101,10 @@ class SessionUpserter:
     def sessions_path(self) -> str:
         return f"{self.root}/sessions"
 
+    @property
+    def events_path(self) -> str:
+        return f"{self.root}/events"
+
     @property
     def metrics_path(self) -> str:
         return f"{self.root}/funnel_metrics"
@@ -108,10 +112,10 @@ class SessionUpserter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        new = batch.withColumn("bucket", _bucket(self.buckets))
-        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.root}/events/batch_id={batch_id}"
-        )
+        new = batch.withColumns({"bucket": _bucket(self.buckets), "batch_id": F.lit(batch_id)})
+        # Layout bucket=B/batch_id=K: a replay rewrites only its own folders, and a batch
+        # reads back only the buckets it touches, however many batches came before.
+        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket", "batch_id").parquet(self.events_path)
 
         firsts = new.groupBy("user_id", "bucket").agg(F.min("ts").alias("_t"))
         buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
@@ -133,7 +137,9 @@ class SessionUpserter:
         else:
             cuts = firsts.select("user_id", "bucket", F.col("_t").alias("_cut"))
 
-        events = spark.read.parquet(f"{self.root}/events").where(F.col("bucket").isin(buckets))
+        events = spark.read.option("basePath", self.events_path).parquet(
+            *[f"{self.events_path}/bucket={b}" for b in buckets]
+        )
         redo = (
             events.join(cuts, on=["user_id", "bucket"])
             .where(F.col("ts") >= F.col("_cut"))
