@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -12,8 +10,6 @@ from shoplens.functions.rates import pct
 from shoplens.operators.enrich import categorize
 from shoplens.operators.funnel import STEPS
 
-log = logging.getLogger("shoplens")
-
 CONTROL, VARIANT = "control", "variant"
 PRODUCT_EVENTS = ("product_view", "add_to_cart", "purchase")
 
