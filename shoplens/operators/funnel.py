@@ -101,6 +101,31 @@ def funnel_sessions_from_events(events: DataFrame, steps=STEPS, gap_minutes: flo
             F.collect_set("product_id").alias("_products"),
         ]
     )
+    metrics = [f"_h_{s}" for s in steps] + [f"_c_{s}" for s in steps] + ["_n", "_first_ts", "_last_ts"] + [
+        f"_a_{c}" for c in attrs
+    ]
+
+    def one_row_per_item(fragments: DataFrame) -> DataFrame:
+        """One row per distinct product and category of a fragment; the fragment's
+        metrics ride on its first row only, so sums stay exact.  A session's item
+        sets are then merged with collect_set, which holds each distinct value once
+        (a long crawler session never accumulates per-fragment copies)."""
+        items = F.concat(
+            F.transform("_products", lambda p: F.struct(F.lit("p").alias("kind"), p.cast("string").alias("value"))),
+            F.transform("_cats", lambda c: F.struct(F.lit("c").alias("kind"), c.alias("value"))),
+        )
+        exploded = fragments.select(
+            "user_id", "session_index", *metrics, F.posexplode_outer(items).alias("_pos", "_item")
+        )
+        first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+        return exploded.select(
+            "user_id",
+            "session_index",
+            *[F.when(first, F.col(m)).alias(m) for m in metrics],
+            F.col("_item.kind").alias("_kind"),
+            F.col("_item.value").alias("_value"),
+        )
+
     session_aggs = (
         [F.max(f"_h_{s}").cast("int").alias(f"has_{s}") for s in steps]
         + [F.min("_first_ts").alias("session_start_ts"), F.max("_last_ts").alias("session_end_ts")]
@@ -108,12 +133,16 @@ def funnel_sessions_from_events(events: DataFrame, steps=STEPS, gap_minutes: flo
         + [F.sum("_n").cast("long").alias("total_events")]
         + [F.max(f"_a_{c}").alias(c) for c in attrs]
         + [
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cats")))).alias("product_categories_viewed"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_products")))).cast("long").alias("distinct_products_viewed"),
+            F.array_sort(F.collect_set(F.when(F.col("_kind") == "c", F.col("_value")))).alias(
+                "product_categories_viewed"
+            ),
+            F.size(F.collect_set(F.when(F.col("_kind") == "p", F.col("_value")))).cast("long").alias(
+                "distinct_products_viewed"
+            ),
         ]
     )
     gap = SESSION_GAP_MINUTES if gap_minutes is None else gap_minutes
-    agg = session_fragments(events, fragment_aggs, session_aggs, gap_minutes=gap)
+    agg = session_fragments(events, fragment_aggs, session_aggs, gap_minutes=gap, before_sessions=one_row_per_item)
     session_id = F.concat(
         F.col("user_id").cast("string"),
         F.lit("_"),

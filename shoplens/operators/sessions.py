@@ -87,6 +87,7 @@ def session_fragments(
     session_aggs,
     gap_minutes: float = SESSION_GAP_MINUTES,
     slice_minutes: int = SLICE_MINUTES,
+    before_sessions=None,
 ) -> DataFrame:
     """Aggregate events per session without joining sessions back to events.
 
@@ -97,10 +98,12 @@ def session_fragments(
     fragments (a fragment opens a session when it starts inside its slice
     after a long pause, or when the pause since the previous fragment is
     longer than the gap) and ``session_aggs`` combine them per
-    (user_id, session_index).  The event-level aggregation runs on the
-    window's partitioning, so events are shuffled only for the window; the
-    per-shopper window sees one row per fragment, bounded by the shopper's
-    sessions plus active hours however many events it sends.
+    (user_id, session_index).  ``before_sessions`` may reshape the numbered
+    fragments first (it runs on the same partitioning, without a shuffle).
+    The event-level aggregation runs on the window's partitioning, so events
+    are shuffled only for the window; the per-shopper window sees one row per
+    fragment, bounded by the shopper's sessions plus active hours however
+    many events it sends.
     """
     gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
     local = _local_starts(events, gap_minutes, slice_minutes)
@@ -116,6 +119,8 @@ def session_fragments(
         "session_index",
         F.sum("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
     )
+    if before_sessions is not None:
+        numbered = before_sessions(numbered)
     return numbered.groupBy("user_id", "session_index").agg(*session_aggs)
 
 
