@@ -141,3 +141,25 @@ def test_histogram_of_equal_values(spark):
     hist = bs.uplift_histogram(df).orderBy("bin").collect()
     assert hist[0].lower == pytest.approx(-0.25) and hist[-1].upper == pytest.approx(0.75)
     assert sum(r.frequency for r in hist) == 10
+
+
+def test_ab_summary_reproduces_published_counts(spark):
+    """Session rows built from the published arm counts give back those counts and rates."""
+    rows = []
+    for arm, n, x in ARMS:
+        rows.append(
+            spark.range(n).select(
+                F.lit("checkout_flow_v2").alias("ab_test_id"),
+                F.lit(arm).alias("variant"),
+                F.lit(1).alias("has_add_to_cart"),
+                F.lit(1).alias("has_checkout"),
+                F.when(F.col("id") < x, 1).otherwise(0).alias("has_purchase"),
+            )
+        )
+    funnel = rows[0].unionByName(rows[1])
+    got = {r.variant: r for r in ex.ab_test_summary(funnel).collect()}
+    c, v = got["control"], got["variant"]
+    assert (c.total_sessions, c.sessions_with_checkout, c.sessions_with_purchase) == (23481, 23481, 20025)
+    assert (v.total_sessions, v.sessions_with_checkout, v.sessions_with_purchase) == (23522, 23522, 21555)
+    assert (c.checkout_to_purchase_rate, v.checkout_to_purchase_rate) == (0.8528, 0.9164)
+    assert (c.visit_to_checkout_rate, c.visit_to_cart_rate, c.visit_to_purchase_rate) == (1.0, 1.0, 0.8528)

@@ -117,3 +117,24 @@ def test_top_k_from_sessions_equals_from_events(spark, data_dir):
     f = funnel_sessions(us)
     assert se.top_users_by_sessions(us).collect() == se.top_users_from_funnel(f).collect()
     assert se.longest_sessions(us).collect() == se.longest_from_funnel(f).collect()
+
+
+def test_sessions_equal_spark_session_windows(spark, data_dir):
+    """Spark's own session_window (30-minute gap) is an independent oracle for the boundaries."""
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import queries as q
+
+    sf = f"{data_dir}/odd"
+    events = q.events(spark, sf, q.SESSION_COLUMNS)
+    windows = (
+        events.withColumn("_t", F.col("ts").cast("timestamp"))
+        .groupBy("user_id", F.session_window("_t", "30 minutes"))
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"))
+        .drop("session_window")
+    )
+    ours = q.funnel_sessions(spark, sf).select(
+        "user_id", F.col("session_start_ts").alias("start"), F.col("session_end_ts").alias("end"),
+        F.col("total_events").alias("n"),
+    )
+    assert windows.exceptAll(ours).count() == 0 and ours.exceptAll(windows).count() == 0
