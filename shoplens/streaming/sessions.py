@@ -164,14 +164,21 @@ class SessionUpserter:
         if dropped is not None:
             changed_days = changed_days.unionByName(dropped.select("session_date"))
         changed_days.distinct().write.mode("overwrite").parquet(f"{self.root}/staging/days")
-        spark.read.parquet(staging).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            self.sessions_path
-        )
+        # Sorted by day inside each bucket, so Parquet row-group statistics let the
+        # dashboard upsert below skip the days it does not touch.
+        spark.read.parquet(staging).repartition("bucket").sortWithinPartitions("session_date").write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(self.sessions_path)
         if self.with_funnel:
             self._upsert_metrics(spark, spark.read.parquet(f"{self.root}/staging/days"))
 
     def _upsert_metrics(self, spark: SparkSession, days: DataFrame) -> None:
-        sessions = spark.read.parquet(self.sessions_path).join(F.broadcast(days), on="session_date", how="left_semi")
+        # The changed days of one batch are few (a calendar-bounded list), so they are
+        # pushed to the scan as a filter rather than joined.
+        day_list = [r["session_date"] for r in days.collect()]
+        if not day_list:
+            return
+        sessions = spark.read.parquet(self.sessions_path).where(F.col("session_date").isin(day_list))
         metrics = fu.funnel_metrics(sessions).withColumn("session_day", F.col("session_date"))
         markers = days.join(metrics.select("session_day").distinct(), days["session_date"] == F.col("session_day"), "left_anti")
         empty = markers.select(
