@@ -66,9 +66,20 @@ def population(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ex.experiment_population(funnel_sessions(spark, raw_dir))
 
 
+def buyer_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders for buyer-activity analyses.
+
+    Activity counts distinct (shopper, period) pairs or distinct order ids of
+    successful orders, which the category lookup of orders_raw can only
+    repeat, never change; so these analyses read the distinct orders and skip
+    the event scan that the lookup needs.
+    """
+    return raw.distinct_orders(spark, raw_dir)
+
+
 def retention_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
     """R: weekly cohort retention."""
-    return co.retention_table(users(spark, raw_dir), orders(spark, raw_dir))
+    return co.retention_table(users(spark, raw_dir), buyer_orders(spark, raw_dir))
 
 
 def uplifts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -157,7 +168,7 @@ def cohort_users(spark, raw_dir):
 
 def cohort_activity(spark, raw_dir):
     """Distinct (shopper, week) pairs with a successful order."""
-    return co.cohort_activity(orders(spark, raw_dir))
+    return co.cohort_activity(buyer_orders(spark, raw_dir))
 
 
 def cohort_sizes(spark, raw_dir):
@@ -168,7 +179,7 @@ def cohort_sizes(spark, raw_dir):
 def cohort_retention(spark, raw_dir):
     """Active shoppers per signup week and weeks since signup."""
     cohorts = co.cohort_users(users(spark, raw_dir))
-    return co.cohort_retention(cohorts, co.cohort_activity(orders(spark, raw_dir)))
+    return co.cohort_retention(cohorts, co.cohort_activity(buyer_orders(spark, raw_dir)))
 
 
 def cohort_retention_rates(spark, raw_dir):
@@ -233,12 +244,12 @@ def week0_summary(spark, raw_dir):
 
 def top_active_users(spark, raw_dir):
     """The twenty buyers with the most distinct weeks holding a successful order."""
-    return co.top_active_users(orders(spark, raw_dir))
+    return co.top_active_users(buyer_orders(spark, raw_dir))
 
 
 def weekly_active_buyers(spark, raw_dir):
     """Distinct buyers with a successful order per calendar week."""
-    return co.weekly_active_buyers(orders(spark, raw_dir))
+    return co.weekly_active_buyers(buyer_orders(spark, raw_dir))
 
 
 def active_users_by_period(spark, raw_dir):
@@ -248,19 +259,19 @@ def active_users_by_period(spark, raw_dir):
 
 def monthly_cohort_retention(spark, raw_dir):
     """Retention with signup-month cohorts and months since signup."""
-    return co.retention_table(users(spark, raw_dir), orders(spark, raw_dir), grain="month")
+    return co.retention_table(users(spark, raw_dir), buyer_orders(spark, raw_dir), grain="month")
 
 
 def retention_by_channel(spark, raw_dir):
     """Weekly retention with cohorts split by each shopper's acquisition channel."""
     return co.retention_by_channel(
-        users(spark, raw_dir), orders(spark, raw_dir), events(spark, raw_dir, ("user_id", "ts", "source"))
+        users(spark, raw_dir), buyer_orders(spark, raw_dir), events(spark, raw_dir, ("user_id", "ts", "source"))
     )
 
 
 def repeat_purchase_curve(spark, raw_dir):
     """Buyers with at least k successful orders for every k, and their share."""
-    return co.repeat_purchase_curve(orders(spark, raw_dir))
+    return co.repeat_purchase_curve(buyer_orders(spark, raw_dir))
 
 
 # -- experiments ----------------------------------------------------------------------------
