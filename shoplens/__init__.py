@@ -19,4 +19,4 @@ Layout:
   funnel dashboard and experiment monitor.
 """
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"

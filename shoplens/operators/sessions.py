@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import MICROS_PER_MINUTE, epoch_micros, hour_label, minutes_between
+from shoplens.functions.timecols import MICROS_PER_MINUTE, epoch_micros, hour_label, micros_between, minutes_between
 
 SESSION_GAP_MINUTES = 30
 SLICE_MINUTES = 60
@@ -72,7 +72,7 @@ def _local_starts(events: DataFrame, gap_minutes: float, slice_minutes: int) ->
         "_local_start",
         F.when(
             F.col("_prev_local").isNotNull()
-            & (F.timestamp_diff("MICROSECOND", F.col("_prev_local"), F.col("ts")) > F.lit(gap_us)),
+            & (micros_between(F.col("_prev_local"), F.col("ts")) > F.lit(gap_us)),
             1,
         ).otherwise(0),
     )
@@ -113,7 +113,7 @@ def session_fragments(
     opens = (
         (F.col("_fragment") > 0)
         | prev_last.isNull()
-        | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first_ts")) > F.lit(gap_us))
+        | (micros_between(prev_last, F.col("_first_ts")) > F.lit(gap_us))
     ).cast("int")
     numbered = fragments.withColumn("_opens", opens).withColumn(
         "session_index",
@@ -139,7 +139,7 @@ def session_frame(
     gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
 
     def pause_over_gap(prev, cur):
-        return F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_us)
+        return micros_between(prev, cur) > F.lit(gap_us)
 
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.functions.timecols import MICROS_PER_MINUTE
+from shoplens.functions.timecols import MICROS_PER_MINUTE, micros_between
 from shoplens.operators import funnel as fu
 from shoplens.operators.sessions import SESSION_GAP_MINUTES
 from shoplens.streaming.source import read_event_stream, stream_root
@@ -127,7 +127,7 @@ class SessionUpserter:
             stored = stored.where(F.col("bucket").isin(buckets))
             near = (
                 stored.join(firsts, on=["user_id", "bucket"])
-                .where(F.timestamp_diff("MICROSECOND", F.col("session_end_ts"), F.col("_t")) <= gap_us)
+                .where(micros_between(F.col("session_end_ts"), F.col("_t")) <= gap_us)
                 .groupBy("user_id", "bucket")
                 .agg(F.min("session_start_ts").alias("_s"))
             )

@@ -48,3 +48,19 @@ def test_count_ratios_round_half_up_exactly(spark, pairs):
         q = Fraction(row.a, row.b)
         assert row.r == int(q * 10000 + Fraction(1, 2)) / 10000
         assert row.p == int(q * 10000 + Fraction(1, 2)) / 100
+
+
+def test_results_ignore_session_time_zone(spark, data_dir):
+    from shoplens.plans import queries as q
+
+    sf = f"{data_dir}/odd"
+    names = ("user_sessions", "funnel_metrics", "retention_rates", "ab_test_detailed", "daily_active_users")
+    before = {n: getattr(q, n)(spark, sf).collect() for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = {n: getattr(q, n)(spark, sf).collect() for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for n in names:
+        assert sorted(map(str, before[n])) == sorted(map(str, after[n])), n
