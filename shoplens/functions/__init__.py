@@ -4,6 +4,7 @@ from shoplens.functions.rates import pct, ratio, round_half_up, round_scaled_mea
 from shoplens.functions.timecols import (
     epoch_micros,
     hour_label,
+    longer_than,
     micros_between,
     minutes_between,
     month_start,
@@ -14,6 +15,7 @@ from shoplens.functions.stats import normal_cdf, normal_two_sided_p
 __all__ = [
     "epoch_micros",
     "hour_label",
+    "longer_than",
     "micros_between",
     "minutes_between",
     "month_start",

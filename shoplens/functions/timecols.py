@@ -39,6 +39,16 @@ def micros_between(start, end) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
+def longer_than(start, end, minutes: float) -> Column:
+    """True when ``end - start`` exceeds ``minutes``.
+
+    Subtracting zone-less timestamps gives a zone-less interval, so this is
+    exact across daylight-saving changes and compiles to one comparison.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(round(minutes * 60, 6)).cast("decimal(18,6)"))
+    return (_col(end) - _col(start)) > gap
+
+
 def minutes_between(start, end) -> Column:
     """Fractional minutes from ``start`` to ``end`` (microsecond precision)."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))

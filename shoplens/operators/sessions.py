@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import MICROS_PER_MINUTE, epoch_micros, hour_label, micros_between, minutes_between
+from shoplens.functions.timecols import MICROS_PER_MINUTE, hour_label, longer_than, minutes_between
 
 SESSION_GAP_MINUTES = 30
 SLICE_MINUTES = 60
@@ -56,15 +56,17 @@ def _with_slice(events: DataFrame, slice_minutes: int) -> DataFrame:
     """Adds the time-slice key (declared non-null, so joins on it infer no
     extra filters that would make the two sides of a self-join differ)."""
     slice_us = int(slice_minutes) * MICROS_PER_MINUTE
+    # Any key that never decreases with time is a valid slicing; Spark's own
+    # difference from the epoch is cheap and monotone in every session zone.
+    since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("ts"))
     return events.withColumn(
-        "_slice", F.coalesce(F.floor(epoch_micros("ts") / F.lit(slice_us)).cast("long"), F.lit(0).cast("long"))
+        "_slice", F.coalesce(F.floor(since_epoch / F.lit(slice_us)).cast("long"), F.lit(0).cast("long"))
     )
 
 
 def _local_starts(events: DataFrame, gap_minutes: float, slice_minutes: int) -> DataFrame:
     """Per event within its (user, slice): whether it opens a session inside the
     slice and how many such openings precede it (the fragment number)."""
-    gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
     keyed = _with_slice(events, slice_minutes)
     local = keyed.withColumn("_prev_local", F.lag("ts").over(in_slice))
@@ -72,7 +74,7 @@ def _local_starts(events: DataFrame, gap_minutes: float, slice_minutes: int) ->
         "_local_start",
         F.when(
             F.col("_prev_local").isNotNull()
-            & (micros_between(F.col("_prev_local"), F.col("ts")) > F.lit(gap_us)),
+            & longer_than(F.col("_prev_local"), F.col("ts"), gap_minutes),
             1,
         ).otherwise(0),
     )
@@ -105,7 +107,6 @@ def session_fragments(
     fragment, bounded by the shopper's sessions plus active hours however
     many events it sends.
     """
-    gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
     local = _local_starts(events, gap_minutes, slice_minutes)
     fragments = local.groupBy("user_id", "_slice", "_fragment").agg(*fragment_aggs)
     by_user = Window.partitionBy("user_id").orderBy("_slice", "_fragment")
@@ -113,7 +114,7 @@ def session_fragments(
     opens = (
         (F.col("_fragment") > 0)
         | prev_last.isNull()
-        | (micros_between(prev_last, F.col("_first_ts")) > F.lit(gap_us))
+        | longer_than(prev_last, F.col("_first_ts"), gap_minutes)
     ).cast("int")
     numbered = fragments.withColumn("_opens", opens).withColumn(
         "session_index",
@@ -136,10 +137,9 @@ def session_frame(
     ``session_start_ts`` and ``session_id``.  Needs ``user_id``, ``event_id``
     and ``ts``; every other column passes through.
     """
-    gap_us = int(round(gap_minutes * MICROS_PER_MINUTE))
 
     def pause_over_gap(prev, cur):
-        return micros_between(prev, cur) > F.lit(gap_us)
+        return longer_than(prev, cur, gap_minutes)
 
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
