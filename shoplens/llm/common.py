@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 #: Text bytes that one task hashes at a time; a longer single text is still taken whole.
 CHUNK_BYTES = 4_000_000
@@ -104,5 +105,10 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def widened(df: DataFrame, name: str, kind: DataType) -> StructType:
+    """The schema of ``df`` with one more column at its end."""
+    return StructType([*df.schema.fields, StructField(name, kind)])
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
