@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SH
     budget = share * F.sum("source_size").over(everything)
     level = ranked.withColumn("level", (budget - filled) / F.sum("weight").over(rest))
     free = F.when(F.col("level") < F.col("cap") / F.col("weight"), F.col("level"))
-    level = level.withColumn("level", F.min(free).over(everything))
+    level = level.withColumn("level", F.first(free, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     return level.select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
