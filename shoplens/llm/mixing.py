@@ -76,7 +76,8 @@ def mix_sources(documents: DataFrame, size: Column | None = None) -> DataFrame:
     hashed = documents.withColumn("mix", F.struct(size.alias("size"), F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - LEVELS * BITS).alias("hash")))
     sizes = common.checkpoint(hashed.groupBy("source", "mix.hash").agg(F.sum("mix.size").alias("size")))
     bounds = _thresholds(sizes, source_targets(sizes)).select(F.struct("*").alias("bound"))
-    copies = F.col("bound.copies") + (F.col("mix.hash") < F.col("bound.below")).cast("long")
+    # texts without words can lie below a threshold of a source that is taken whole already
+    copies = F.least(F.col("bound.copies") + (F.col("mix.hash") < F.col("bound.below")).cast("long"), F.lit(int(MOST_COPIES)))
     chosen = F.struct("mix.size", "bound.source_size", "bound.target", copies.alias("copies"))
     return hashed.join(F.broadcast(bounds) if bounds.count() < 100_000 else bounds, F.col("source").eqNullSafe(F.col("bound.source"))).withColumn("mix", chosen).drop("bound")
 
