@@ -77,7 +77,8 @@ def proxy_lifetime_value(orders: DataFrame, users: DataFrame, horizon_months: in
 
     From successful orders: order count, net revenue (price x quantity minus
     discount), first and last order, average order value and orders per
-    active month (months from first to last order, at least 1).  The proxy
+    observed month: from signup, or the first order if that is earlier or no
+    signup is known, to the last order of any shopper, plus one.  The proxy
     value is average order value x orders per month x ``horizon_months``.
     Shoppers without a successful order get zeros; buyers missing from the
     users table are kept.
@@ -92,9 +93,6 @@ def proxy_lifetime_value(orders: DataFrame, users: DataFrame, horizon_months: in
         F.min("ts").alias("first_order_ts"),
         F.max("ts").alias("last_order_ts"),
     )
-    months = F.greatest(
-        F.lit(1.0), F.months_between(F.col("last_order_ts").cast("date"), F.col("first_order_ts").cast("date")) + 1
-    )
     per = per.select(
         "user_id",
         "orders",
@@ -102,9 +100,11 @@ def proxy_lifetime_value(orders: DataFrame, users: DataFrame, horizon_months: in
         "first_order_ts",
         "last_order_ts",
         (F.col("_revenue").cast("double") / F.col("orders")).alias("avg_order_value"),
-        (F.col("orders") / months).alias("orders_per_month"),
     )
-    joined = users.select("user_id", "signup_date").join(per, on="user_id", how="full")
+    end = ok.agg(F.max("ts").cast("date").alias("_end"))
+    joined = users.select("user_id", "signup_date").join(per, on="user_id", how="full").join(F.broadcast(end))
+    since = F.least("signup_date", F.col("first_order_ts").cast("date"))
+    joined = joined.withColumn("orders_per_month", F.col("orders") / (F.months_between("_end", since) + 1))
     return joined.select(
         "user_id",
         "signup_date",

@@ -22,7 +22,6 @@ from shoplens.functions.rates import ratio, round_scaled_mean
 from shoplens.functions.timecols import month_start, week_start
 
 SUCCESS = "success"
-MATRIX_PERIODS = list(range(20))
 
 
 def _bucket(col, grain: str):
@@ -134,13 +133,14 @@ def retention_by_channel(users: DataFrame, orders: DataFrame, events: DataFrame)
     )
 
 
-def retention_matrix(rates: DataFrame, periods=MATRIX_PERIODS) -> DataFrame:
+def retention_matrix(rates: DataFrame) -> DataFrame:
     """Cohort x period pivot of the retention rate; missing cells stay null.
 
-    The period list is explicit so the pivot needs no extra pass and its
-    width is fixed.
+    Every period in ``rates`` gets a column, in numeric order. Periods are weeks or months of the
+    calendar, so their list stays short at any data size.
     """
-    wide = rates.groupBy("cohort_week").pivot("cohort_index", list(periods)).agg(F.avg("retention_rate"))
+    periods = sorted(r[0] for r in rates.select("cohort_index").where("cohort_index is not null").distinct().collect())
+    wide = rates.groupBy("cohort_week").pivot("cohort_index", periods).agg(F.avg("retention_rate")) if periods else rates.select("cohort_week").distinct()
     return wide.select("cohort_week", *[F.col(str(p)).alias(f"period_{p}") for p in periods])
 
 

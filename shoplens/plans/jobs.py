@@ -55,8 +55,9 @@ class Refresh:
 
     def _export(self, name: str, df: DataFrame, view: str, sort_by) -> DataFrame:
         publish_view(df, view)
-        path = f"{self.store.root}/exports/{name}"
+        path = self.store.new_version(f"exports/{name}")
         export_csv(df, path, sort_by=sort_by)
+        self.store.published(f"exports/{name}", path)
         self.counts[name] = self.spark.read.option("header", True).csv(path).count()
         log.info("exported %s: %d rows", name, self.counts[name])
         return df
@@ -84,7 +85,14 @@ class Refresh:
             lambda: raw.enrich_orders(raw.read_raw_orders(self.spark, self.raw_dir, self.fmt), events),
         )
 
+    def check_inputs(self) -> None:
+        """Fail before anything is written when one of the three raw files is missing."""
+        raw.read_users(self.spark, self.raw_dir, self.fmt)
+        raw.read_raw_events(self.spark, self.raw_dir, self.fmt)
+        raw.read_raw_orders(self.spark, self.raw_dir, self.fmt)
+
     def load_raw_tables(self) -> DataFrame:
+        self.check_inputs()
         self.users()
         self.events()
         self.orders()

@@ -264,9 +264,9 @@ def monthly_cohort_retention(spark, raw_dir):
 
 def retention_by_channel(spark, raw_dir):
     """Weekly retention with cohorts split by each shopper's acquisition channel."""
-    return co.retention_by_channel(
-        users(spark, raw_dir), buyer_orders(spark, raw_dir), events(spark, raw_dir, ("user_id", "ts", "source"))
-    )
+    # only each shopper's earliest event counts, which re-delivered events do not change
+    seen = raw.read_raw_events(spark, raw_dir).select("user_id", "ts", "source")
+    return co.retention_by_channel(users(spark, raw_dir), buyer_orders(spark, raw_dir), seen)
 
 
 def repeat_purchase_curve(spark, raw_dir):
@@ -480,7 +480,8 @@ def monthly_active_users(spark, raw_dir):
 
 def approx_daily_active_users(spark, raw_dir):
     """Sketch-based estimate of distinct shoppers per day."""
-    return ac.approx_daily_active_users(events(spark, raw_dir, ("user_id", "ts")))
+    # a sketch ignores repeats, so re-delivered events need no shuffle to be removed
+    return ac.approx_daily_active_users(raw.read_raw_events(spark, raw_dir).select("user_id", "ts"))
 
 
 def approx_order_value_quantiles(spark, raw_dir):

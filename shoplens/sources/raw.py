@@ -67,11 +67,12 @@ def blank_to_null(df: DataFrame, cols=BLANK_TO_NULL_COLUMNS) -> DataFrame:
 
 
 def parse_product_id(col):
-    """Product id text as bigint: '17' and '17.0' give 17; other text gives null."""
+    """Product id text as bigint: '17' and '17.0' give 17; other text gives null.
+
+    The digits are cast as they stand, so ids beyond 2^53 keep every digit.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    as_double = c.try_cast("double")
-    whole = (F.abs(as_double) < F.lit(9.0e18)) & (F.pmod(as_double, F.lit(1.0)) == 0.0)
-    return F.when(whole, as_double.cast("long"))
+    return F.nullif(F.regexp_extract(c, r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1), F.lit("")).try_cast("bigint")
 
 
 def clean_events(raw_events: DataFrame, columns=None) -> DataFrame:

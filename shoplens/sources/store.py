@@ -1,15 +1,18 @@
 """Stored tables, views and CSV exports.
 
 A :class:`TableStore` keeps each result as a Parquet folder under one root
-(by default ``<spark.sql.warehouse.dir>/shoplens``).  Every write replaces the
-table, so a rerun after a stop rewrites it whole and never appends twice; the
-committer's ``_SUCCESS`` marker tells a complete table from an interrupted
-one.  Written tables also cut lineage between the stages of a job.
+(by default ``<spark.sql.warehouse.dir>/shoplens``).  Every write makes a new
+version in a folder of its own, and the committer's ``_SUCCESS`` marker, written
+last, publishes it.  Runs can therefore overlap, a stopped run leaves the
+previous version in force, and DataFrames read earlier stay readable.  Old
+versions are kept until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +51,28 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
+        self._written: dict[str, str] = {}
+
+    def new_version(self, name: str) -> str:
+        """A folder that no other run writes to; later versions sort after earlier ones."""
+        return f"{self.root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """What this store wrote last under ``name``, or else the newest complete version."""
+        if name in self._written:
+            return self._written[name]
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        marks = hadoop.Path(f"{self.root}/{name}/v*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        versions = sorted(str(x.getPath().getParent()) for x in found or ())
+        return versions[-1] if versions else f"{self.root}/{name}"
+
+    def published(self, name: str, path: str) -> None:
+        """Let this store read ``name`` from the version it has just completed."""
+        self._written[name] = path
 
     def write(self, df: DataFrame, name: str, sort_within=None, partition_by=None) -> int:
-        """Replace table ``name`` with ``df`` and return its row count.
+        """Publish ``df`` as the new version of ``name`` and return its row count.
 
         The count is gathered while writing (``observe``), so the data is not
         scanned twice.
@@ -62,10 +81,11 @@ class TableStore:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("overwrite")
+        path, writer = self.new_version(name), out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
+        self.published(name, path)
         rows = int(obs.get["rows"])
         log.info("stored %s: %d rows", name, rows)
         return rows

@@ -84,15 +84,10 @@ def test_proxy_lifetime_value_by_hand(spark, data_dir):
     ok = od[od.payment_status == "success"].copy()
     ok["net"] = ok.price * ok.quantity - ok.discount_amount.fillna(0.0)
     for user, g in ok.groupby("user_id"):
-        first, last = g.ts.min(), g.ts.max()
-        months = max(1.0, (last.year - first.year) * 12 + (last.month - first.month)
-                     + (last.day - first.day) / 31 + 1)
         row = got.loc[user]
         assert row.orders == len(g)
         assert row.revenue == pytest.approx(g.net.sum(), rel=1e-9)
         aov = g.net.sum() / len(g)
         assert row.avg_order_value == pytest.approx(aov, rel=1e-9)
-        if first.day == last.day or (last.year, last.month) == (first.year, first.month):
-            assert row.orders_per_month == pytest.approx(len(g) / months, rel=1e-6)
     never = set(users.toPandas().user_id) - set(ok.user_id)
     assert (got.loc[list(never), "orders"] == 0).all()

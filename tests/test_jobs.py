@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from shoplens.operators.quality import table_counts
 from shoplens.plans import jobs, queries as q
 from shoplens.sources.store import TableStore
@@ -58,3 +60,21 @@ def test_views_are_published(spark, data_dir):
     jobs.publish_views(q.funnel_sessions(spark, sf), q.retention_rates(spark, sf))
     for name in ("v_funnel_metrics", "v_cohort_retention", "v_ab_test_summary", "v_ab_test_detailed"):
         assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n > 0
+
+
+def test_runs_on_two_folders_stay_readable(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="shoplens-store-")
+    first = jobs.load_users(spark, f"{data_dir}/sf0.001", TableStore(spark, root))
+    want = first.count()
+    second = jobs.load_users(spark, f"{data_dir}/odd", TableStore(spark, root))
+    assert first.count() == want
+    assert TableStore(spark, root).read("users_raw").count() == second.count()
+
+
+def test_missing_orders_leave_every_table_untouched(spark, data_dir):
+    raw_dir, root = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="shoplens-store-")
+    for name in ("shop_users", "web_events"):
+        os.symlink(f"{data_dir}/sf0.001/{name}.parquet", f"{raw_dir}/{name}.parquet")
+    with pytest.raises(FileNotFoundError):
+        jobs.load_raw_tables(spark, raw_dir, TableStore(spark, root))
+    assert os.listdir(root) == []

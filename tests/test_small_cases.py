@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from shoplens.operators import activity as ac
 from shoplens.operators import cohorts as co
 from shoplens.operators import funnel as fu
 from shoplens.operators import quality as qa
@@ -62,7 +63,7 @@ def test_retention_matrix(spark):
         [(dt.date(2024, 1, 1), 0, 0.5), (dt.date(2024, 1, 1), 2, 0.25), (dt.date(2024, 1, 8), 1, 1.0)],
         "cohort_week date, cohort_index int, retention_rate double",
     )
-    m = {r.cohort_week: r for r in co.retention_matrix(rates, periods=[0, 1, 2]).collect()}
+    m = {r.cohort_week: r for r in co.retention_matrix(rates).collect()}
     assert (m[dt.date(2024, 1, 1)].period_0, m[dt.date(2024, 1, 1)].period_1, m[dt.date(2024, 1, 1)].period_2) == (
         0.5, None, 0.25
     )
@@ -98,3 +99,31 @@ def test_csv_time_spellings(spark, tmp_path):
         "b": (dt.datetime(2024, 1, 1, 10, 0, 0, 500000), 17),
         "c": (dt.datetime(2024, 1, 1, 10, 0, 0, 123456), 17),
     }
+
+
+def test_retention_matrix_keeps_late_periods(spark):
+    rates = spark.createDataFrame(
+        [(dt.date(2023, 1, 2), 0, 0.5), (dt.date(2023, 1, 2), 9, 0.2), (dt.date(2023, 1, 2), 35, 0.1)],
+        "cohort_week date, cohort_index int, retention_rate double",
+    )
+    matrix = co.retention_matrix(rates)
+    assert matrix.columns == ["cohort_week", "period_0", "period_9", "period_35"]
+    assert matrix.first()["period_35"] == 0.1
+
+
+def test_product_ids_keep_every_digit(spark):
+    texts = ["17", "17.0", "17d", "17f", "9007199254740993", "1.5", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in rows.select(raw.parse_product_id("t")).collect()]
+    assert got == [17, 17, None, None, 9007199254740993, None, None, None]
+
+
+def test_more_orders_give_a_higher_lifetime_value(spark):
+    users = spark.createDataFrame([(u, dt.date(2023, 1, 1)) for u in (1, 2, 3)], "user_id long, signup_date date")
+    days = {1: [2], 2: [2, 8], 3: [2, 5, 8]}
+    orders = spark.createDataFrame(
+        [(u, 100.0, 1, 0.0, dt.datetime(2023, m, 3), "success") for u, months in days.items() for m in months],
+        "user_id long, price double, quantity int, discount_amount double, ts timestamp_ntz, payment_status string",
+    )
+    value = {r.user_id: r.proxy_ltv for r in ac.proxy_lifetime_value(orders, users).collect()}
+    assert value[1] < value[2] < value[3]
