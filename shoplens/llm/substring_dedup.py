@@ -61,11 +61,12 @@ def repeated_cells(documents: DataFrame) -> np.ndarray:
     """The sketch's cells that reached two, as packed bits; its size does not depend on the data."""
     summed = documents.select("text").mapInArrow(_sketch, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n"))
     parts = (
-        summed.filter("n > 1").groupBy(F.expr("bitmap_bucket_number(cell)").alias("part"))
+        summed.filter("n > 1").select("cell", F.expr("bitmap_bucket_number(cell)").alias("part"))
+        .repartition("part").groupBy("part")  # rows are moved, which are fewer than bytes of half-empty bitmaps
         .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell))").alias("bits"))
     )
     bits = np.zeros(2 * CELLS // 8 + 8192, np.uint8)
-    for part, found in parts.toLocalIterator():
+    for part, found in parts.collect():
         # bucket p holds the cells (p - 1) * 32768 + 1 .. p * 32768; cell 0 is in bucket 0
         at = part * 4096
         bits[at : at + len(found)] = np.frombuffer(found, np.uint8)
