@@ -18,6 +18,7 @@ grouped, and the result stays the same.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,12 +133,12 @@ def _windows(bits, buckets: int):
             later = order[doc[order] > first]
             if len(later):
                 yield _by_document(doc[later], key[later], place[later])
-            own = order[doc[order] == first]
+            own = np.sort(order[doc[order] == first])  # in document order, so that ids compress
             bucket = (a[own] % np.uint64(buckets)).astype(np.int32)
             own = own[np.argsort(bucket, kind="stable")]
             for part in np.split(own, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]):
                 if len(part):
-                    yield _batch(bucket=[int(a[part[0]] % np.uint64(buckets))], a=[a[part].tobytes()], b=[b[part].tobytes()], docs=[doc[part].tobytes()], keys=[key[part].tobytes()], places=[place[part].tobytes()])
+                    yield _batch(bucket=[int(a[part[0]] % np.uint64(buckets))], a=[a[part].tobytes()], b=[b[part].tobytes()], docs=[zlib.compress(doc[part].tobytes(), 1)], keys=[zlib.compress(key[part].tobytes(), 1)], places=[place[part].tobytes()])
 
     return run
 
@@ -145,10 +146,11 @@ def _windows(bits, buckets: int):
 def _across(rows: pa.Table) -> pa.Table:
     """One bucket of windows from all slices: places held by an earlier document elsewhere."""
     read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
-    doc = read("docs", np.int64)
+    ids = lambda name: np.concatenate([np.frombuffer(zlib.decompress(x), np.int64) for x in rows.column(name).to_pylist()])
+    doc = ids("docs")
     order, first = _first_holders((read("a", np.uint64), read("b", np.uint64)), doc)
     later = order[doc[order] > first]
-    return pa.Table.from_batches([_by_document(doc[later], read("keys", np.int64)[later], read("places", np.int32)[later])]).select(["doc_id", "text_key", "places"])
+    return pa.Table.from_batches([_by_document(doc[later], ids("keys")[later], read("places", np.int32)[later])]).select(["doc_id", "text_key", "places"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
