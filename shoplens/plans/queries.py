@@ -265,7 +265,7 @@ def monthly_cohort_retention(spark, raw_dir):
 def retention_by_channel(spark, raw_dir):
     """Weekly retention with cohorts split by each shopper's acquisition channel."""
     # only each shopper's earliest event counts, which re-delivered events do not change
-    seen = raw.read_raw_events(spark, raw_dir).select("user_id", "ts", "source")
+    seen = raw.read_raw_events(spark, raw_dir).select("event_id", "user_id", "ts", "source")
     return co.retention_by_channel(users(spark, raw_dir), buyer_orders(spark, raw_dir), seen)
 
 
