@@ -20,10 +20,12 @@ per-shopper window.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import MICROS_PER_MINUTE, hour_label, longer_than, minutes_between
+from shoplens.functions.timecols import hour_label, longer_than, minutes_between
 
 SESSION_GAP_MINUTES = 30
 SLICE_MINUTES = 60
@@ -55,12 +57,10 @@ def fill_session_id(events: DataFrame) -> DataFrame:
 def _with_slice(events: DataFrame, slice_minutes: int) -> DataFrame:
     """Adds the time-slice key (declared non-null, so joins on it infer no
     extra filters that would make the two sides of a self-join differ)."""
-    slice_us = int(slice_minutes) * MICROS_PER_MINUTE
-    # Any key that never decreases with time is a valid slicing; Spark's own
-    # difference from the epoch is cheap and monotone in every session zone.
-    since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("ts"))
+    # From the date and clock fields, which carry no zone: the key never decreases with time.
+    minute = F.datediff(F.col("ts").cast("date"), F.lit(datetime.date(1970, 1, 1))) * 1440 + F.hour("ts") * 60 + F.minute("ts")
     return events.withColumn(
-        "_slice", F.coalesce(F.floor(since_epoch / F.lit(slice_us)).cast("long"), F.lit(0).cast("long"))
+        "_slice", F.coalesce(F.floor(minute / F.lit(int(slice_minutes))).cast("long"), F.lit(0).cast("long"))
     )
 
 

@@ -1,0 +1,84 @@
+"""Tables that micro-batches extend day by day, without overwriting anything.
+
+Every write goes to a folder of its own.  A small index, appended last, says
+which days the write settled, so a job that stops halfway has changed nothing.
+A batch reads only what earlier batches wrote; running it again after a stop
+therefore gives the same rows, whichever of its writes had been completed.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+_INDEX = "day date, batch_id long, version string, rows long, until timestamp_ntz"
+
+
+class DayTable:
+    """Rows by the day of column ``day``; ``until`` is the column with the last time a row reaches.
+
+    A later batch replaces the days it settles, or adds to them if ``adds`` is set.
+    Lists of days are bounded by the calendar and are handled on the driver.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str, until: str, adds: bool = False):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.day, self.until, self.adds = day, until, adds
+
+    def days(self, before: int | None = None) -> list[Row]:
+        """The versions in force, optionally as they were before batch ``before``."""
+        try:
+            index = self.spark.read.schema(_INDEX).parquet(f"{self.path}/index")
+        except AnalysisException:
+            return []
+        if before is not None:
+            index = index.where(F.col("batch_id") < before)
+        keys = ["day", "batch_id"] if self.adds else ["day"]
+        # version names begin with the time, so a repeated batch counts by its latest run
+        last = index.groupBy(*keys).agg(F.max(F.struct("batch_id", "version", "rows", "until")).alias("last"))
+        return last.select("day", "last.version", "last.rows", "last.until").collect()
+
+    def read(self, days: Iterable[Row]) -> DataFrame:
+        """The rows of some of the versions that ``days`` or ``write`` returned."""
+        folders = [f"{self.path}/data/version={d['version']}/day={d['day']}" for d in days if d["rows"]]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, rows: DataFrame, batch_id: int, settled: Iterable = ()) -> list[Row]:
+        """Store ``rows``; days in ``settled`` without rows become empty."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/data/version={version}"
+        # the hint spreads a crowded day over several tasks and joins quiet days into one
+        rows.withColumn("day", F.to_date(self.day)).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        written = (
+            self.spark.read.schema(self.schema).parquet(folder)
+            .groupBy(F.to_date(self.day).alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(self.until).cast("timestamp_ntz")).alias("until"))
+            .collect()
+        )
+        entries = [(r["day"], batch_id, version, r["rows"], r["until"]) for r in written]
+        entries += [(d, batch_id, version, 0, None) for d in set(settled) - {r["day"] for r in written}]
+        if not entries:
+            return []
+        index = self.spark.createDataFrame(entries, _INDEX)
+        index.coalesce(1).write.mode("append").parquet(f"{self.path}/index")
+        return [Row(day=d, version=v, rows=n, until=u) for d, _, v, n, u in entries]
+
+
+def add_events(log: DayTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store the events that no earlier batch delivered, each once, and return them.
+
+    Copies of an event are equal in every column, so they share its day, and
+    only the batch's own days are searched.  Events without a time are left out.
+    """
+    timed = batch.where(F.col("ts").isNotNull()).distinct()
+    days = {r["day"] for r in timed.select(F.to_date("ts").alias("day")).distinct().collect()}
+    known = log.read(d for d in log.days(before=batch_id) if d["day"] in days)
+    return log.read(log.write(timed.subtract(known), batch_id))

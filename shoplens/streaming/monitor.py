@@ -1,11 +1,9 @@
 """Streaming experiment monitor: daily checkout and purchase counts per test arm.
 
 Each micro-batch stores its tagged events (checkout or purchase with an arm)
-partitioned by day and batch, then recomputes the counts of the days it
-touched from the stored events -- with a distinct, so re-delivered events
-count once however late they arrive -- and upserts those day partitions of
-the result table.  Stored events are only the tagged ones, and every step is
-a rewrite, so a replayed batch after a stop changes nothing.
+that no earlier batch delivered, and adds their counts to the days they fall on.
+Re-delivered events count once however late they arrive, and a batch that is
+run again after a stop changes nothing (see ``shoplens.streaming.days``).
 """
 
 from __future__ import annotations
@@ -14,62 +12,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.rates import pct
-from shoplens.streaming.source import read_event_stream, stream_root
+from shoplens.streaming.days import DayTable, add_events
+from shoplens.streaming.source import process_arrived, stream_root
 
 TAGGED = ("checkout", "purchase")
+TAGGED_EVENTS = "event_id string, event_type string, ab_test_id string, variant string, ts timestamp_ntz"
+
+
+def _with_rate(counts: DataFrame) -> DataFrame:
+    return counts.select("*", pct("purchases", "checkouts").alias("conversion_pct"))
 
 
 def daily_arm_counts(events: DataFrame) -> DataFrame:
     """Checkout and purchase events per (test, arm, day) and their ratio in percent."""
-    g = events.groupBy("ab_test_id", "variant", F.to_date("ts").alias("event_date")).agg(
-        F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    return _with_rate(
+        events.groupBy("ab_test_id", "variant", F.to_date("ts").alias("event_date")).agg(
+            F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        )
     )
-    return g.select("*", pct("purchases", "checkouts").alias("conversion_pct"))
 
 
 class MonitorUpserter:
-    def __init__(self, root: str):
-        self.root = root
+    """Applies micro-batches of events to the stored daily counts under ``root``."""
 
-    @property
-    def result_path(self) -> str:
-        return f"{self.root}/daily_arm_counts"
+    def __init__(self, spark: SparkSession, root: str):
+        counts = daily_arm_counts(spark.createDataFrame([], TAGGED_EVENTS)).schema
+        self.events = DayTable(spark, f"{root}/events", TAGGED_EVENTS, day="ts", until="ts", adds=True)
+        self.counts = DayTable(spark, f"{root}/daily_arm_counts", counts, day="event_date", until="event_date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         tagged = batch.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull()).select(
-            "event_id", "event_type", "ab_test_id", "variant", "ts", F.to_date("ts").alias("day"),
-            F.lit(batch_id).alias("batch_id"),
+            "event_id", "event_type", "ab_test_id", "variant", "ts"
         )
-        # Layout day=D/batch_id=K, one file per folder: a replay rewrites only its own
-        # folders, and a batch reads back only the days it touches.
-        events_path = f"{self.root}/events"
-        tagged.repartition("day").write.mode("overwrite").partitionBy("day", "batch_id").parquet(events_path)
-        days = [r["day"] for r in tagged.select("day").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.option("basePath", events_path).parquet(*[f"{events_path}/day={d}" for d in days])
-        counts = daily_arm_counts(stored.drop("batch_id", "day").distinct())
-        counts.withColumn("day", F.col("event_date")).repartition("day").write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(self.result_path)
+        fresh = daily_arm_counts(add_events(self.events, tagged, batch_id))
+        days = {r["event_date"] for r in fresh.select("event_date").distinct().collect()}
+        stored = self.counts.read(d for d in self.counts.days(before=batch_id) if d["day"] in days)
+        total = stored.unionByName(fresh).groupBy("ab_test_id", "variant", "event_date").agg(
+            F.sum("checkouts").alias("checkouts"), F.sum("purchases").alias("purchases")
+        )
+        self.counts.write(_with_rate(total), batch_id)
 
 
 def streaming_experiment_monitor(
     spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Process all event files that have arrived and return the daily arm counts."""
-    base = stream_root(spark, "experiment_monitor", source_dir, root)
-    upserter = MonitorUpserter(base)
-    query = (
-        read_event_stream(spark, source_dir, max_files=max_files)
-        .writeStream.foreachBatch(upserter)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .queryName("shoplens_experiment_monitor")
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(upserter.result_path).drop("day")
+    """Process all event files that have arrived and return the daily arm counts.
+
+    Naming ``root`` resumes the monitor kept there; without it all files are processed anew.
+    """
+    base = stream_root(spark, "experiment_monitor", root)
+    upserter = MonitorUpserter(spark, base)
+    process_arrived(spark, "experiment_monitor", source_dir, base, upserter, max_files)
+    return upserter.counts.read(upserter.counts.days())

@@ -1,70 +1,39 @@
 """Streaming sessionization and the live funnel dashboard table.
 
-Late and re-delivered events are the norm, so sessions are maintained
-exactly rather than with a watermark that would drop late rows.  Each
-micro-batch (``foreachBatch``):
-
-1. stores its events, partitioned by a hash bucket of the shopper and then
-   by batch id (rewriting a batch's own folders makes a replay idempotent);
-2. for every shopper in the batch, finds the earliest point its sessions can
-   change -- the start of the first stored session that ends within the gap
-   of the shopper's earliest new event, else that event's time.  Adding
-   events only merges sessions, so everything before that point is final;
-3. re-sessionizes the shopper's stored events from that point (duplicates
-   removed with a distinct; copies share user and time, so they fall in the
-   same range) with the batch sessionizer, and replaces those sessions;
-4. rewrites only the affected bucket partitions of the session table
-   (dynamic partition overwrite), through a per-batch staging copy because a
-   table cannot be overwritten while it is read.
-
-The funnel dashboard table is then recomputed for the calendar days whose
-sessions changed and upserted by day partition; a day whose sessions all
-merged into an earlier day gets an empty marker row, which readers skip.
-Every step is a deterministic rewrite, so rerunning a batch after a stop
-gives the same tables and nothing is counted twice.
+Late and re-delivered events are the norm, so sessions are maintained exactly
+rather than with a watermark that would drop late rows.  Each micro-batch:
+
+1. stores the events that no earlier batch delivered;
+2. folds them into sessions with the batch sessionizer;
+3. merges these with the stored sessions of the days they can touch.  New
+   events only ever join sessions, so stored events are not read again;
+4. stores those days anew, and recomputes the dashboard rows of the same days.
+
+Tables are kept by day and never overwritten (see ``shoplens.streaming.days``),
+so a batch that is run again after a stop counts nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from shoplens.functions.timecols import MICROS_PER_MINUTE, micros_between
+from shoplens.functions.timecols import longer_than
 from shoplens.operators import funnel as fu
 from shoplens.operators.sessions import SESSION_GAP_MINUTES
-from shoplens.streaming.source import read_event_stream, stream_root
-
-BUCKETS = 64
-_SESSION_COLUMNS = [
-    "user_id",
-    "session_start_ts",
-    "session_end_ts",
-    "event_count",
-    "purchase_events",
-    "has_visit",
-    "has_product_view",
-    "has_add_to_cart",
-    "has_checkout",
-    "has_purchase",
-    "source",
-    "device",
-    "ab_test_id",
-    "variant",
-    "session_date",
-]
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def _table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None before the first batch wrote it."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from shoplens.sources import schemas
+from shoplens.streaming.days import DayTable, add_events
+from shoplens.streaming.source import process_arrived, stream_root
+
+_COUNTS = ("event_count", "purchase_events")
+_GREATEST = (*(f"has_{s}" for s in fu.STEPS), "source", "device", "ab_test_id", "variant")
+SESSIONS = (
+    "user_id long, session_start_ts timestamp_ntz, session_end_ts timestamp_ntz, event_count long, purchase_events long, "
+    + ", ".join(f"has_{s} int" for s in fu.STEPS)
+    + ", source string, device string, ab_test_id string, variant string, session_date date"
+)
 
 
 def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
@@ -75,155 +44,89 @@ def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
         "session_end_ts",
         F.col("total_events").alias("event_count"),
         F.col("purchase_count").alias("purchase_events"),
-        "has_visit",
-        "has_product_view",
-        "has_add_to_cart",
-        "has_checkout",
-        "has_purchase",
-        "source",
-        "device",
-        "ab_test_id",
-        "variant",
+        *_GREATEST,
         F.to_date("session_start_ts").alias("session_date"),
     )
 
 
+def merge_sessions(sessions: DataFrame, gap_minutes: float) -> DataFrame:
+    """Join sessions of a shopper that overlap or lie no more than the gap apart.
+
+    The window sees sessions, not events: with a 30-minute gap at most 48 a day
+    and source for one shopper, however busy.
+    """
+    order = Window.partitionBy("user_id").orderBy("session_start_ts", "session_end_ts")
+    reach = F.max("session_end_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("_reach").isNull() | longer_than("_reach", "session_start_ts", gap_minutes), 1).otherwise(0)
+    numbered = (
+        sessions.withColumn("_reach", reach)
+        .withColumn("_opens", opens)
+        .withColumn("_number", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    merged = numbered.groupBy("user_id", "_number").agg(
+        F.min("session_start_ts").alias("session_start_ts"),
+        F.max("session_end_ts").alias("session_end_ts"),
+        *[F.sum(c).alias(c) for c in _COUNTS],
+        *[F.max(c).alias(c) for c in _GREATEST],
+    )
+    return merged.drop("_number").withColumn("session_date", F.to_date("session_start_ts"))
+
+
 class SessionUpserter:
     """Applies micro-batches of events to the stored session (and funnel) tables under ``root``."""
 
-    def __init__(self, root: str, gap_minutes: float = SESSION_GAP_MINUTES, buckets: int = BUCKETS, with_funnel: bool = False):
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: float = SESSION_GAP_MINUTES, with_funnel: bool = False):
         self.gap_minutes = gap_minutes
-        self.buckets = buckets
         self.with_funnel = with_funnel
+        metrics = fu.funnel_metrics(spark.createDataFrame([], SESSIONS)).schema
+        self.events = DayTable(spark, f"{root}/events", schemas.EVENTS, day="ts", until="ts", adds=True)
+        self.sessions = DayTable(spark, f"{root}/sessions", SESSIONS, day="session_date", until="session_end_ts")
+        self.metrics = DayTable(spark, f"{root}/funnel_metrics", metrics, day="session_date", until="session_date")
 
-    @property
-    def sessions_path(self) -> str:
-        return f"{self.root}/sessions"
-
-    @property
-    def events_path(self) -> str:
-        return f"{self.root}/events"
-
-    @property
-    def metrics_path(self) -> str:
-        return f"{self.root}/funnel_metrics"
+    def _touched(self, sessions: DataFrame) -> list:
+        """The days within the gap of any of ``sessions``, in order."""
+        gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(round(self.gap_minutes * 60, 6)).cast("decimal(18,6)"))
+        first, last = F.to_date(F.col("session_start_ts") - gap), F.to_date(F.col("session_end_ts") + gap)
+        return sorted(r["day"] for r in sessions.select(F.explode(F.sequence(first, last)).alias("day")).distinct().collect())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        new = batch.withColumns({"bucket": _bucket(self.buckets), "batch_id": F.lit(batch_id)})
-        # Layout bucket=B/batch_id=K: a replay rewrites only its own folders, and a batch
-        # reads back only the buckets it touches, however many batches came before.
-        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket", "batch_id").parquet(self.events_path)
-
-        firsts = new.groupBy("user_id", "bucket").agg(F.min("ts").alias("_t"))
-        buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
-        if not buckets:
+        fresh = _session_rows(add_events(self.events, batch, batch_id), self.gap_minutes)
+        touched = self._touched(fresh)
+        if not touched:
             return
-        gap_us = int(round(self.gap_minutes * MICROS_PER_MINUTE))
-        stored = _table(spark, self.sessions_path)
-        if stored is not None:
-            stored = stored.where(F.col("bucket").isin(buckets))
-            near = (
-                stored.join(firsts, on=["user_id", "bucket"])
-                .where(micros_between(F.col("session_end_ts"), F.col("_t")) <= gap_us)
-                .groupBy("user_id", "bucket")
-                .agg(F.min("session_start_ts").alias("_s"))
-            )
-            cuts = firsts.join(near, on=["user_id", "bucket"], how="left").select(
-                "user_id", "bucket", F.least("_t", F.coalesce("_s", "_t")).alias("_cut")
-            )
-        else:
-            cuts = firsts.select("user_id", "bucket", F.col("_t").alias("_cut"))
-
-        events = spark.read.option("basePath", self.events_path).parquet(
-            *[f"{self.events_path}/bucket={b}" for b in buckets]
-        )
-        redo = (
-            events.join(cuts, on=["user_id", "bucket"])
-            .where(F.col("ts") >= F.col("_cut"))
-            .drop("batch_id", "bucket", "_cut")
-            .distinct()
-        )
-        fresh = _session_rows(redo, self.gap_minutes).withColumn("bucket", _bucket(self.buckets))
-        if stored is not None:
-            dropped = stored.join(cuts, on=["user_id", "bucket"]).where(F.col("session_start_ts") >= F.col("_cut"))
-            kept = stored.join(cuts, on=["user_id", "bucket"], how="left").where(
-                F.col("_cut").isNull() | (F.col("session_start_ts") < F.col("_cut"))
-            ).drop("_cut")
-            updated = kept.unionByName(fresh)
-        else:
-            dropped = None
-            updated = fresh
-        # Batches run one at a time, so one staging folder is reused (and a
-        # replayed batch simply rewrites it).
-        staging = f"{self.root}/staging/sessions"
-        updated.write.mode("overwrite").parquet(staging)
-        changed_days = fresh.select("session_date")
-        if dropped is not None:
-            changed_days = changed_days.unionByName(dropped.select("session_date"))
-        changed_days.distinct().write.mode("overwrite").parquet(f"{self.root}/staging/days")
-        # Sorted by day inside each bucket, so Parquet row-group statistics let the
-        # dashboard upsert below skip the days it does not touch.
-        spark.read.parquet(staging).repartition("bucket").sortWithinPartitions("session_date").write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(self.sessions_path)
-        if self.with_funnel:
-            self._upsert_metrics(spark, spark.read.parquet(f"{self.root}/staging/days"))
 
-    def _upsert_metrics(self, spark: SparkSession, days: DataFrame) -> None:
-        # The changed days of one batch are few (a calendar-bounded list), so they are
-        # pushed to the scan as a filter rather than joined.
-        day_list = [r["session_date"] for r in days.collect()]
-        if not day_list:
-            return
-        sessions = spark.read.parquet(self.sessions_path).where(F.col("session_date").isin(day_list))
-        metrics = fu.funnel_metrics(sessions).withColumn("session_day", F.col("session_date"))
-        markers = days.join(metrics.select("session_day").distinct(), days["session_date"] == F.col("session_day"), "left_anti")
-        empty = markers.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in metrics.schema.fields if f.name not in ("session_date", "session_day")],
-            F.col("session_date"),
-            F.col("session_date").alias("session_day"),
-        ).withColumn("total_sessions", F.lit(0).cast("long"))
-        rows = metrics.unionByName(empty)
-        rows.repartition("session_day").write.mode("overwrite").partitionBy("session_day").parquet(self.metrics_path)
-
-
-def _run(spark: SparkSession, name: str, source_dir: str, upserter_for, root: str | None, max_files: int | None):
-    base = stream_root(spark, name, source_dir, root)
-    upserter = upserter_for(base)
-    query = (
-        read_event_stream(spark, source_dir, max_files=max_files)
-        .writeStream.foreachBatch(upserter)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .queryName(f"shoplens_{name}")
-        .start()
-    )
-    query.awaitTermination()
-    return upserter
+        def near(day) -> bool:
+            """Whether a session that starts on the stored day can reach a touched one."""
+            at = bisect_left(touched, day["day"])
+            return bool(day["rows"]) and at < len(touched) and touched[at] <= day["until"].date()
+
+        stored = [d for d in self.sessions.days(before=batch_id) if near(d)]
+        merged = merge_sessions(self.sessions.read(stored).unionByName(fresh), self.gap_minutes)
+        written = self.sessions.write(merged, batch_id, settled=[d["day"] for d in stored])
+        if self.with_funnel:
+            metrics = fu.funnel_metrics(self.sessions.read(written))
+            self.metrics.write(metrics, batch_id, settled=[d["day"] for d in written])
 
 
 def streaming_sessions(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Process all event files that have arrived and return the stored sessions.
 
-    Safe to call again as more files arrive: the checkpoint resumes where the
-    last run stopped.
+    Call it again with the same ``root`` as more files arrive: it resumes where
+    the last run stopped.  Without ``root`` all files are processed anew.
     """
-    upserter = _run(spark, "sessions", source_dir, lambda base: SessionUpserter(base), root, max_files)
-    sessions = _table(spark, upserter.sessions_path)
-    if sessions is None:
-        raise RuntimeError(f"no events found in {source_dir}")
+    base = stream_root(spark, "sessions", root)
+    upserter = SessionUpserter(spark, base)
+    process_arrived(spark, "sessions", source_dir, base, upserter, max_files)
+    sessions = upserter.sessions.read(upserter.sessions.days())
     return sessions.select("user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events")
 
 
 def streaming_funnel_metrics(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Process all event files that have arrived and return the live funnel dashboard table."""
-    upserter = _run(
-        spark, "funnel_metrics", source_dir, lambda base: SessionUpserter(base, with_funnel=True), root, max_files
-    )
-    metrics = _table(spark, upserter.metrics_path)
-    if metrics is None:
-        raise RuntimeError(f"no events found in {source_dir}")
-    return metrics.where(F.col("total_sessions") > 0).drop("session_day")
+    """Process all event files that have arrived and return the live funnel dashboard table.
+
+    ``root`` works as in :func:`streaming_sessions`.
+    """
+    base = stream_root(spark, "funnel_metrics", root)
+    upserter = SessionUpserter(spark, base, with_funnel=True)
+    process_arrived(spark, "funnel_metrics", source_dir, base, upserter, max_files)
+    return upserter.metrics.read(upserter.metrics.days())

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens import __version__
 from shoplens.sources import schemas
 from shoplens.sources.raw import blank_to_null, parse_product_id
 from shoplens.sources.store import checkpoint_root
@@ -15,26 +14,37 @@ from shoplens.sources.store import checkpoint_root
 def read_event_stream(spark: SparkSession, source_dir: str, pattern: str = "web_events*", max_files: int | None = None) -> DataFrame:
     """Raw event files arriving in ``source_dir`` as a stream, with the declared schema.
 
-    Blanks become null and product ids are parsed as in batch loading;
-    re-deliveries are removed by the jobs that consume the stream.
+    ``pattern`` may match single files and folders of part files.  Blanks become
+    null and product ids are parsed as in batch loading; re-deliveries are
+    removed by the jobs that consume the stream.
     """
-    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schemas.RAW_EVENTS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.parquet(source_dir)
+    raw = reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
     return blank_to_null(raw).withColumn("product_id", parse_product_id("product_id")).select(
         *schemas.EVENTS.fieldNames()
     )
 
 
-def stream_root(spark: SparkSession, name: str, source_dir: str, root: str | None = None) -> str:
+def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder holding one stream's checkpoint and its stored tables.
 
     Checkpoint and tables live together, so progress and results never
-    disagree.  The default is under the cluster's shared checkpoint folder,
-    keyed by the job, its source folder and the library version.
+    disagree.  Naming ``root`` resumes the stream kept there; otherwise a new
+    one starts under the cluster's shared checkpoint folder.
     """
-    if root:
-        return root.rstrip("/")
-    key = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.strip("/"))
-    return f"{checkpoint_root(spark)}/shoplens-streams/{name}/{key}/v{__version__}"
+    return root.rstrip("/") if root else f"{checkpoint_root(spark)}/shoplens-streams/{name}/{uuid.uuid4().hex}"
+
+
+def process_arrived(spark: SparkSession, name: str, source_dir: str, root: str, apply_batch, max_files: int | None) -> None:
+    """Hand every event file that has arrived and was not handled yet to ``apply_batch``."""
+    query = (
+        read_event_stream(spark, source_dir, max_files=max_files)
+        .writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .queryName(f"shoplens_{name}")
+        .start()
+    )
+    query.awaitTermination()

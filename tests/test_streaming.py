@@ -7,13 +7,14 @@ of sessions), copied to a scratch folder so the batch results can be computed fr
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import queries as q
 from shoplens.sources import schemas
-from shoplens.streaming import monitor, sessions as ss
+from shoplens.streaming import days, monitor, sessions as ss
 
 SINCE = "2024-11-01 00:00:00"
 
@@ -98,25 +99,62 @@ def test_experiment_monitor_counts_copies_once(spark, source):
     assert same(got, monitor.daily_arm_counts(events))
 
 
-def test_replayed_batches_change_nothing(spark, source):
-    """A batch re-run after a stop (same id, same rows) leaves the stores as one run would."""
-    _, folder = source
-    events = q.events(spark, folder)
-    part = F.pmod(F.xxhash64("event_id"), F.lit(3))
-    batches = [events.where(part == i) for i in range(3)]
-    root = tempfile.mkdtemp(prefix="shoplens-replay-")
-    sessions_up = ss.SessionUpserter(f"{root}/s", with_funnel=True)
-    monitor_up = monitor.MonitorUpserter(f"{root}/m")
-    for batch_id, batch in enumerate(batches):
-        for _ in range(2 if batch_id == 1 else 1):
-            sessions_up(batch, batch_id)
-            monitor_up(batch, batch_id)
-    stored = spark.read.parquet(sessions_up.sessions_path).select(
-        "user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events"
+def made_up_events(spark, *rows):
+    """Events invented for the test: (id, shopper, time, type), tagged with one arm."""
+    return spark.createDataFrame(
+        [(i, user, None, kind, None, None, None, datetime.fromisoformat(at), "ads", None, "t1", "A") for i, user, at, kind in rows],
+        schemas.EVENTS,
     )
-    assert same(stored, batch_sessions(spark, folder))
-    metrics = spark.read.parquet(sessions_up.metrics_path).where("total_sessions > 0").drop("session_day")
-    assert same(metrics, q.funnel_metrics(spark, folder))
-    tagged = events.where(F.col("event_type").isin("checkout", "purchase") & F.col("variant").isNotNull())
-    got = spark.read.parquet(monitor_up.result_path).drop("day")
-    assert same(got, monitor.daily_arm_counts(tagged))
+
+
+@pytest.mark.parametrize("stop", (0, 3, 4, 5, 9))
+def test_a_stop_at_any_write_changes_nothing(spark, monkeypatch, stop):
+    """The second batch joins sessions of two days and repeats an event; it stops at one write and is run again."""
+    first = made_up_events(
+        spark, ("a", 1, "2024-03-01 23:50:00", "visit"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("c", 2, "2024-03-02 09:00:00", "visit")
+    )
+    late = made_up_events(
+        spark, ("d", 1, "2024-03-02 00:15:00", "purchase"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("e", None, "2024-03-04 01:00:00", "visit")
+    )
+    root = tempfile.mkdtemp(prefix="shoplens-stop-")
+    jobs = [ss.SessionUpserter(spark, f"{root}/s", with_funnel=True), monitor.MonitorUpserter(spark, f"{root}/m")]
+    for job in jobs:
+        job(first, 0)
+    write, calls = days.DayTable.write, []
+
+    def failing(table, *args, **kwargs):
+        calls.append(table)
+        if len(calls) - 1 == stop // 2 and stop % 2 == 0:
+            raise InterruptedError
+        done = write(table, *args, **kwargs)
+        if len(calls) - 1 == stop // 2:
+            raise InterruptedError
+        return done
+
+    monkeypatch.setattr(days.DayTable, "write", failing)
+    for job in jobs:
+        try:
+            job(late, 1)
+        except InterruptedError:
+            job(late, 1)
+    assert len(calls) > 5
+    sessions, metrics, counts = (t.read(t.days()) for t in (jobs[0].sessions, jobs[0].metrics, jobs[1].counts))
+    found = {(r.user_id, str(r.session_start_ts), str(r.session_end_ts), r.event_count, r.purchase_events) for r in sessions.collect()}
+    assert found == {
+        (1, "2024-03-01 23:50:00", "2024-03-02 00:35:00", 3, 1),
+        (2, "2024-03-02 09:00:00", "2024-03-02 09:00:00", 1, 0),
+        (None, "2024-03-04 01:00:00", "2024-03-04 01:00:00", 1, 0),
+    }
+    assert sorted((str(r.session_date), r.total_sessions) for r in metrics.collect()) == [("2024-03-01", 1), ("2024-03-02", 1), ("2024-03-04", 1)]
+    assert [(str(r.event_date), r.checkouts, r.purchases) for r in counts.collect()] == [("2024-03-02", 1, 1)]
+
+
+def test_a_folder_of_part_files_and_a_replaced_input(spark, source):
+    raw, folder = source
+    live = tempfile.mkdtemp(prefix="shoplens-stream-in-")
+    raw.limit(0).write.parquet(f"{live}/web_events.parquet")
+    assert ss.streaming_sessions(spark, live).count() == 0
+    assert ss.streaming_funnel_metrics(spark, live).columns == q.funnel_metrics(spark, folder).columns
+    assert monitor.streaming_experiment_monitor(spark, live).count() == 0
+    raw.repartition(3).write.mode("overwrite").parquet(f"{live}/web_events.parquet")
+    assert same(ss.streaming_sessions(spark, live), batch_sessions(spark, folder))
