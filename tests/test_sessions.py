@@ -138,3 +138,16 @@ def test_sessions_equal_spark_session_windows(spark, data_dir):
         F.col("total_events").alias("n"),
     )
     assert windows.exceptAll(ours).count() == 0 and ours.exceptAll(windows).count() == 0
+
+
+def test_gaps_across_a_clock_change(spark):
+    """Short slices keep their order where the session time zone skips an hour."""
+    times = ["2024-03-10 01:55:00", "2024-03-10 02:45:00", "2024-03-10 03:05:00"]
+    events = spark.createDataFrame([(1, str(i), t) for i, t in enumerate(times)], "user_id long, event_id string, ts string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        frame = se.session_frame(events.selectExpr("user_id", "event_id", "cast(ts as timestamp_ntz) as ts"), slice_minutes=10)
+        assert [r[0] for r in frame.orderBy("event_id").select("minutes_since_last_event").collect()] == [None, 50.0, 20.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
