@@ -25,6 +25,10 @@ SIMILAR = 0.8
 #: A pair at 0.8 shares at least one band of four registers in all but 3 of 100,000 cases.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
+#: Leaders of a bucket in each round after the second.
+LATE_LEADERS = 4
+#: Ids that are sent to all tasks, about 50 MB; more are joined by a shuffle.
+FEW_IDS = 1_000_000
 
 
 def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,16 +55,20 @@ def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return rows, (first & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(-1, REGISTERS)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct text of a slice once: its hash, its smallest id and its buckets."""
     for rows in common.text_chunks(batches, "text"):
-        at, won = signatures(rows.column("text").to_pylist())
-        if not len(at):
-            continue
-        key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(at), 1))
+        first: dict[str, tuple[int, int, int]] = {}
+        for text, *found in zip(*(rows.column(x).to_pylist() for x in ("text", "doc_id", "key_1", "key_2"))):
+            first[text] = min(tuple(found), first.get(text, tuple(found)))
+        at, won = signatures(list(first))
+        named = np.array(list(first.values()), np.int64).reshape(-1, 3)[at]
+        bucket = np.tile(np.arange(BANDS, dtype=np.uint64), (len(at), 1))
         for k in range(ROWS):
-            key = common.mix(key * np.uint64(0x9E3779B97F4A7C15) + won[:, k::ROWS])
-        text_id = np.array(rows.column("text_id").to_pylist(), np.int64)[at]
-        yield pa.record_batch({"text_id": np.repeat(text_id, BANDS), "bucket": key.astype(np.int64).ravel()})
+            bucket = common.mix(bucket * np.uint64(0x9E3779B97F4A7C15) + won[:, k::ROWS])
+        ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * BANDS)
+        buckets = pa.ListArray.from_arrays(ends, pa.array(bucket.astype(np.int64).ravel()))
+        yield pa.record_batch({"text_id": named[:, 0], "key_1": named[:, 1], "key_2": named[:, 2], "buckets": buckets})
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,28 +86,43 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Every bucket member with its bucket's leader, unless both are connected already."""
-    rank = (F.col("text_id"), -F.col("text_id"))[round_] if round_ < 2 else F.xxhash64("text_id", "bucket", F.lit(round_))
+    """Every bucket member with its bucket's leaders, unless both are connected already.
+
+    The first two rounds have one leader a bucket, which connects most groups. What is then left
+    of a bucket meets several leaders a round.
+    """
+    if round_ < 2:
+        ranks = [(F.col("text_id"), -F.col("text_id"))[round_]]
+    else:
+        ranks = [F.xxhash64("text_id", "bucket", F.lit(round_ * LATE_LEADERS + k)) for k in range(LATE_LEADERS)]
     leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(rank.alias("rank"), "text_id", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).filter("low < high").select("bucket", "leader")
+        F.array(*(F.min(F.struct(rank.alias("rank"), "text_id", "component")) for rank in ranks)).alias("leaders"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).filter("low < high").select("bucket", F.explode("leaders").alias("leader"))
     led = members.join(leaders, "bucket").filter("component != leader.component")
     return led.select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")).distinct()
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
-    """Components ``(id, component)`` of distinct texts linked at a similarity of 0.8 or more."""
-    buckets = common.checkpoint(texts.mapInArrow(_bands, "text_id long, bucket long"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = common.checkpoint(buckets.join(shared, "bucket"))
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all tasks if they are few, so that the texts they select stay in place."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
+def similar_texts(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components ``(id, component)`` of ``texts`` linked at a similarity of 0.8 or more.
+
+    ``buckets(text_id, bucket)`` says who may be similar, ``texts(text_id, text)`` is what is compared.
+    """
     members = buckets.withColumn("component", F.col("text_id"))
     links = tried = None
     round_ = 0
     while True:
         pairs = _pairs(members, round_)
         pairs = common.checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        left = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
+        needed = _small(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
+        compared = texts.join(needed, "text_id", "left_semi")
+        left = compared.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
+        right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
         new = common.checkpoint(pairs.join(left, "a").join(right, "b").mapInArrow(_verify, "a long, b long"))
         fresh = not new.isEmpty()
         tried = pairs if tried is None else tried.union(pairs)
@@ -119,15 +142,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Equal texts are grouped first and compared once. Texts without words are near nothing and keep
     their own id; so do rows with a null id, which are always kept. Of repeated rows with the
     smallest id of a group all are ``kept``.
+
+    Only sketches of the texts are shuffled at first; whole texts follow for those that share a bucket.
     """
     keyed = documents.drop("group_id", "kept").withColumn("_text_key", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
     has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    firsts = common.checkpoint(keyed.filter(has_words & F.col("doc_id").isNotNull()).groupBy("_text_key").agg(F.min("doc_id").alias("text_id")))
-    rows = keyed.select("doc_id", "text", "_text_key").join(firsts, "_text_key")
+    rows = keyed.filter(has_words & F.col("doc_id").isNotNull()).select("doc_id", "text", F.col("_text_key.a").alias("key_1"), F.col("_text_key.b").alias("key_2"))
+    sketched = rows.mapInArrow(_sketches, "text_id long, key_1 long, key_2 long, buckets array<long>")
+    # equal texts have equal buckets
+    distinct = common.checkpoint(sketched.groupBy("key_1", "key_2").agg(F.min("text_id").alias("text_id"), F.first("buckets").alias("buckets")))
+    placed = distinct.select("text_id", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    buckets = common.checkpoint(placed.join(shared, "bucket").distinct())
+    bucketed = buckets.select("text_id").distinct()
+    candidates = _small(common.checkpoint(distinct.select("text_id", "key_1", "key_2").join(bucketed, "text_id")))
+    first_rows = rows.join(candidates.withColumnRenamed("text_id", "doc_id"), ["doc_id", "key_1", "key_2"], "left_semi")
     # two texts can share their smallest doc_id when ids repeat; they are then one document
-    distinct = common.checkpoint(rows.filter("doc_id = text_id").groupBy("text_id").agg(F.min("text").alias("text")))
-    groups = similar_texts(distinct)
-    named = firsts.join(groups, firsts.text_id == groups.id, "left").select(F.col("_text_key").alias("_key"), F.coalesce("component", "text_id").alias("group_id"))
+    texts = common.checkpoint(first_rows.groupBy(F.col("doc_id").alias("text_id")).agg(F.min("text").alias("text")))
+    groups = similar_texts(buckets, texts)
+    named = distinct.join(groups, distinct.text_id == groups.id, "left").select(F.struct(F.col("key_1").alias("a"), F.col("key_2").alias("b")).alias("_key"), F.coalesce("component", "text_id").alias("group_id"))
     joined = keyed.join(named, F.col("_text_key") == F.col("_key"), "left").drop("_key", "_text_key")
     own = F.when(F.col("doc_id").isNull(), F.lit(None)).otherwise(F.coalesce("group_id", "doc_id"))
     return joined.withColumn("group_id", own).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))
