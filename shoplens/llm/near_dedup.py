@@ -26,9 +26,14 @@ SIMILAR = 0.8
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 #: Leaders of a bucket in each round after the second.
-LATE_LEADERS = 4
+LATE_LEADERS = 8
+#: Registers in which a pair must agree to be compared in full. One at 0.8 agrees in 64 of 80 on
+#: average and in fewer than 44 once in ten million cases.
+LEAST_AGREEING = 44
 #: Ids that are sent to all tasks, about 50 MB; more are joined by a shuffle.
 FEW_IDS = 1_000_000
+#: Shingles that a task remembers between pairs, 80 MB.
+HELD_SHINGLES = 10_000_000
 
 
 def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +61,7 @@ def signatures(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct text of a slice once: its hash, its smallest id and its buckets."""
+    """Each distinct text of a slice once: its hash, its smallest id, its buckets and a byte of each register."""
     for rows in common.text_chunks(batches, "text"):
         first: dict[str, tuple[int, int, int]] = {}
         for text, *found in zip(*(rows.column(x).to_pylist() for x in ("text", "doc_id", "key_1", "key_2"))):
@@ -68,19 +73,31 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket = common.mix(bucket * np.uint64(0x9E3779B97F4A7C15) + won[:, k::ROWS])
         ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * BANDS)
         buckets = pa.ListArray.from_arrays(ends, pa.array(bucket.astype(np.int64).ravel()))
-        yield pa.record_batch({"text_id": named[:, 0], "key_1": named[:, 1], "key_2": named[:, 2], "buckets": buckets})
+        marks = pa.array([x.tobytes() for x in won.astype(np.uint8)], pa.binary())
+        yield pa.record_batch({"text_id": named[:, 0], "key_1": named[:, 1], "key_2": named[:, 2], "buckets": buckets, "marks": marks})
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose registers agree often enough."""
+    for rows in batches:
+        a, b = (np.frombuffer(b"".join(rows.column(x).to_pylist()), np.uint8).reshape(-1, REGISTERS) for x in ("marks_a", "marks_b"))
+        yield rows.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= LEAST_AGREEING))
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, held = None, None
+    held: dict[int, np.ndarray] = {}
+    size = 0
     for rows in batches:
         keep = []
-        for a, b, left, right in zip(*(rows.column(x).to_pylist() for x in ("a", "b", "text_a", "text_b"))):
-            if b != last:
-                last, held = b, np.unique(common.shingles(common.words(right)))
-            own = np.unique(common.shingles(common.words(left)))
-            both = len(np.intersect1d(own, held, assume_unique=True))
-            if both >= SIMILAR * (len(own) + len(held) - both):
+        for a, b, *texts in zip(*(rows.column(x).to_pylist() for x in ("a", "b", "text_a", "text_b"))):
+            if size > HELD_SHINGLES:
+                held, size = {}, 0
+            for text_id, text in zip((a, b), texts):
+                if text_id not in held:
+                    held[text_id] = np.unique(common.shingles(common.words(text)))
+                    size += len(held[text_id])
+            both = len(np.intersect1d(held[a], held[b], assume_unique=True))
+            if both >= SIMILAR * (len(held[a]) + len(held[b]) - both):
                 keep.append((a, b))
         yield pa.record_batch({"a": pa.array([x for x, _ in keep], pa.int64()), "b": pa.array([x for _, x in keep], pa.int64())})
 
@@ -108,16 +125,19 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
 
 
-def similar_texts(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Components ``(id, component)`` of ``texts`` linked at a similarity of 0.8 or more.
 
-    ``buckets(text_id, bucket)`` says who may be similar, ``texts(text_id, text)`` is what is compared.
+    ``buckets(text_id, bucket)`` says who may be similar, ``marks(text_id, marks)`` rules out most
+    others, such as texts that only share a passage, and ``texts(text_id, text)`` is compared in full.
     """
     members = buckets.withColumn("component", F.col("text_id"))
     links = tried = None
     round_ = 0
     while True:
-        pairs = _pairs(members, round_)
+        met = _pairs(members, round_)
+        met = met.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+        pairs = met.mapInArrow(_alike, "a long, b long")
         pairs = common.checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         needed = _small(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
         compared = texts.join(needed, "text_id", "left_semi")
@@ -148,18 +168,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keyed = documents.drop("group_id", "kept").withColumn("_text_key", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
     has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     rows = keyed.filter(has_words & F.col("doc_id").isNotNull()).select("doc_id", "text", F.col("_text_key.a").alias("key_1"), F.col("_text_key.b").alias("key_2"))
-    sketched = rows.mapInArrow(_sketches, "text_id long, key_1 long, key_2 long, buckets array<long>")
-    # equal texts have equal buckets
-    distinct = common.checkpoint(sketched.groupBy("key_1", "key_2").agg(F.min("text_id").alias("text_id"), F.first("buckets").alias("buckets")))
+    sketched = rows.mapInArrow(_sketches, "text_id long, key_1 long, key_2 long, buckets array<long>, marks binary")
+    # equal texts have equal buckets and marks
+    distinct = common.checkpoint(
+        sketched.groupBy("key_1", "key_2").agg(F.min("text_id").alias("text_id"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks"))
+    )
     placed = distinct.select("text_id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = common.checkpoint(placed.join(shared, "bucket").distinct())
     bucketed = buckets.select("text_id").distinct()
-    candidates = _small(common.checkpoint(distinct.select("text_id", "key_1", "key_2").join(bucketed, "text_id")))
-    first_rows = rows.join(candidates.withColumnRenamed("text_id", "doc_id"), ["doc_id", "key_1", "key_2"], "left_semi")
+    candidates = common.checkpoint(distinct.drop("buckets").join(bucketed, "text_id"))
+    first_rows = rows.join(_small(candidates.select(F.col("text_id").alias("doc_id"), "key_1", "key_2")), ["doc_id", "key_1", "key_2"], "left_semi")
     # two texts can share their smallest doc_id when ids repeat; they are then one document
     texts = common.checkpoint(first_rows.groupBy(F.col("doc_id").alias("text_id")).agg(F.min("text").alias("text")))
-    groups = similar_texts(buckets, texts)
+    marks = common.checkpoint(candidates.groupBy("text_id").agg(F.min("marks").alias("marks")))
+    groups = similar_texts(buckets, marks, texts)
     named = distinct.join(groups, distinct.text_id == groups.id, "left").select(F.struct(F.col("key_1").alias("a"), F.col("key_2").alias("b")).alias("_key"), F.coalesce("component", "text_id").alias("group_id"))
     joined = keyed.join(named, F.col("_text_key") == F.col("_key"), "left").drop("_key", "_text_key")
     own = F.when(F.col("doc_id").isNull(), F.lit(None)).otherwise(F.coalesce("group_id", "doc_id"))
