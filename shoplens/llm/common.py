@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 CHUNK_BYTES = 4_000_000
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the session's checkpoint folder.
+def _checkpoint_folder(df: DataFrame) -> str:
+    """The session's checkpoint folder.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``. Only where that is unset,
     as in a local session, a temporary folder is used.
@@ -25,9 +26,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         named = context.getConf().get("spark.checkpoint.dir")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the session's checkpoint folder."""
+    _checkpoint_folder(df)
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, for loops that join their own results.
+
+    A checkpoint keeps the planner's size estimate, which such a loop squares at each step until
+    planning takes minutes. Files have their real size.
+    """
+    path = f"{_checkpoint_folder(df)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``CHUNK_BYTES`` of text."""
     for batch in batches:
@@ -87,8 +105,8 @@ def components(links: DataFrame) -> DataFrame:
     Each step hands every vertex the smallest label of its neighbours and then follows labels
     to their own label, so long chains shrink fast. Only ids move.
     """
-    both = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpoint(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    both = written(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         near = (
             both.join(labels, both.b == labels.id)
@@ -96,7 +114,7 @@ def components(links: DataFrame) -> DataFrame:
         )
         step = labels.join(near, labels.id == near.a).select("id", "component", F.least("component", "near").alias("next"))
         jump = labels.select(F.col("id").alias("via"), F.col("component").alias("far"))
-        new = checkpoint(
+        new = written(
             step.join(jump, step.next == jump.via, "left")
             .select("id", F.least("next", F.coalesce("far", "next")).alias("component"), (F.least("next", F.coalesce("far", "next")) < F.col("component")).alias("moved"))
         )
