@@ -108,7 +108,7 @@ def _earlier(a: np.ndarray, b: np.ndarray, table_cell: np.ndarray, length: int)
 
 def _compare(rows: pa.Table) -> pa.Table:
     """Links within the cells of one group: counts by vector, and its local component."""
-    cell, home = rows.column("cell").to_numpy(), rows.column("home").to_numpy().astype(bool)
+    cell, home, settled = rows.column("cell").to_numpy(), rows.column("home").to_numpy().astype(bool), rows.column("settled").to_numpy().astype(bool)
     ids, copies, raw = rows.column("vec_id").to_numpy(), rows.column("copies").to_numpy(), rows.column("raw").to_pylist()
     order = np.argsort(cell, kind="stable")
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -118,13 +118,15 @@ def _compare(rows: pa.Table) -> pa.Table:
             continue
         left, right = _unit([raw[i] for i in waits]), _unit([raw[i] for i in visits])
         i, j = np.nonzero(left @ right.T >= SIMILAR)
-        other = ids[waits[i]] != ids[visits[j]]
-        i, j = i[other], j[other]
+        # both may wait here: then each also visits the other, perhaps in another block, and only the view in which the lower id waits counts
+        both = np.isin(ids[visits], ids[visits[settled[visits]]])[j]
+        once = np.where(both, ids[waits[i]] < ids[visits[j]], ids[waits[i]] != ids[visits[j]])
+        i, j = i[once], j[once]
         if not len(i):
             continue
         a, b = ids[waits[i]], ids[visits[j]]
         low = a < b
-        # both may wait here: then the pair shows up twice and only the lower one's view counts
+        # different vectors can share an id, which then shows up more than once
         pair = np.unique(np.stack([np.where(low, a, b), np.where(low, b, a)], 1), axis=0, return_index=True)[1]
         i, j, a, b, low = i[pair], j[pair], a[pair], b[pair], low[pair]
         x, y = left[i], right[j]
@@ -165,8 +167,9 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     spread = visits.join(sizes.select(F.col("cell"), *cuts), "cell")
     block = lambda x: F.pmod(F.xxhash64("vec_id"), F.col(x))
     every = lambda x: F.sequence(F.lit(0).cast("long"), F.col(x).cast("long") - 1)
-    waiting = spread.filter("home").select("vec_id", "cell", "home", block("waiting").alias("i"), F.explode(every("visiting")).alias("j"))
-    visiting = spread.select("vec_id", "cell", F.lit(False).alias("home"), F.explode(every("waiting")).alias("i"), block("visiting").alias("j"))
+    # ``home`` is a row's part in the comparison, ``settled`` whether its vector waits in the cell
+    waiting = spread.filter("home").select("vec_id", "cell", "home", F.col("home").alias("settled"), block("waiting").alias("i"), F.explode(every("visiting")).alias("j"))
+    visiting = spread.select("vec_id", "cell", F.lit(False).alias("home"), F.col("home").alias("settled"), F.explode(every("waiting")).alias("i"), block("visiting").alias("j"))
     groups = max(1, visits.count() // GROUP_ROWS)
     placed = waiting.union(visiting).withColumn("part", F.pmod(F.xxhash64("cell", "i", "j"), F.lit(groups)))
     carried = placed.join(distinct.withColumnRenamed("first", "vec_id"), "vec_id")

@@ -48,5 +48,14 @@ def test_vector_links_match_all_cosines(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903, 904, None))
 
 
+def test_links_of_a_crowded_cell_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 7)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=24) + rng.normal(size=(60, 24)) * 0.02
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+
+
 def test_no_vectors(spark):
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
