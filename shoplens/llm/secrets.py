@@ -11,6 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import common
 
+#: A private key from its first to its last line. Where the last line is missing, the key ends with
+#: its encoded lines, the last of which may be short. Line breaks can be escaped, quoted or indented.
+_BREAK = r"""(?:[\s>#*"',+]|\\[nrt])++"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{24,}}+)*+"
+    rf"(?:(?<=[A-Za-z0-9+/=]{{24}}){_BREAK}[A-Za-z0-9+/]++(?:=++|(?=[\r\n\\\"']|\z)))?+)"
+)
 #: Kind, what leads to the credential, the credential, and its fewest characters.
 KINDS = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]+", 12),
@@ -18,7 +26,7 @@ KINDS = (
     ("hex", "", r"[0-9a-f]{16,}", 16),
     ("hosting", "", r"gh[pousr]_[A-Za-z0-9]{36,}", 40),
     ("chat", "", r"xox[abprs]-[A-Za-z0-9-]{10,}", 15),
-    ("private_key", "", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 20),
+    ("private_key", "", PRIVATE_KEY, 20),
 )
 BASE = ("assign", "access", "hex")
 #: Private-use characters that mark a match, its credential and its end while it is measured.

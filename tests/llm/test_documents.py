@@ -91,6 +91,20 @@ def test_credentials_by_owner(spark):
     assert own not in text and copied in text and text.count(secrets.PLACEHOLDER) == 1
 
 
+def test_whole_private_keys(spark):
+    # made-up key material
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = lambda seed: ["".join(random.Random(seed + i).choices("ABCxyz019+/", k=64 if i < 3 else 20)) for i in range(4)]
+    keys = ["\n".join([begin, *lines(10), end]), "\\n".join([begin, *lines(20), end]), "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", "", *lines(30)]), begin]
+    docs = frame(spark, [(i, f"before {key}\nand after, {'x - ' * 50_000}", f"s{i}") for i, key in enumerate(keys)])
+    found = secrets.scan_secrets(docs).withColumnRenamed("spans", "found").join(docs, "doc_id")
+    got = {r.doc_id: r for r in found.select("doc_id", "found", secrets.redact(found.text, found.found).alias("text")).collect()}
+    for i, key in enumerate(keys):
+        assert [(s.start, s.end) for s in got[i].found if s.kind == "private_key"] == [(7, 7 + len(key))]
+        assert got[i].text.startswith(f"before {secrets.PLACEHOLDER}\nand after, x")
+    assert len({s.secret for r in got.values() for s in r.found if s.kind == "private_key"}) == len(keys)
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, "w " * (1 + i % 9), f"s{min(i % 10, 3)}") for i in range(4000)] + [(None, None, None), (5000, "a b", None)]
     got = mixing.mix_sources(frame(spark, docs)).select("source", "mix.*").collect()
