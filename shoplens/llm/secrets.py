@@ -1,7 +1,7 @@
 """Finding credentials, and telling live ones from examples by who holds them.
 
-A key that many owners hold was copied from documentation. One that a single owner holds looks
-live. Candidates are found in each text, their hashes are counted by distinct repositories and
+A key that stands in many repositories of several owners was copied from documentation. Any other
+looks live, also one that its owner uses in a few places or that somebody else has copied. Candidates are found in each text, their hashes are counted by distinct repositories and
 owners over the whole corpus, and each document learns how many of its candidates are which.
 """
 
@@ -31,6 +31,8 @@ KINDS = (
 BASE = ("assign", "access", "hex")
 #: Private-use characters that mark a match, its credential and its end while it is measured.
 OPEN, BODY, CLOSE, OTHER = "\uE000", "\uE001", "\uE002", "\uE003"
+#: An example stands in at least so many repositories, of at least so many owners.
+EXAMPLE_REPOSITORIES, EXAMPLE_OWNERS = 10, 3
 PLACEHOLDER = "[credential removed]"
 
 
@@ -73,17 +75,17 @@ def ownership(found: DataFrame) -> DataFrame:
     return repositories.join(owners, "secret")
 
 
-def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source", most_owners: int = 1) -> DataFrame:
+def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """``doc_id``, ``text_key`` and the ``spans`` of each row, each span with ``live``.
 
-    A credential is ``live`` when at most ``most_owners`` owners hold it. Null and empty texts have
+    A credential is ``live`` unless ``EXAMPLE_REPOSITORIES`` and ``EXAMPLE_OWNERS`` hold it. Null and empty texts have
     no spans; a null owner counts as one owner. ``text_key`` tells apart rows that share a doc_id.
     """
     key = F.xxhash64("text")
     rows = common.checkpoint(documents.select("doc_id", key.alias("text_key"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), find_candidates(F.col("text")).alias("spans")))
     found = rows.select("doc_id", "text_key", "repository", "owner", F.explode("spans").alias("span")).withColumn("secret", F.col("span.secret"))
     counted = found.join(ownership(found), "secret")
-    live = counted.filter(F.col("n_owners") <= most_owners).groupBy("doc_id", "text_key").agg(F.collect_set("secret").alias("live"))
+    live = counted.filter((F.col("n_repositories") < EXAMPLE_REPOSITORIES) | (F.col("n_owners") < EXAMPLE_OWNERS)).groupBy("doc_id", "text_key").agg(F.collect_set("secret").alias("live"))
     live = live.select(F.col("doc_id").alias("live_id"), F.col("text_key").alias("live_key"), "live")
     judged = F.transform("spans", lambda x: x.withField("live", F.coalesce(F.array_contains("live", x["secret"]), F.lit(False))))
     return rows.join(live, F.col("doc_id").eqNullSafe(F.col("live_id")) & (F.col("text_key") == F.col("live_key")), "left").select("doc_id", "text_key", judged.alias("spans"))

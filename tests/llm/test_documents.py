@@ -82,6 +82,7 @@ def test_benchmark_items_inside_long_documents(spark, rows):
 def test_credentials_by_owner(spark):
     copied, own = "AKIA" + "EXAMPLE1" * 2, "0123456789abcdef" * 2
     docs = [(1, f"key {copied}  \U0001f600 password = '{own}'", "a"), (2, f"see {copied}", "b"), (3, "token=secret: abcdefghijklmnop", "a"), (4, None, None), (5, "", "a")]
+    docs += [(10 + i, f"as in {copied}", f"s{i % 4}") for i in range(12)]
     got = {r.doc_id: r.spans for r in secrets.scan_secrets(frame(spark, docs)).collect()}
     assert [(s.kind, s.start, s.end, s.live) for s in got[1]] == [("access", 4, 24, False), ("assign", 29, 73, True), ("hex", 41, 73, True)]
     assert [s.live for s in got[2]] == [False]
@@ -91,6 +92,14 @@ def test_credentials_by_owner(spark):
     assert own not in text and copied in text and text.count(secrets.PLACEHOLDER) == 1
 
 
+def test_only_widely_copied_credentials_are_examples(spark):
+    # made-up keys: (repositories, owners) that hold each
+    held = {"AKIA" + letter * 16: n for letter, n in zip("ABCDE", [(1, 1), (3, 3), (40, 1), (9, 9), (40, 4)])}
+    docs = [(100 * k + i, f"key {key}", f"s{i % owners}") for k, (key, (n, owners)) in enumerate(held.items()) for i in range(n)]
+    got = secrets.scan_secrets(frame(spark, docs)).collect()
+    assert {(r.doc_id // 100, s.live) for r in got for s in r.spans} == {(0, True), (1, True), (2, True), (3, True), (4, False)}
+
+
 def test_whole_private_keys(spark):
     # made-up key material
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
