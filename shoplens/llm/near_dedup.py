@@ -5,10 +5,10 @@ Every arrival lands in a random register, and a register keeps its first one. A
 soon as its next arrival comes after all registers are settled. Two texts agree in a register with
 the probability Jaccard similarity of their weighted shingles.
 
-Documents that agree in a band of registers meet in a bucket. A bucket of any size is linked
-through one leader per round, so a group of thousands of copies costs thousands of comparisons and
-not millions. Later rounds compare only members that are not connected yet, under other leaders,
-until nothing new is found.
+Documents that agree in a band of registers meet in a bucket. A bucket of any size is first linked
+through two leaders, so a group of thousands of copies costs thousands of comparisons and not
+millions. Then every pair of a bucket that is not connected yet is compared, in blocks, so that no
+task holds a whole bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import common
 
@@ -25,8 +25,8 @@ SIMILAR = 0.8
 #: A pair at 0.8 shares at least one band of four registers in all but 3 of 100,000 cases.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-#: Leaders of a bucket in each round after the second.
-LATE_LEADERS = 8
+#: Members of a bucket that meet the members of another block at a time, and rows that a task takes for it.
+BLOCK, GROUP_ROWS = 1000, 10_000
 #: Registers in which a pair must agree to be compared in full. One at 0.8 agrees in 64 of 80 on
 #: average and in fewer than 44 once in ten million cases.
 LEAST_AGREEING = 44
@@ -102,24 +102,47 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": pa.array([x for x, _ in keep], pa.int64()), "b": pa.array([x for _, x in keep], pa.int64())})
 
 
-def _pairs(members: DataFrame, round_: int) -> DataFrame:
-    """Every bucket member with its bucket's leaders, unless both are connected already.
-
-    The first two rounds have one leader a bucket, which connects most groups. What is then left
-    of a bucket meets several leaders a round.
-    """
-    if round_ < 2:
-        ranks = [(F.col("text_id"), -F.col("text_id"))[round_]]
-    else:
-        ranks = [F.xxhash64("text_id", "bucket", F.lit(round_ * LATE_LEADERS + k)) for k in range(LATE_LEADERS)]
-    leaders = members.groupBy("bucket").agg(
-        F.array(*(F.min(F.struct(rank.alias("rank"), "text_id", "component")) for rank in ranks)).alias("leaders"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).filter("low < high").select("bucket", F.explode("leaders").alias("leader"))
+def _led(members: DataFrame, rank: Column) -> DataFrame:
+    """Every bucket member with its bucket's leader, unless both are connected already."""
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "text_id", "component")).alias("leader"))
     led = members.join(leaders, "bucket").filter("component != leader.component")
     return led.select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")).distinct()
 
 
+def _meet(rows: pa.Table) -> pa.Table:
+    """The pairs of different components between the two sides of each cell whose registers agree often enough."""
+    cell, side, ids, component = (rows.column(x).to_numpy() for x in ("cell", "side", "text_id", "component"))
+    marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    order = np.argsort(cell, kind="stable")
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for part in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+        left, right = part[side[part] <= 0], part[side[part] >= 0]
+        agreeing = np.zeros((len(left), len(right)), np.uint8)
+        for x, y in zip(marks[left].T, marks[right].T):
+            agreeing += x[:, None] == y
+        i, j = np.nonzero((agreeing >= LEAST_AGREEING) & (component[left][:, None] != component[right]))
+        a.append(ids[left[i]])
+        b.append(ids[right[j]])
+    x, y = np.concatenate(a), np.concatenate(b)
+    pairs = np.unique(np.stack([np.maximum(x, y), np.minimum(x, y)], 1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _unconnected(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """All pairs that share a bucket, are not connected yet and may be similar by their registers."""
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    placed = members.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = common.checkpoint(placed.select(
+        "text_id", "component", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+    ))
+    groups = max(1, placed.count() // GROUP_ROWS)
+    carried = placed.join(marks, "text_id").withColumn("part", F.pmod("cell", F.lit(groups)))
+    return carried.groupBy("part").applyInArrow(_meet, "a long, b long").distinct()
+
+
 def _small(ids: DataFrame) -> DataFrame:
     """``ids``, sent to all tasks if they are few, so that the texts they select stay in place."""
     return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
@@ -133,27 +156,25 @@ def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> Dat
     """
     members = buckets.withColumn("component", F.col("text_id"))
     links = tried = None
-    round_ = 0
-    while True:
-        met = _pairs(members, round_)
-        met = met.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-        pairs = met.mapInArrow(_alike, "a long, b long")
+    for rank in (F.col("text_id"), -F.col("text_id"), None):
+        if rank is None:
+            pairs = _unconnected(members, marks)
+        else:
+            met = _led(members, rank).join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+            pairs = met.mapInArrow(_alike, "a long, b long")
         pairs = common.checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         needed = _small(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
         compared = texts.join(needed, "text_id", "left_semi")
         left = compared.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
         right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
         new = common.checkpoint(pairs.join(left, "a").join(right, "b").mapInArrow(_verify, "a long, b long"))
-        fresh = not new.isEmpty()
         tried = pairs if tried is None else tried.union(pairs)
-        if fresh or links is None:
+        if links is None or not new.isEmpty():
             links = new if links is None else links.union(new)
             groups = common.components(links)
-        round_ += 1
-        if not fresh and round_ > 2:
-            return groups
         joined = buckets.join(groups, buckets.text_id == groups.id, "left")
         members = joined.select("bucket", "text_id", F.coalesce("component", "text_id").alias("component"))
+    return groups
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

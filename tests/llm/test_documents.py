@@ -54,6 +54,16 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.group_id) for r in got)
 
 
+def test_a_pair_in_a_crowded_bucket_is_found(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 70, raising=False)
+    texts = {i: " ".join(prose(i, 20)) for i in range(300)}
+    texts[222] = texts[111] + " end"
+    buckets = spark.createDataFrame([(i, 1) for i in texts], "text_id long, bucket long")
+    marks = spark.createDataFrame([(i, bytearray(near_dedup.REGISTERS)) for i in texts], "text_id long, marks binary")
+    groups = near_dedup.similar_texts(buckets, marks, spark.createDataFrame(list(texts.items()), "text_id long, text string"))
+    assert {tuple(r) for r in groups.collect()} == {(111, 111), (222, 111)}
+
+
 def test_repeated_passages_match_all_windows(spark, rows):
     order = lambda i: float("inf") if i is None else i
     first: dict = {}
