@@ -26,7 +26,8 @@ def analyses() -> dict:
     for n in (
         "load_users", "load_events", "load_orders", "load_raw_tables", "sessionize_events", "build_funnel_sessions",
         "build_cohort_retention", "export_funnel_metrics", "export_cohort_retention", "export_ab_test_summary",
-        "quarantine_invalid_events", "table_counts", "nightly_refresh",
+        "quarantine_invalid_events", "table_counts", "nightly_refresh", "validate_loaded_tables", "materialize_tables",
+        "build_star_schema", "reconcile_orders_with_events", "ab_test_report",
     ):
         names[n] = getattr(jobs, n)
     from shoplens.streaming import monitor, sessions

@@ -120,58 +120,28 @@ def proxy_lifetime_value(orders: DataFrame, users: DataFrame, horizon_months: in
     )
 
 
-def crawler_accounts(
-    events: DataFrame, orders: DataFrame, heavy_factor: float = 10.0, max_buys_per_1000: float = 1.0
-) -> DataFrame:
-    """Accounts that browse heavily and (almost) never buy.
-
-    Per shopper: events, active days, busiest day, product views, purchase
-    events and successful orders.  An account is flagged when it has at least
-    ``heavy_factor`` times the median shopper's events and fewer than
-    ``max_buys_per_1000`` purchase events and successful orders per 1,000
-    events.  The median is a scalar subquery over the per-shopper counts, so
-    the rule adapts to the data without collecting anything.  All accounts
-    with events are returned with the flag, so dashboards can filter them out
-    of sessions and funnels.  Per-day counts are aggregated map-side, so one
-    very busy account never sits in a single task whole.
+def crawler_accounts(events: DataFrame, heavy_factor: float = 10.0, most_purchases_pct: float = 1.0) -> DataFrame:
+    """Accounts whose heavy browsing distorts sessions and funnels.
+
+    An account is listed when it has at least ``heavy_factor`` times the median shopper's events and
+    its purchase events are below ``most_purchases_pct`` percent of them, so that an odd purchase does
+    not clear it.  ``event_share`` is its share of all events.
+
+    Events are counted once per (shopper, purchase or not).  The listing and the median both start
+    from these counts, so the plan shuffles them once, and one busy account is a row or two there.
     """
-    daily = events.groupBy("user_id", F.to_date("ts").alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("event_type") == "product_view").alias("_views"),
-        F.count_if(F.col("event_type") == "purchase").alias("_purchases"),
-    )
-    per = daily.groupBy("user_id").agg(
-        F.sum("_n").cast("long").alias("events"),
-        F.count(F.lit(1)).alias("active_days"),
-        F.max("_n").alias("max_events_per_day"),
-        F.sum("_views").cast("long").alias("product_views"),
-        F.sum("_purchases").cast("long").alias("purchase_events"),
-    )
-    bought = (
-        orders.where(F.col("payment_status") == "success")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("successful_orders"))
-    )
-    joined = per.join(bought, on="user_id", how="left").withColumn(
-        "successful_orders", F.coalesce("successful_orders", F.lit(0)).cast("long")
-    )
-    typical = per.agg(F.percentile_approx("events", 0.5)).scalar()
-    rate = F.col("events") / F.col("active_days")
-    is_crawler = (
-        (F.col("events") >= typical * heavy_factor)
-        & (F.col("purchase_events") * 1000 < F.col("events") * max_buys_per_1000)
-        & (F.col("successful_orders") * 1000 < F.col("events") * max_buys_per_1000)
+    kinds = events.groupBy("user_id", (F.col("event_type") == "purchase").alias("_buys")).agg(F.count(F.lit(1)).alias("_n"))
+    per_user = kinds.groupBy("user_id").agg(
+        F.sum("_n").cast("long").alias("event_count"),
+        F.coalesce(F.sum(F.when(F.col("_buys"), F.col("_n"))), F.lit(0)).cast("long").alias("purchase_count"),
     )
-    return joined.select(
-        "user_id",
-        "events",
-        "active_days",
-        rate.alias("events_per_active_day"),
-        "max_events_per_day",
-        "product_views",
-        "purchase_events",
-        "successful_orders",
-        is_crawler.alias("is_crawler"),
+    overall = per_user.agg(
+        F.struct(F.median("event_count").alias("median"), F.sum("event_count").alias("events"))
+    ).scalar()
+    heavy = F.col("event_count") >= overall["median"] * heavy_factor
+    browses = F.col("purchase_count") * 100 < F.col("event_count") * most_purchases_pct
+    return per_user.where(heavy & browses).select(
+        "user_id", "event_count", "purchase_count", (F.col("event_count") / overall["events"]).alias("event_share")
     )
 
 
@@ -200,13 +170,18 @@ def dau_mau_ratio(events: DataFrame) -> DataFrame:
 
 
 def date_dimension(events: DataFrame) -> DataFrame:
-    """Calendar table for dashboards: every day from the first to the last event day.
+    """Calendar table for dashboards: every day from the first to the last event day."""
+    return calendar(events.select(F.to_date("ts").alias("date")))
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """Every day from the first to the last ``date``, with its calendar attributes.
 
     One row per day with its week (Monday), month, quarter, year, ISO day of
     week and a weekend flag.  The day range comes from one aggregate of the
-    events; the days themselves are generated from it.
+    dates; the days themselves are generated from it.
     """
-    bounds = events.agg(F.min(F.to_date("ts")).alias("_lo"), F.max(F.to_date("ts")).alias("_hi"))
+    bounds = dates.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     days = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
     dow = F.dayofweek("date")
     iso_dow = F.when(dow == 1, 7).otherwise(dow - 1)

@@ -338,3 +338,51 @@ def repeat_purchase_curve(orders: DataFrame) -> DataFrame:
     # order count), so a single-partition window for the first value is small.
     first = F.max("buyers").over(Window.partitionBy())
     return counts.select("order_number", "buyers", ratio(F.col("buyers"), first).alias("share"))
+
+
+def cohort_value_and_churn(users: DataFrame, orders: DataFrame, early_days: int = 90, late_days: int = 180) -> DataFrame:
+    """What each signup week's shoppers spend in their first ``early_days``, and how many buyers then stay away.
+
+    Periods are counted from each shopper's own signup day.  Early orders are younger than
+    ``early_days`` (orders before signup included), late ones come after that and before ``late_days``.
+    A churned buyer has early orders and no late one.  ``is_complete`` marks cohorts whose last shopper
+    has had ``late_days`` by the day of the last order of any status, so that younger cohorts are not
+    mistaken for churning ones.  Orders of unknown shoppers are left out.
+
+    Orders are summed per shopper and day before they meet the shoppers, so one busy buyer brings at
+    most a row for each day.
+    """
+    day = F.to_date("ts")
+    daily = orders.where(F.col("payment_status") == "success").groupBy("user_id", day.alias("_day")).agg(
+        F.sum(F.col("price").cast("decimal(38,6)")).alias("_spent")
+    )
+    age = F.datediff("_day", "signup_date")
+    is_early, is_late = age < early_days, (age >= early_days) & (age < late_days)
+    per_user = (
+        users.select("user_id", "signup_date")
+        .join(daily, "user_id", "left")
+        .groupBy("user_id", "signup_date")
+        .agg(
+            F.sum(F.when(is_early, F.col("_spent"))).alias("_early"),
+            F.coalesce(F.bool_or(is_late), F.lit(False)).alias("_returns"),
+        )
+    )
+    bought = F.col("_early").isNotNull()
+    cohorts = per_user.groupBy(week_start("signup_date").alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        F.count_if(bought).alias("early_buyers"),
+        F.coalesce(F.sum("_early").cast("double"), F.lit(0.0)).alias("early_revenue"),
+        F.count_if(bought & ~F.col("_returns")).alias("churned_buyers"),
+        F.max("signup_date").alias("_last_signup"),
+    )
+    last_day = orders.agg(F.max(day)).scalar()
+    return cohorts.select(
+        "cohort_week",
+        "cohort_size",
+        "early_buyers",
+        "early_revenue",
+        (F.col("early_revenue") / F.col("cohort_size")).alias("revenue_per_user"),
+        "churned_buyers",
+        (F.col("churned_buyers") / F.nullif(F.col("early_buyers"), F.lit(0))).alias("churn_rate"),
+        F.coalesce(F.date_add("_last_signup", late_days) <= last_day, F.lit(False)).alias("is_complete"),
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.rates import ratio
 from shoplens.functions.stats import normal_two_sided_p
 from shoplens.functions.timecols import month_start, week_start
+from shoplens.operators.sessions import session_hours, with_slice
 
 CONTROL = "control"
 VARIANT = "variant"
@@ -86,10 +87,15 @@ def ab_test_detailed(funnel: DataFrame) -> DataFrame:
     )
 
 
-def experiment_population(funnel: DataFrame, exposure: str = "has_checkout", outcome: str = "has_purchase") -> DataFrame:
-    """P: sessions with the exposure flag set and an arm, whatever the test id, with the outcome."""
+def experiment_population(
+    funnel: DataFrame, exposure: str = "has_checkout", outcome: str = "has_purchase", keep=()
+) -> DataFrame:
+    """P: sessions with the exposure flag set and an arm, whatever the test id, with the outcome.
+
+    ``keep`` names further session columns to return.
+    """
     return funnel.where((F.col(exposure) == 1) & F.col("variant").isNotNull()).select(
-        "user_id", "session_index", "variant", F.col(outcome).cast("int").alias("has_purchase")
+        "user_id", "session_index", "variant", F.col(outcome).cast("int").alias("has_purchase"), *keep
     )
 
 
@@ -332,6 +338,65 @@ def ab_test_report(pop: DataFrame, alpha: float = 0.05, z_crit: float = Z_975) -
     )
 
 
+def experiment_scorecard(funnel: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Revenue, order value and payment failures per arm, overall and by device, source and country.
+
+    A checkout session's orders are those its shopper placed between its first and last event.
+    Orders meet sessions by (shopper, hour), so no order is compared with all sessions of its
+    shopper.  Sessions are then folded into one row per combination of device, source, country and
+    arm, and every dimension is a sum over those few rows; so each adds up to the ``all`` rows.
+    """
+    details = ("device", "source", "session_start_ts", "session_end_ts")
+    hours = session_hours(experiment_population(funnel, keep=details))
+    sales = with_slice(orders).select(
+        F.col("user_id").alias("_buyer"), F.col("_slice").alias("_hour"), "ts", "price", "payment_status"
+    )
+    placed = (
+        (F.col("user_id") == F.col("_buyer"))
+        & (F.col("_slice") == F.col("_hour"))
+        & F.col("ts").between(F.col("session_start_ts"), F.col("session_end_ts"))
+    )
+    paid = F.when(F.col("payment_status") == "success", F.col("price").cast("decimal(38,6)"))
+    sessions = hours.join(sales, placed, "left").groupBy(
+        "user_id", "session_index", "variant", "has_purchase", "device", "source"
+    ).agg(
+        F.count("ts").alias("orders"),
+        F.count_if(F.col("payment_status") == "failed").alias("failed_orders"),
+        F.sum(paid).alias("revenue"),
+    )
+    totals = ("sessions", "purchases", "orders", "failed_orders", "revenue")
+    per_shopper = sessions.groupBy("user_id", "variant", "device", "source").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("has_purchase").alias("purchases"),
+        *[F.sum(c).alias(c) for c in totals[2:]],
+    )
+    located = per_shopper.join(users.select("user_id", "country"), "user_id", "left")
+    cells = located.groupBy("variant", "device", "source", "country").agg(*[F.sum(c).alias(c) for c in totals])
+    segments = F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("segment")),
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in ("device", "source", "country")],
+    )
+    rows = cells.select("variant", *totals, F.inline(segments))
+    card = rows.groupBy("dimension", "segment", "variant").agg(
+        *[F.sum(c).cast("long").alias(c) for c in totals[:4]],
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    return card.select(
+        "dimension",
+        "segment",
+        "variant",
+        "sessions",
+        "purchases",
+        _div(F.col("purchases"), F.col("sessions")).alias("conversion_rate"),
+        "orders",
+        "failed_orders",
+        "revenue",
+        _div(F.col("revenue"), F.col("sessions")).alias("revenue_per_session"),
+        _div(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
+        _div(F.col("failed_orders"), F.col("orders")).alias("failure_rate"),
+    )
+
+
 # Standard normal quantiles for two-sided alpha 0.05 and power 0.8.
 Z_POWER_80 = 0.8416212335729143
 DETECTABLE_LIFTS = [0.005, 0.01, 0.02, 0.03, 0.05]

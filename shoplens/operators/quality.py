@@ -201,3 +201,69 @@ def quarantine_invalid_events(events: DataFrame, users: DataFrame) -> DataFrame:
 def clean_event_table(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events that break no rule, with the event columns unchanged."""
     return event_problems(events, users).where(F.size("_reasons") == 0).select(*events.columns)
+
+
+def reconcile_orders_with_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Moments at which a shopper's purchase events and orders differ in number.
+
+    Every purchase event should have one order of the same shopper and microsecond, whatever its
+    product or payment.  ``problem`` is ``missing_order`` where events prevail and ``missing_event``
+    where orders do.  Both tables are counted in one aggregation, without a join.
+    """
+    purchases = events.where(F.col("event_type") == "purchase").select("user_id", "ts", F.lit(1).alias("_sign"))
+    both = purchases.unionByName(orders.select("user_id", "ts", F.lit(-1).alias("_sign")))
+    counted = both.groupBy("user_id", "ts").agg(
+        F.count_if(F.col("_sign") > 0).alias("purchase_events"),
+        F.count_if(F.col("_sign") < 0).alias("orders"),
+    )
+    problem = F.when(F.col("purchase_events") > F.col("orders"), "missing_order").when(
+        F.col("purchase_events") < F.col("orders"), "missing_event"
+    )
+    return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def loading_report(events: DataFrame, row_counts: dict[str, int]) -> DataFrame:
+    """One table of checks to read after loading: (section, item, count, total, pct).
+
+    ``rows`` lists ``row_counts``, the sizes noted when the tables were stored.  ``event_type`` has
+    each type's share of all events, ``ab_coverage`` the checkout events with a test id, ``purchases``
+    the purchase events per arm, and ``conversion`` the logged sessions with a purchase against those
+    with a checkout per arm (which may exceed 100%).
+
+    The events are read once: they are folded into one row per type, arm and, for checkouts and
+    purchases, logged session; then into one row per type and arm, from which all sections follow.
+    """
+    steps = F.col("event_type").isin("checkout", "purchase")
+    per_session = events.groupBy(
+        "event_type", "variant", F.when(steps, F.col("session_id")).alias("session_id")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("ab_test_id").alias("tagged"))
+    kinds = per_session.groupBy("event_type", "variant").agg(
+        F.sum("n").alias("n"), F.sum("tagged").alias("tagged"), F.count("session_id").alias("sessions")
+    )
+
+    def entry(section, item, count=None, total=None, when=None):
+        line = F.struct(
+            F.lit(section).alias("section"),
+            item.alias("item"),
+            (F.lit(0) if count is None else count).cast("long").alias("count"),
+            (F.lit(None) if total is None else total).cast("long").alias("total"),
+        )
+        return line if when is None else F.when(when, line)
+
+    is_checkout, is_purchase = F.col("event_type") == "checkout", F.col("event_type") == "purchase"
+    has_arm, zero = F.col("variant").isNotNull(), F.lit(0)
+    lines = F.array(
+        entry("event_type", F.col("event_type"), F.col("n"), zero),
+        entry("ab_coverage", F.lit("checkout"), F.when(is_checkout, F.col("tagged")).otherwise(0), F.when(is_checkout, F.col("n")).otherwise(0)),
+        entry("purchases", F.col("variant"), F.col("n"), when=is_purchase & has_arm),
+        entry("conversion", F.col("variant"), F.when(is_purchase, F.col("sessions")).otherwise(0),
+              F.when(is_checkout, F.col("sessions")).otherwise(0), when=(is_purchase | is_checkout) & has_arm),
+    )
+    found = kinds.select(F.inline(F.filter(lines, lambda x: x.isNotNull())))
+    stored = [("rows", name, n, None) for name, n in row_counts.items()]
+    fixed = events.sparkSession.createDataFrame([*stored, ("ab_coverage", "checkout", 0, 0)], found.schema)
+    report = found.unionByName(fixed).groupBy("section", "item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    # The report has a row per event type and arm, so this window is small.
+    all_events = F.sum("count").over(Window.partitionBy("section"))
+    report = report.withColumn("total", F.when(F.col("section") == "event_type", all_events).otherwise(F.col("total")))
+    return report.withColumn("pct", F.when(F.col("total").isNotNull(), F.coalesce(pct("count", "total"), F.lit(0.0))))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import hour_label, longer_than, minutes_between
@@ -54,21 +54,25 @@ def fill_session_id(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_slice(events: DataFrame, slice_minutes: int) -> DataFrame:
-    """Adds the time-slice key (declared non-null, so joins on it infer no
+def slice_number(ts, slice_minutes: int = SLICE_MINUTES) -> Column:
+    """Number of the time slice that holds ``ts`` (declared non-null, so joins on it infer no
     extra filters that would make the two sides of a self-join differ)."""
     # From the date and clock fields, which carry no zone: the key never decreases with time.
-    minute = F.datediff(F.col("ts").cast("date"), F.lit(datetime.date(1970, 1, 1))) * 1440 + F.hour("ts") * 60 + F.minute("ts")
-    return events.withColumn(
-        "_slice", F.coalesce(F.floor(minute / F.lit(int(slice_minutes))).cast("long"), F.lit(0).cast("long"))
-    )
+    c = F.col(ts) if isinstance(ts, str) else ts
+    minute = F.datediff(c.cast("date"), F.lit(datetime.date(1970, 1, 1))) * 1440 + F.hour(c) * 60 + F.minute(c)
+    return F.coalesce(F.floor(minute / F.lit(int(slice_minutes))).cast("long"), F.lit(0).cast("long"))
+
+
+def with_slice(events: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+    """``events`` with the slice number of their ``ts`` as ``_slice``."""
+    return events.withColumn("_slice", slice_number("ts", slice_minutes))
 
 
 def _local_starts(events: DataFrame, gap_minutes: float, slice_minutes: int) -> DataFrame:
     """Per event within its (user, slice): whether it opens a session inside the
     slice and how many such openings precede it (the fragment number)."""
     in_slice = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
-    keyed = _with_slice(events, slice_minutes)
+    keyed = with_slice(events, slice_minutes)
     local = keyed.withColumn("_prev_local", F.lag("ts").over(in_slice))
     local = local.withColumn(
         "_local_start",
@@ -283,3 +287,30 @@ def session_spans(user_sessions: DataFrame) -> DataFrame:
 def longest_sessions(user_sessions: DataFrame, k: int = 10) -> DataFrame:
     """The k sessions with the longest first-to-last span (ties: smaller session_id)."""
     return session_spans(user_sessions).orderBy(F.desc("duration_minutes"), F.asc("session_id")).limit(k)
+
+
+def session_hours(sessions: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+    """``sessions`` repeated for every time slice (``_slice``) between their first and last event.
+
+    A shopper's sessions never overlap, so a slice holds very few of them, and a join on
+    (user_id, _slice) finds the session around a moment without comparing it with all others.
+    """
+    span = F.sequence(slice_number("session_start_ts", slice_minutes), slice_number("session_end_ts", slice_minutes))
+    return sessions.withColumn("_slice", F.explode(span))
+
+
+def place_in_sessions(moments: DataFrame, sessions: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+    """``moments`` (``user_id``, ``ts``, ...) with the ``session_index`` they fall into, null outside sessions.
+
+    Both ends of a session belong to it.  Every row of ``moments`` comes back exactly once.
+    """
+    spans = session_hours(
+        sessions.select("user_id", "session_index", "session_start_ts", "session_end_ts"), slice_minutes
+    ).withColumnsRenamed({"user_id": "_user", "_slice": "_span"})
+    keyed = with_slice(moments, slice_minutes)
+    inside = (
+        (F.col("user_id") == F.col("_user"))
+        & (F.col("_slice") == F.col("_span"))
+        & F.col("ts").between(F.col("session_start_ts"), F.col("session_end_ts"))
+    )
+    return keyed.join(spans, inside, "left").select(*moments.columns, "session_index")

@@ -15,12 +15,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.operators import cohorts as co
 from shoplens.operators import experiments as ex
 from shoplens.operators import funnel as fu
 from shoplens.operators import quality as qa
+from shoplens.operators import star
 from shoplens.operators.quality import retention_bounds_check
 from shoplens.operators.sessions import sessionize
 from shoplens.sources import raw
@@ -30,6 +32,16 @@ log = logging.getLogger("shoplens")
 
 RAW_TABLES = ("users_raw", "events_raw", "orders_raw")
 ANALYSIS_TABLES = RAW_TABLES + ("user_sessions", "funnel_sessions", "cohort_retention_rates")
+# The stored analytics tables and the order in which analysts read each.
+TABLE_ORDER = {
+    "user_sessions": ("user_id", "session_index", "ts", "event_id"),
+    "funnel_sessions": ("user_id", "session_index"),
+    "cohort_users": ("cohort_week", "user_id"),
+    "cohort_activity": ("user_id", "activity_week"),
+    "cohort_retention": ("cohort_week", "cohort_index"),
+    "cohort_sizes": ("cohort_week",),
+    "cohort_retention_rates": ("cohort_week", "cohort_index"),
+}
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
@@ -48,9 +60,10 @@ class Refresh:
         self.counts: dict[str, int] = {}
 
     # -- helpers -----------------------------------------------------------
-    def _stored(self, name: str, build, sort_within=None) -> DataFrame:
+    def _stored(self, name: str, build, order_by=None) -> DataFrame:
         if name not in self.counts:
-            self.counts[name] = materialize_table(self.store, build(), name, order_by=sort_within)
+            order = order_by or TABLE_ORDER.get(name)
+            self.counts[name] = materialize_table(self.store, build(), name, order_by=order)
         return self.store.read(name)
 
     def _export(self, name: str, df: DataFrame, view: str, sort_by) -> DataFrame:
@@ -92,11 +105,22 @@ class Refresh:
         raw.read_raw_orders(self.spark, self.raw_dir, self.fmt)
 
     def load_raw_tables(self) -> DataFrame:
+        self.validation_report()
+        return self.report(RAW_TABLES)
+
+    def validation_report(self) -> DataFrame:
+        """Load the three tables, then log and return the checks on them."""
         self.check_inputs()
         self.users()
         self.events()
         self.orders()
-        return self.report(RAW_TABLES)
+        # The report has a row per event type and arm.
+        report = qa.loading_report(self.events(), {n: self.counts[n] for n in RAW_TABLES})
+        self._stored("loading_report", lambda: report, order_by=("section", "item"))
+        lines = self.store.read("loading_report").orderBy("section", "item").collect()
+        for x in lines:
+            log.info("%s %s: %s of %s (%s%%)", *x) if x.total is not None else log.info("%s %s: %s", *x[:3])
+        return self.store.read("loading_report")
 
     def quarantine(self) -> DataFrame:
         """Store events_clean and events_quarantine from events_raw and users_raw."""
@@ -135,6 +159,53 @@ class Refresh:
         w0 = co.week0_summary(rates).first()
         log.info("week-0 retention: mean %s, min %s, max %s", w0["avg_week0"], w0["min_week0"], w0["max_week0"])
 
+    def analytics_tables(self) -> DataFrame:
+        """Store the seven analytics tables, each sorted as a whole, and report their row counts."""
+        self.check_inputs()
+        self.funnel_sessions()
+        self.cohort_retention()
+        return self.report(TABLE_ORDER)
+
+    # -- star schema and reconciliation ------------------------------------------------
+    def star_schema(self) -> DataFrame:
+        """Store the order and session facts with their dimensions, check all keys and return the order facts."""
+        self.check_inputs()
+        users, events = self.users(), self.events()
+        orders = raw.distinct_orders(self.spark, self.raw_dir, self.fmt)
+        sessions = self._stored(
+            "fact_sessions", lambda: fu.funnel_sessions_from_events(events), order_by=TABLE_ORDER["funnel_sessions"]
+        )
+        products = self._stored("dim_products", lambda: star.dim_products(events, orders))
+        sales = self._stored("fact_orders", lambda: star.fact_orders(orders, sessions, products))
+        people = self._stored("dim_users", lambda: star.dim_users(users, sales, sessions))
+        dates = self._stored("dim_dates", lambda: star.dim_dates(sales, sessions))
+        started = F.to_date("session_start_ts")
+        for fact, frame, fact_key, dimension, key in (
+            ("fact_orders", sales, "user_id", people, "user_id"),
+            ("fact_orders", sales, "product_id", products, "product_id"),
+            ("fact_orders", sales, "order_date", dates, "date"),
+            ("fact_sessions", sessions, "user_id", people, "user_id"),
+            ("fact_sessions", sessions, started, dates, "date"),
+        ):
+            wrong = star.unmatched_keys(frame, fact_key, dimension, key).head(5)
+            if wrong:
+                raise ValueError(f"{fact} has keys without exactly one row of the dimension by {key}: {wrong}")
+        return sales
+
+    def reconciliation(self) -> DataFrame:
+        """Store the moments at which purchase events and orders disagree, and log their number per problem."""
+        self.check_inputs()
+        events = raw.read_events(self.spark, self.raw_dir, self.fmt, ("user_id", "event_type", "ts"))
+        orders = raw.distinct_orders(self.spark, self.raw_dir, self.fmt)
+        found = self._stored("order_event_mismatches", lambda: qa.reconcile_orders_with_events(events, orders))
+        per_problem = {r["problem"]: r["count"] for r in found.groupBy("problem").count().collect()}
+        log.info("purchases and orders that disagree, rows per problem: %s", per_problem or "none")
+        return found
+
+    def ab_test_report(self) -> DataFrame:
+        """The checkout experiment in one row, from the stored funnel_sessions."""
+        return ex.ab_test_report(ex.experiment_population(self.funnel_sessions()))
+
     # -- exports ---------------------------------------------------------------------
     def export_funnel_metrics(self) -> DataFrame:
         metrics = fu.funnel_metrics(self.funnel_sessions())
@@ -193,6 +264,31 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, store: TableStore | None
     return Refresh(spark, raw_dir, store).load_raw_tables()
 
 
+def validate_loaded_tables(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the three tables and return the validation report on them."""
+    return Refresh(spark, raw_dir, store).validation_report()
+
+
+def materialize_tables(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the seven analytics tables in reading order and report their row counts."""
+    return Refresh(spark, raw_dir, store).analytics_tables()
+
+
+def build_star_schema(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the dashboards' facts and dimensions and return the order facts."""
+    return Refresh(spark, raw_dir, store).star_schema()
+
+
+def reconcile_orders_with_events(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store and return the moments at which purchase events and orders disagree."""
+    return Refresh(spark, raw_dir, store).reconciliation()
+
+
+def ab_test_report(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the chain up to funnel_sessions and return the checkout experiment's report."""
+    return Refresh(spark, raw_dir, store).ab_test_report()
+
+
 def load_users(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the typed shopper table users_raw and return it."""
     return Refresh(spark, raw_dir, store).users()

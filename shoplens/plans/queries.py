@@ -16,6 +16,7 @@ from shoplens.operators import cohorts as co
 from shoplens.operators import enrich as en
 from shoplens.operators import experiments as ex
 from shoplens.operators import funnel as fu
+from shoplens.operators import journeys as jo
 from shoplens.operators import quality as qa
 from shoplens.operators import sessions as se
 from shoplens.sources import raw
@@ -188,7 +189,7 @@ def cohort_retention_rates(spark, raw_dir):
 
 
 def retention_matrix(spark, raw_dir):
-    """Cohort by period pivot of retention rates for periods 0-19."""
+    """Cohort by period pivot of retention rates for one column for every period."""
     return co.retention_matrix(retention_rates(spark, raw_dir))
 
 
@@ -352,6 +353,13 @@ def ab_test_report(spark, raw_dir):
     return ex.ab_test_report(population(spark, raw_dir))
 
 
+def experiment_scorecard(spark, raw_dir):
+    """Conversion, revenue, order value and payment failures per arm, overall and by segment."""
+    return ex.experiment_scorecard(
+        funnel_sessions(spark, raw_dir), distinct_orders(spark, raw_dir), users(spark, raw_dir)
+    )
+
+
 def bootstrap_uplift(spark, raw_dir):
     """10,000 bootstrap replicates of the conversion uplift."""
     return uplifts(spark, raw_dir)
@@ -500,8 +508,8 @@ def proxy_lifetime_value(spark, raw_dir):
 
 
 def crawler_accounts(spark, raw_dir):
-    """Per-shopper browsing and buying counts with a crawler flag."""
-    return ac.crawler_accounts(events(spark, raw_dir, ("user_id", "event_type", "ts")), distinct_orders(spark, raw_dir))
+    """Accounts that browse far more than the median shopper and hardly ever buy."""
+    return ac.crawler_accounts(events(spark, raw_dir, ("user_id", "event_type")))
 
 
 def session_index(spark, raw_dir):
@@ -537,3 +545,28 @@ def time_to_first_purchase(spark, raw_dir):
 def session_duration_distribution(spark, raw_dir):
     """Sessions per duration band and device with purchase rates."""
     return fu.session_duration_distribution(funnel_sessions(spark, raw_dir))
+
+
+# -- journeys and channels ------------------------------------------------------------------------
+
+
+def funnel_transitions(spark, raw_dir):
+    """What shoppers do after each step of a session, how soon, and where they leave."""
+    return jo.funnel_transitions(events(spark, raw_dir, ("user_id", "event_type", "ts")))
+
+
+def abandoned_carts(spark, raw_dir):
+    """Products left in the cart of a session, and when the shopper came back to buy them."""
+    return jo.abandoned_carts(events(spark, raw_dir, ("user_id", "event_type", "product_id", "ts")))
+
+
+def attribute_revenue_to_channels(spark, raw_dir):
+    """Successful orders and revenue per traffic channel, by first and by last touch."""
+    return jo.attribute_revenue_to_channels(
+        events(spark, raw_dir, ("user_id", "ts", "source")), distinct_orders(spark, raw_dir)
+    )
+
+
+def cohort_value_and_churn(spark, raw_dir):
+    """Early spending and later absence of each signup week's shoppers."""
+    return co.cohort_value_and_churn(users(spark, raw_dir), distinct_orders(spark, raw_dir))

@@ -743,3 +743,126 @@ REFERENCE_SQL.update(
         "session_duration_distribution": SESSION_DURATION_DISTRIBUTION_SQL,
     }
 )
+
+CRAWLER_ACCOUNTS_SQL = _with(_EVENTS) + """
+, per AS (SELECT user_id, count(*) AS event_count, count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
+          FROM e_clean GROUP BY 1)
+SELECT user_id, event_count, purchase_count, event_count / (SELECT count(*) FROM e_clean) AS event_share
+FROM per WHERE event_count >= 10 * (SELECT median(event_count) FROM per) AND 100 * purchase_count < event_count"""
+
+FUNNEL_TRANSITIONS_SQL = _with(_EVENTS, _SESSIONS) + """
+, steps AS (
+  SELECT event_type AS from_type, ts, lead(event_type) OVER w AS to_type, lead(ts) OVER w AS next_ts
+  FROM us WINDOW w AS (PARTITION BY user_id, session_index ORDER BY ts, event_id))
+SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share,
+       avg((epoch_us(next_ts) - epoch_us(ts)) / 60000000.0) AS avg_minutes
+FROM steps GROUP BY 1, 2"""
+
+ABANDONED_CARTS_SQL = _with(_EVENTS, _SESSIONS) + """
+, adds AS (
+  SELECT user_id, session_index, product_id, min(ts) AS added_ts, count(*) AS times_added
+  FROM us WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL GROUP BY 1, 2, 3),
+buys AS (SELECT * FROM us WHERE event_type = 'purchase')
+SELECT user_id, session_index, product_id, added_ts, times_added,
+       (SELECT min(b.ts) FROM buys b WHERE b.user_id = a.user_id AND b.product_id = a.product_id
+                                       AND b.session_index > a.session_index) AS recovered_ts
+FROM adds a
+WHERE NOT EXISTS (SELECT 1 FROM buys b WHERE b.user_id = a.user_id AND b.product_id = a.product_id
+                                         AND b.session_index = a.session_index)"""
+
+ATTRIBUTE_REVENUE_TO_CHANNELS_SQL = _with(_EVENTS) + """
+, touches AS (SELECT user_id, ts, event_id, lower(trim(source, ' ')) AS channel FROM e_clean
+              WHERE lower(trim(source, ' ')) <> ''),
+sales AS (SELECT DISTINCT * FROM shop_orders WHERE payment_status = 'success'),
+credited AS (
+  SELECT s.order_id, s.price,
+         COALESCE(arg_min(t.channel, (t.ts, t.event_id)), 'unknown') AS first_channel,
+         COALESCE(arg_max(t.channel, (t.ts, t.event_id)), 'unknown') AS last_channel
+  FROM sales s LEFT JOIN touches t ON t.user_id = s.user_id AND t.ts <= s.ts GROUP BY 1, 2),
+both_rules AS (
+  SELECT first_channel AS channel, 1 AS f, 0 AS l, price FROM credited
+  UNION ALL SELECT last_channel, 0, 1, price FROM credited)
+SELECT channel, CAST(sum(f) AS BIGINT) AS first_touch_orders, sum(f * price) AS first_touch_revenue,
+       CAST(sum(l) AS BIGINT) AS last_touch_orders, sum(l * price) AS last_touch_revenue
+FROM both_rules GROUP BY 1"""
+
+COHORT_VALUE_AND_CHURN_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+aged AS (SELECT u.user_id, o.price, CAST(o.ts AS DATE) - u.signup_date AS age
+         FROM shop_users u JOIN o ON o.user_id = u.user_id AND o.payment_status = 'success'),
+per AS (SELECT user_id, sum(price) FILTER (WHERE age < 90) AS early, count(*) FILTER (WHERE age BETWEEN 90 AND 179) AS late
+        FROM aged GROUP BY 1),
+g AS (
+  SELECT CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week, count(*) AS cohort_size, count(early) AS early_buyers,
+         COALESCE(sum(early), 0) AS early_revenue, count(*) FILTER (WHERE early IS NOT NULL AND late = 0) AS churned_buyers,
+         max(signup_date) + 180 <= (SELECT max(CAST(ts AS DATE)) FROM o) AS is_complete
+  FROM shop_users LEFT JOIN per USING (user_id) GROUP BY 1)
+SELECT cohort_week, cohort_size, early_buyers, early_revenue, early_revenue / cohort_size AS revenue_per_user,
+       churned_buyers, churned_buyers / NULLIF(early_buyers, 0) AS churn_rate, is_complete
+FROM g"""
+
+EXPERIMENT_SCORECARD_SQL = _with(_EVENTS, _SESSIONS) + """
+, sales AS (SELECT DISTINCT * FROM shop_orders),
+p AS (
+  SELECT fs.user_id, fs.session_index, any_value(fs.variant) AS variant, any_value(fs.has_purchase) AS has_purchase,
+         any_value(fs.device) AS device, any_value(fs.source) AS source, any_value(u.country) AS country,
+         count(s.order_id) AS orders, count(*) FILTER (WHERE s.payment_status = 'failed') AS failed,
+         COALESCE(sum(s.price) FILTER (WHERE s.payment_status = 'success'), 0) AS revenue
+  FROM fs LEFT JOIN shop_users u ON u.user_id = fs.user_id
+          LEFT JOIN sales s ON s.user_id = fs.user_id AND s.ts BETWEEN fs.session_start_ts AND fs.session_end_ts
+  WHERE fs.has_checkout = 1 AND fs.variant IS NOT NULL GROUP BY 1, 2),
+segments AS (
+  SELECT 'all' AS dimension, 'all' AS segment, * FROM p UNION ALL SELECT 'device', device, * FROM p
+  UNION ALL SELECT 'source', source, * FROM p UNION ALL SELECT 'country', country, * FROM p)
+SELECT dimension, segment, variant, count(*) AS sessions, CAST(sum(has_purchase) AS BIGINT) AS purchases,
+       sum(has_purchase) / count(*) AS conversion_rate, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(failed) AS BIGINT) AS failed_orders, sum(revenue) AS revenue, sum(revenue) / count(*) AS revenue_per_session,
+       sum(revenue) / NULLIF(sum(orders), 0) AS avg_order_value, sum(failed) / NULLIF(sum(orders), 0) AS failure_rate
+FROM segments GROUP BY 1, 2, 3"""
+
+FACT_ORDERS_SQL = _with(_EVENTS, _SESSIONS) + """
+, named AS (SELECT product_id, product_category, count(*) AS n FROM e_clean
+            WHERE product_id IS NOT NULL AND product_category IS NOT NULL GROUP BY 1, 2),
+category AS (SELECT DISTINCT ON (product_id) product_id, product_category FROM named
+             ORDER BY product_id, n DESC, product_category)
+SELECT o.order_id, o.user_id, o.product_id, CAST(o.ts AS DATE) AS order_date, fs.session_index,
+       COALESCE(c.product_category, 'unknown') AS product_category, o.price, o.discount_amount, o.payment_status
+FROM (SELECT DISTINCT * FROM shop_orders) o LEFT JOIN category c ON c.product_id = o.product_id
+     LEFT JOIN fs ON fs.user_id = o.user_id AND o.ts BETWEEN fs.session_start_ts AND fs.session_end_ts"""
+
+RECONCILE_ORDERS_WITH_EVENTS_SQL = _with(_EVENTS) + """
+, e AS (SELECT user_id, ts, count(*) AS n FROM e_clean WHERE event_type = 'purchase' GROUP BY 1, 2),
+o AS (SELECT user_id, ts, count(*) AS n FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1, 2)
+SELECT COALESCE(e.user_id, o.user_id) AS user_id, COALESCE(e.ts, o.ts) AS ts, COALESCE(e.n, 0) AS purchase_events,
+       COALESCE(o.n, 0) AS orders, CASE WHEN COALESCE(e.n, 0) > COALESCE(o.n, 0) THEN 'missing_order' ELSE 'missing_event' END AS problem
+FROM e FULL JOIN o ON e.user_id = o.user_id AND e.ts = o.ts WHERE COALESCE(e.n, 0) <> COALESCE(o.n, 0)"""
+
+LOADING_REPORT_SQL = _with(_EVENTS, _ORDERS) + f"""
+, lines AS (
+  SELECT 'rows' AS section, 'users_raw' AS item, (SELECT count(*) FROM shop_users) AS count, NULL AS total
+  UNION ALL SELECT 'rows', 'events_raw', (SELECT count(*) FROM e_clean), NULL
+  UNION ALL SELECT 'rows', 'orders_raw', (SELECT count(*) FROM o_raw), NULL
+  UNION ALL SELECT 'event_type', event_type, count(*), sum(count(*)) OVER () FROM e_clean GROUP BY 2
+  UNION ALL SELECT 'ab_coverage', 'checkout', count(ab_test_id), count(*) FROM e_clean WHERE event_type = 'checkout'
+  UNION ALL SELECT 'purchases', variant, count(*), NULL FROM e_clean
+            WHERE event_type = 'purchase' AND variant IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'conversion', variant, count(DISTINCT session_id) FILTER (WHERE event_type = 'purchase'),
+                   count(DISTINCT session_id) FILTER (WHERE event_type = 'checkout')
+            FROM e_clean WHERE event_type IN ('checkout', 'purchase') AND variant IS NOT NULL GROUP BY 2)
+SELECT section, item, count, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE {_pct('count', 'CAST(total AS BIGINT)')} END AS pct
+FROM lines"""
+
+REFERENCE_SQL.update(
+    {
+        "crawler_accounts": CRAWLER_ACCOUNTS_SQL,
+        "funnel_transitions": FUNNEL_TRANSITIONS_SQL,
+        "abandoned_carts": ABANDONED_CARTS_SQL,
+        "attribute_revenue_to_channels": ATTRIBUTE_REVENUE_TO_CHANNELS_SQL,
+        "cohort_value_and_churn": COHORT_VALUE_AND_CHURN_SQL,
+        "experiment_scorecard": EXPERIMENT_SCORECARD_SQL,
+        "build_star_schema": FACT_ORDERS_SQL,
+        "reconcile_orders_with_events": RECONCILE_ORDERS_WITH_EVENTS_SQL,
+        "validate_loaded_tables": LOADING_REPORT_SQL,
+    }
+)

@@ -71,16 +71,16 @@ class TableStore:
         """Let this store read ``name`` from the version it has just completed."""
         self._written[name] = path
 
-    def write(self, df: DataFrame, name: str, sort_within=None, partition_by=None) -> int:
+    def write(self, df: DataFrame, name: str, sort_by=None, partition_by=None) -> int:
         """Publish ``df`` as the new version of ``name`` and return its row count.
 
-        The count is gathered while writing (``observe``), so the data is not
-        scanned twice.
+        ``sort_by`` sorts the table as a whole: its part files, taken by name, hold consecutive
+        ranges.  The count is gathered while writing (``observe``), so the data is not scanned
+        twice; it follows the sort, whose sampling would otherwise be counted as well.
         """
         obs = Observation(f"rows_{name}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+        out = df.orderBy(*sort_by) if sort_by else df
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         path, writer = self.new_version(name), out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -104,12 +104,12 @@ class TableStore:
 
 
 def materialize_table(store: TableStore, df: DataFrame, name: str, order_by=None, partition_by=None) -> int:
-    """Replace stored table ``name`` with ``df`` (sorted within files by ``order_by``) and return its row count.
+    """Replace stored table ``name`` with ``df``, sorted by ``order_by``, and return its row count.
 
-    Sorting happens within each output task, not globally, so storing a large
-    table costs no range shuffle; readers that need an order sort the result.
+    A sorted table costs one more shuffle when it is stored; a reader of a few shoppers or weeks then
+    skips all other row groups by their statistics.
     """
-    return store.write(df, name, sort_within=order_by, partition_by=partition_by)
+    return store.write(df, name, sort_by=order_by, partition_by=partition_by)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -8,24 +8,18 @@ from shoplens.operators import activity as ac
 from shoplens.sources import raw
 
 
-def test_crawler_flags_match_brute_force(spark, data_dir):
-    sf = f"{data_dir}/odd"
-    events = raw.read_events(spark, sf, columns=("user_id", "event_type", "ts"))
-    orders = raw.distinct_orders(spark, sf)
-    got = ac.crawler_accounts(events, orders).toPandas().set_index("user_id")
-
-    ev = events.toPandas()
-    per = ev.groupby("user_id").agg(events=("event_id", "size"), purchases=("event_type", lambda s: (s == "purchase").sum()))
-    od = orders.toPandas()
-    ok = od[od.payment_status == "success"].groupby("user_id").size()
-    per["orders"] = ok.reindex(per.index).fillna(0)
-    median = float(np.percentile(per.events, 50, method="lower"))
-    want = (per.events >= 10 * median) & (per.purchases * 1000 < per.events) & (per.orders * 1000 < per.events)
-    # percentile_approx returns an actual value near the median; allow accounts right at the edge.
-    edge = (per.events - 10 * median).abs() <= 10
-    agree = got.loc[per.index, "is_crawler"] == want
-    assert agree[~edge].all()
-    assert got.loc[7, "is_crawler"]
+def test_crawler_accounts_by_median_and_purchase_share(spark):
+    # Events of shoppers 1 to 6, with the purchases among them; the median of 1, 2, 3, 5, 200, 300 is 4.
+    counts = {1: (1, 0), 2: (2, 1), 3: (3, 0), 4: (5, 0), 5: (200, 1), 6: (300, 3)}
+    rows = [(u, "purchase" if i < bought else "visit") for u, (n, bought) in counts.items() for i in range(n)]
+    got = ac.crawler_accounts(spark.createDataFrame(rows, "user_id long, event_type string")).collect()
+    assert [tuple(r) for r in got] == [(5, 200, 1, 200 / 511)]  # 3 of 300 is not below 1%
+
+
+def test_crawler_threshold_uses_the_mean_of_the_middle_counts(spark):
+    rows = [(u, "visit") for u, n in {1: 1, 2: 2, 3: 15, 4: 14}.items() for _ in range(n)]  # median 8
+    events = spark.createDataFrame(rows, "user_id long, event_type string")
+    assert ac.crawler_accounts(events, heavy_factor=1.8).select("user_id").collect() == [(3,)]
 
 
 def test_growth_kpis_and_approximations(spark, data_dir):

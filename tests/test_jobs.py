@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoplens.operators.quality import table_counts
@@ -78,3 +79,46 @@ def test_missing_orders_leave_every_table_untouched(spark, data_dir):
     with pytest.raises(FileNotFoundError):
         jobs.load_raw_tables(spark, raw_dir, TableStore(spark, root))
     assert os.listdir(root) == []
+
+
+def test_analytics_tables_are_sorted_as_a_whole(spark, data_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shoplens-store-"))
+    first = counts(jobs.materialize_tables(spark, f"{data_dir}/odd", store))
+    assert set(first) == set(jobs.TABLE_ORDER)
+    for name, order in jobs.TABLE_ORDER.items():
+        folder = store.path(name)
+        parts = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        rows = [r for f in parts for r in pq.read_table(f"{folder}/{f}", columns=list(order)).to_pylist()]
+        keys = [tuple(r[c] for c in order) for r in rows]
+        assert len(keys) == first[name] and keys == sorted(keys), name
+    assert counts(jobs.materialize_tables(spark, f"{data_dir}/odd", store)) == first
+
+
+def test_star_schema_keys_stand_once_in_their_dimensions(spark, data_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shoplens-store-"))
+    orders = jobs.build_star_schema(spark, f"{data_dir}/odd", store).toPandas()
+    sessions, users, products, dates = (
+        store.read(n).toPandas() for n in ("fact_sessions", "dim_users", "dim_products", "dim_dates")
+    )
+    assert orders.order_id.is_unique and len(orders) == q.distinct_orders(spark, f"{data_dir}/odd").count()
+    for table, key in ((users, "user_id"), (products, "product_id"), (dates, "date")):
+        assert table[key].is_unique
+    assert set(orders.user_id) | set(sessions.user_id) <= set(users.user_id)
+    assert set(orders.product_id.dropna()) <= set(products.product_id)
+    assert set(orders.order_date) | set(sessions.session_start_ts.dt.date) <= set(dates.date)
+    assert min(dates.date) == min(orders.order_date.min(), sessions.session_start_ts.dt.date.min())
+
+
+def test_loading_logs_the_validation_report(spark, data_dir, caplog):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shoplens-store-"))
+    with caplog.at_level("INFO", logger="shoplens"):
+        loaded = counts(jobs.load_raw_tables(spark, f"{data_dir}/odd", store))
+    assert f"rows events_raw: {loaded['events_raw']}" in caplog.messages
+    assert any(m.startswith("ab_coverage checkout: ") for m in caplog.messages)
+
+
+def test_experiment_report_stores_its_sessions(spark, data_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shoplens-store-"))
+    report = jobs.ab_test_report(spark, f"{data_dir}/odd", store).collect()
+    assert store.exists("funnel_sessions")
+    assert report == q.ab_test_report(spark, f"{data_dir}/odd").collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.plans import jobs
 from shoplens.plans import queries as q
 from shoplens.plans.reference_sql import REFERENCE_SQL
 from tests.helpers import assert_same, duck
@@ -19,6 +20,7 @@ LAZY["load_events"] = q.events
 LAZY["load_orders"] = q.orders
 LAZY["enrich_orders"] = q.orders
 LAZY["build_funnel_sessions"] = q.funnel_sessions
+LAZY.update({n: getattr(jobs, n) for n in ("build_star_schema", "reconcile_orders_with_events", "validate_loaded_tables")})
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

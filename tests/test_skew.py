@@ -64,6 +64,6 @@ def test_hot_user_and_hot_copies(spark):
 
 def test_slices_bound_window_partitions(spark):
     events = raw.clean_events(skewed_raw_events(spark))
-    sliced = se._with_slice(events, se.SLICE_MINUTES)
+    sliced = se.with_slice(events, se.SLICE_MINUTES)
     biggest = sliced.groupBy("user_id", "_slice").count().agg(F.max("count")).first()[0]
     assert biggest < events.where("user_id = 1").count() / 10
