@@ -189,7 +189,7 @@ def cohort_retention_rates(spark, raw_dir):
 
 
 def retention_matrix(spark, raw_dir):
-    """Cohort by period pivot of retention rates for one column for every period."""
+    """Cohort by period pivot of retention rates with one column for every period."""
     return co.retention_matrix(retention_rates(spark, raw_dir))
 
 
