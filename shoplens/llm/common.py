@@ -46,15 +46,19 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of rows whose ``sizes`` come to about ``CHUNK_BYTES``."""
+    part = np.cumsum(np.array(sizes, dtype=np.int64)) // CHUNK_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(starts, starts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``CHUNK_BYTES`` of text."""
     for batch in batches:
-        sizes = np.array([len(x or "") for x in batch.column(text).to_pylist()], dtype=np.int64)
-        part = np.cumsum(sizes) // CHUNK_BYTES
-        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-        for start, end in zip(starts, starts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        yield from slices(batch, [len(x or "") for x in batch.column(text).to_pylist()])
 
 
 def words(text: str | None) -> list[bytes]:
