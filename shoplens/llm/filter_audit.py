@@ -20,11 +20,11 @@ COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lo
 # keeps the bits applied before it, from which follows what its last filter does to the mask.
 PREFIXES_SQL = """
 WITH RECURSIVE letters AS (SELECT * FROM {letters}),
-masks AS (SELECT id AS mask FROM range({n_masks})),
+masks AS (SELECT id AS mask FROM range(0, {n_masks}, 1, 1)),
 prefixes (prefix, step, bit, before, mask) AS (
   SELECT '', 0, 0, 0, mask FROM masks
   UNION ALL
-  SELECT concat(p.prefix, l.letter), p.step + 1, l.bit, p.before | p.bit, p.mask
+  SELECT /*+ BROADCAST(l) */ concat(p.prefix, l.letter), p.step + 1, l.bit, p.before | p.bit, p.mask
   FROM prefixes p JOIN letters l ON ((p.before | p.bit) & l.bit) = 0
   WHERE p.step < {steps}
 )
@@ -108,7 +108,7 @@ def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``toxic_lost`` are removed documents with that label. ``shapley`` sums the filter's removals over all
     orders, its fair share of the whole. No documents give no rows.
     """
-    effects = prefix_effects(documents.sparkSession)
+    effects = common.written(prefix_effects(documents.sparkSession))
 
     def total(flag: str, amount: str = "n") -> Column:
         return F.sum(F.when(F.col(flag), F.col(amount)).otherwise(0)).cast("long")

@@ -29,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 FREQUENT_BYTES = 6_000_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
-OPEN = 0xFFFF
+MOST_IDS = 1 << 16
 
 _LATIN, _OTHER = "A-Za-zÀ-ÖØ-öø-ɏ", r"[^\x00-\x7F]"
 # Words end at white space, and within it where no token can reach across: after a run of Latin letters, a digit
@@ -45,8 +45,8 @@ def load(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if tokenizer.get_vocab_size() >= OPEN:
-        raise ValueError(f"{path} has {tokenizer.get_vocab_size()} ids; ids travel in 16 bits, so there may be {OPEN} at most")
+    if tokenizer.get_vocab_size() > MOST_IDS:
+        raise ValueError(f"{path} has {tokenizer.get_vocab_size()} ids; the word table has 16 bits for each")
     return tokenizer
 
 
@@ -66,6 +66,15 @@ def splitter(tokenizer: Tokenizer) -> Callable[[str | None], list[str]]:
     return split
 
 
+def pack(codes: np.ndarray) -> bytes:
+    """Compressed 32-bit codes. Bytes of the same weight stand together, as the upper ones are mostly 0."""
+    return zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+
+
 def word_table(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every distinct word of the texts with its number of places ``n`` and its ``ids`` in 16 bits each."""
     split, saved = splitter(tokenizer), tokenizer.to_str()
@@ -112,17 +121,22 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         if room < 0:
             break
         lowest = row.level
-    frequent = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in table.filter(F.col("level") >= lowest).collect()})
-    split, gap = splitter(tokenizer), np.array(OPEN, "<u2").tobytes()
+    chosen = sorted(table.filter(F.col("level") >= lowest).collect(), key=lambda r: (-r.n, r.word))
+    # A frequent word travels as its rank, every other one as the number of ranks.
+    ranks = spark.sparkContext.broadcast({r.word: i for i, r in enumerate(chosen)})
+    coded_words = spark.sparkContext.broadcast((b"".join(r.ids for r in chosen), [len(r.ids) // 2 for r in chosen]))
+    split, n_ranks = splitter(tokenizer), len(chosen)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, pack = frequent.value.get, zstandard.ZstdCompressor(level=1).compress
+        rank = ranks.value.get
         for batch in common.text_chunks(batches, "text"):
-            ids = [pack(b"".join(map(ids_of, split(t), repeat(gap)))) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.binary())], ["doc_id", "text_key", "packed"])
+            codes = [np.fromiter(map(rank, split(t), repeat(n_ranks)), "<u4") for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(map(pack, codes), pa.binary())], ["doc_id", "text_key", "packed"]
+            )
 
     def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
+        known = ranks.value
         for batch in common.text_chunks(batches, "text"):
             rows, words, places = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
@@ -134,26 +148,31 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(words, pa.string()), pa.array(places, pa.int32())], ["doc_id", "text_key", "word", "place"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        ids, sizes = np.frombuffer(coded_words.value[0], "<u2"), np.array(coded_words.value[1], np.int64)
         for batch in batches:
-            for rows in common.slices(batch, [len(x) for x in batch.column("packed").to_pylist()]):
-                done = []
-                for packed, found in zip(rows.column("packed").to_pylist(), rows.column("found").to_pylist()):
-                    ids = np.frombuffer(unpack(packed), "<u2")
-                    if found:
-                        parts = np.split(ids, np.flatnonzero(ids == OPEN))
-                        coded = [np.frombuffer(x["ids"], "<u2") for x in sorted(found, key=lambda x: x["place"])]
-                        ids = np.concatenate([parts[0], *(a for word, part in zip(coded, parts[1:]) for a in (word, part[1:]))])
-                    done.append(ids.astype("<u4").tobytes())
+            for rows in common.slices(batch, [8 * len(x) for x in batch.column("packed").to_pylist()]):
+                texts = [unpack(x) for x in rows.column("packed").to_pylist()]
+                codes = np.concatenate(texts).astype(np.int64)
+                # The open words of all texts, in order, continue the list of ranks.
+                joined = rows.column("found").flatten().field("ids").to_pylist()
+                codes[codes == n_ranks] += np.arange(len(joined))
+                pool = np.concatenate((ids, np.frombuffer(b"".join(joined), "<u2")))
+                length = np.concatenate((sizes, np.array([len(x) // 2 for x in joined], np.int64)))
+                begin = (np.cumsum(length) - length)[codes]
+                length = length[codes]
+                ends = np.concatenate(([0], np.cumsum(length)))
+                found = pool[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])].astype("<u4")
+                bounds = ends[np.cumsum([0, *map(len, texts)])]
+                done = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(done, pa.binary())], ["doc_id", "ids"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    coded = texts.mapInArrow(encode, "doc_id long, text_key long, packed binary")
-    places = texts.mapInArrow(open_words, "doc_id long, text_key long, word string, place int")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_key"))
+    coded = texts.mapInArrow(encode, "doc_id long, text_key int, packed binary")
+    places = texts.mapInArrow(open_words, "doc_id long, text_key int, word string, place int")
     rest = table.filter(F.col("level") < lowest).select("word", "ids")
     # A set, as repeated rows name the same places again.
     found = places.join(rest, "word").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.collect_set(F.struct("place", "ids")).alias("found")
+        F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("found")
     )
     joined = coded.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     return joined.select("doc_id", "packed", "found").mapInArrow(fill, "doc_id long, ids binary")
