@@ -1,10 +1,10 @@
 """Byte-pair encoding of a corpus through a table of its distinct words, and back.
 
 A tokenizer that drops white space encodes every word by itself, so each distinct word needs to be encoded
-only once, however often it occurs. The words are counted, encoded into a table, and their ids joined back
-by their position in each text. Frequent words make up nearly all positions; as many of them as fit a fixed
-number of bytes are sent to all tasks. All other words are joined by key: they are left open in the text's
-ids, and none of them is frequent enough to crowd one task.
+only once, however often it occurs, and its ids are joined back by their position in each text. Frequent
+words make up nearly all positions; as many of them as fit a fixed number of bytes form a table that all tasks
+hold. All other words are left open in the text, meet by word to be encoded, and return to their places; none
+of them is frequent enough to crowd one task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from shoplens.llm import common
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Bytes of words and ids that every task may hold; as a table in memory they take about ten times as much.
+#: Bytes of frequent words and their ids that every task may hold; in memory they take about ten times as much.
 FREQUENT_BYTES = 6_000_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
@@ -75,33 +75,64 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
 
 
-def word_table(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every distinct word of the texts with its number of places ``n`` and its ``ids`` in 16 bits each."""
-    split, saved = splitter(tokenizer), tokenizer.to_str()
+def encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function for use in tasks that gives words their ids in 16 bits each."""
+    saved, own = tokenizer.to_str(), []
+
+    def encode(words: list[str]) -> list[bytes]:
+        if not own:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            own.append(Tokenizer.from_str(saved))
+        return [np.array(x.ids, "<u2").tobytes() for x in own[0].encode_batch(words, add_special_tokens=False)]
+
+    return encode
+
+
+def repeated_words(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Words of the texts with the number of their places, ``n``.
+
+    Only words that some task sees twice are listed, and a count misses one place at most for each task. So
+    the many words that stand in one text alone are not shuffled, and no frequent word is missed.
+    """
+    split = splitter(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+        def repeated() -> pa.RecordBatch:
+            twice = {w: n for w, n in found.items() if n > 1}
+            return pa.RecordBatch.from_arrays([pa.array(twice, pa.string()), pa.array(twice.values(), pa.int64())], ["word", "n"])
 
         found: Counter[str] = Counter()
         for batch in common.text_chunks(batches, "text"):
             for text in batch.column("text").to_pylist():
                 found.update(split(text))
             if len(found) > COUNTED_WORDS:
-                yield counted()
+                yield repeated()
                 found = Counter()
-        yield counted()
+        yield repeated()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(saved)
+    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(documents: DataFrame, tokenizer: Tokenizer) -> list[tuple[str, bytes]]:
+    """The most frequent words with their ids, as many as ``FREQUENT_BYTES`` hold."""
+    words = common.written(repeated_words(documents, tokenizer)).withColumn("level", F.floor(F.log2("n") * 4))
+    # A count of n falls into one of at most 256 levels. Ids take two bytes for each few letters.
+    levels = words.groupBy("level").agg(F.sum(F.octet_length("word") * 2).alias("bytes")).collect()
+    room, lowest = FREQUENT_BYTES, float("inf")
+    for row in sorted(levels, reverse=True):
+        room -= row.bytes
+        if room < 0:
+            break
+        lowest = row.level
+    encode = encoder(tokenizer)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = own.encode_batch(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(x.ids, "<u2").tobytes() for x in coded], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), ids], ["word", "n", "ids"])
+            ids = pa.array(encode(batch.column("word").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
 
-    words = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return words.mapInArrow(encode, "word string, n long, ids binary")
+    chosen = words.filter(F.col("level") >= lowest).select("word", "n").mapInArrow(coded, "word string, n long, ids binary")
+    return [(r.word, bytes(r.ids)) for r in sorted(chosen.collect(), key=lambda r: (-r.n, r.word))]
 
 
 def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -111,28 +142,18 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     and splits letters, digits and signs. Only ``doc_id`` and ``text`` are read. Null and empty texts have no ids;
     repeated rows and null ids come back as they are.
     """
-    spark = documents.sparkSession
-    table = common.written(word_table(documents, tokenizer)).withColumn("level", F.floor(F.log2("n") * 4))
-    # A count of n falls into one of at most 256 levels.
-    levels = table.groupBy("level").agg(F.sum(F.octet_length("word") + F.octet_length("ids")).alias("bytes")).collect()
-    room, lowest = FREQUENT_BYTES, float("inf")
-    for row in sorted(levels, reverse=True):
-        room -= row.bytes
-        if room < 0:
-            break
-        lowest = row.level
-    chosen = sorted(table.filter(F.col("level") >= lowest).collect(), key=lambda r: (-r.n, r.word))
+    context, chosen = documents.sparkSession.sparkContext, frequent_words(documents, tokenizer)
     # A frequent word travels as its rank, every other one as the number of ranks.
-    ranks = spark.sparkContext.broadcast({r.word: i for i, r in enumerate(chosen)})
-    coded_words = spark.sparkContext.broadcast((b"".join(r.ids for r in chosen), [len(r.ids) // 2 for r in chosen]))
-    split, n_ranks = splitter(tokenizer), len(chosen)
+    ranks = context.broadcast({word: i for i, (word, _) in enumerate(chosen)})
+    coded_words = context.broadcast((b"".join(ids for _, ids in chosen), [len(ids) // 2 for _, ids in chosen]))
+    split, encode_words, n_ranks = splitter(tokenizer), encoder(tokenizer), len(chosen)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = ranks.value.get
         for batch in common.text_chunks(batches, "text"):
             codes = [np.fromiter(map(rank, split(t), repeat(n_ranks)), "<u4") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(map(pack, codes), pa.binary())], ["doc_id", "text_key", "packed"]
+                [*batch.drop_columns("text").columns, pa.array(map(pack, codes), pa.binary())], ["doc_id", "key", "check", "packed"]
             )
 
     def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +165,14 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 rows += [i] * len(missing)
                 words += missing
                 places += range(len(missing))
-            keys = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(words, pa.string()), pa.array(places, pa.int32())], ["doc_id", "text_key", "word", "place"])
+            keys = batch.select(["key", "check"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(words, pa.string()), pa.array(places, pa.int32())], ["key", "check", "word", "place"])
+
+    def encode_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").dictionary_encode()
+            ids = pa.array(encode_words(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+            yield pa.RecordBatch.from_arrays([*batch.select(["key", "check", "place"]).columns, ids], ["key", "check", "place", "ids"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes = np.frombuffer(coded_words.value[0], "<u2"), np.array(coded_words.value[1], np.int64)
@@ -166,16 +193,19 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 done = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(done, pa.binary())], ["doc_id", "ids"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("text_key"))
-    coded = texts.mapInArrow(encode, "doc_id long, text_key int, packed binary")
-    places = texts.mapInArrow(open_words, "doc_id long, text_key int, word string, place int")
-    rest = table.filter(F.col("level") < lowest).select("word", "ids")
-    # A set, as repeated rows name the same places again.
-    found = places.join(rest, "word").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("found")
+    # Rows with the same id and text share their key, and so do their open words.
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
+        F.hash("text").alias("check"),
+        "text",
     )
-    joined = coded.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-    return joined.select("doc_id", "packed", "found").mapInArrow(fill, "doc_id long, ids binary")
+    coded = texts.mapInArrow(encode, "doc_id long, key long, check int, packed binary")
+    places = texts.mapInArrow(open_words, "key long, check int, word string, place int")
+    # All places of a word meet in one task and follow each other there, so it is encoded once.
+    found = places.repartition("word").sortWithinPartitions("word").mapInArrow(encode_open, "key long, check int, place int, ids binary")
+    found = found.groupBy("key", "check").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("found"))
+    return coded.join(found, ["key", "check"], "left").select("doc_id", "packed", "found").mapInArrow(fill, "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
