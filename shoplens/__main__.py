@@ -27,7 +27,7 @@ def analyses() -> dict:
         "load_users", "load_events", "load_orders", "load_raw_tables", "sessionize_events", "build_funnel_sessions",
         "build_cohort_retention", "export_funnel_metrics", "export_cohort_retention", "export_ab_test_summary",
         "quarantine_invalid_events", "table_counts", "nightly_refresh", "validate_loaded_tables", "materialize_tables",
-        "build_star_schema", "reconcile_orders_with_events", "ab_test_report",
+        "build_star_schema", "build_shopper_profiles", "reconcile_orders_with_events", "ab_test_report",
     ):
         names[n] = getattr(jobs, n)
     from shoplens.streaming import monitor, sessions

@@ -338,32 +338,37 @@ def ab_test_report(pop: DataFrame, alpha: float = 0.05, z_crit: float = Z_975) -
     )
 
 
-def experiment_scorecard(funnel: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Revenue, order value and payment failures per arm, overall and by device, source and country.
+def session_sales(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """``sessions`` with the ``orders`` their shoppers placed in them, the ``failed_orders`` among these and the paid ``revenue``.
 
-    A checkout session's orders are those its shopper placed between its first and last event.
-    Orders meet sessions by (shopper, hour), so no order is compared with all sessions of its
-    shopper.  Sessions are then folded into one row per combination of device, source, country and
-    arm, and every dimension is a sum over those few rows; so each adds up to the ``all`` rows.
+    An order belongs to the session whose first and last event enclose it.  Orders meet sessions by
+    (shopper, hour), so no order is compared with all sessions of its shopper.  ``revenue`` is null
+    where nothing was paid.
     """
-    details = ("device", "source", "session_start_ts", "session_end_ts")
-    hours = session_hours(experiment_population(funnel, keep=details))
     sales = with_slice(orders).select(
-        F.col("user_id").alias("_buyer"), F.col("_slice").alias("_hour"), "ts", "price", "payment_status"
+        F.col("user_id").alias("_buyer"), F.col("_slice").alias("_hour"), F.col("ts").alias("_ts"), "price", "payment_status"
     )
     placed = (
         (F.col("user_id") == F.col("_buyer"))
         & (F.col("_slice") == F.col("_hour"))
-        & F.col("ts").between(F.col("session_start_ts"), F.col("session_end_ts"))
+        & F.col("_ts").between(F.col("session_start_ts"), F.col("session_end_ts"))
     )
     paid = F.when(F.col("payment_status") == "success", F.col("price").cast("decimal(38,6)"))
-    sessions = hours.join(sales, placed, "left").groupBy(
-        "user_id", "session_index", "variant", "has_purchase", "device", "source"
-    ).agg(
-        F.count("ts").alias("orders"),
+    return session_hours(sessions).join(sales, placed, "left").groupBy(*sessions.columns).agg(
+        F.count("_ts").alias("orders"),
         F.count_if(F.col("payment_status") == "failed").alias("failed_orders"),
         F.sum(paid).alias("revenue"),
     )
+
+
+def experiment_scorecard(funnel: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Revenue, order value and payment failures per arm, overall and by device, source and country.
+
+    Sessions are folded into one row per combination of device, source, country and arm, and every
+    dimension is a sum over those few rows; so each adds up to the ``all`` rows.
+    """
+    details = ("device", "source", "session_start_ts", "session_end_ts")
+    sessions = session_sales(experiment_population(funnel, keep=details), orders)
     totals = ("sessions", "purchases", "orders", "failed_orders", "revenue")
     per_shopper = sessions.groupBy("user_id", "variant", "device", "source").agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -397,6 +402,107 @@ def experiment_scorecard(funnel: DataFrame, orders: DataFrame, users: DataFrame)
     )
 
 
+def monitor_rollout(funnel: DataFrame, orders: DataFrame, least_days: int = 2, failure_factor: tuple = (3, 2)) -> DataFrame:
+    """A launched variant day by day against the control arm of the same test, with alarms.
+
+    The baselines are the conversion and payment failure rates of all control sessions of the test.
+    ``days_below`` counts the calendar days in a row, up to this one, on which the variant converted
+    below its baseline; from ``least_days`` on that is an alarm.  So is a failure rate over
+    ``failure_factor`` (a fraction) times its baseline.  Rates are compared as exact fractions, and a
+    missing rate or baseline raises no alarm.  After the first aggregation there is one row per test, arm and day.
+    """
+    details = ("ab_test_id", "session_start_ts", "session_end_ts")
+    tested = experiment_population(funnel, keep=details).where(F.col("ab_test_id").isNotNull())
+    daily = session_sales(tested, orders).groupBy("ab_test_id", "variant", F.to_date("session_start_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("has_purchase").alias("purchases"),
+        *[F.sum(c).alias(c) for c in ("orders", "failed_orders", "revenue")],
+    )
+    counts = ("sessions", "purchases", "orders", "failed_orders")
+    control = daily.where(F.col("variant") == CONTROL).groupBy("ab_test_id").agg(*[F.sum(c).alias(f"base_{c}") for c in counts])
+    days = daily.where(F.col("variant") == VARIANT).join(control, "ab_test_id", "left")
+    below = F.col("purchases") * F.col("base_sessions") < F.col("base_purchases") * F.col("sessions")
+    times, per = failure_factor
+    failing = (F.col("orders") > 0) & (F.col("base_orders") > 0) & (
+        F.col("failed_orders") * F.col("base_orders") * per > F.col("base_failed_orders") * F.col("orders") * times
+    )
+    days = days.withColumn("_below", F.coalesce(below, F.lit(False)))
+    # Days in a row share the day before their first one.
+    rank = F.row_number().over(Window.partitionBy("ab_test_id", "_below").orderBy("day"))
+    in_a_row = F.row_number().over(Window.partitionBy("ab_test_id", "_below", "_since").orderBy("day"))
+    days = days.withColumn("_since", F.date_sub("day", rank)).withColumn(
+        "days_below", F.when(F.col("_below"), in_a_row).otherwise(0).cast("long")
+    )
+    return days.select(
+        "ab_test_id",
+        "day",
+        "sessions",
+        _div(F.col("purchases"), F.col("sessions")).alias("conversion_rate"),
+        (F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)) / F.col("sessions")).alias("revenue_per_session"),
+        _div(F.col("failed_orders"), F.col("orders")).alias("failure_rate"),
+        "days_below",
+        (F.col("days_below") >= least_days).alias("conversion_alarm"),
+        F.coalesce(failing, F.lit(False)).alias("failure_alarm"),
+    )
+
+
+# Each metric is the ratio of two sums over an arm's shoppers.
+SHOPPER_METRICS = {
+    "conversion": ("purchases", "sessions"),
+    "revenue_per_session": ("revenue", "sessions"),
+    "avg_order_value": ("revenue", "orders"),
+}
+
+
+def experiment_metric_tests(funnel: DataFrame, orders: DataFrame, z_crit: float = round(Z_975, 9)) -> DataFrame:
+    """Conversion, revenue per checkout and order value of the two arms, with shoppers as independent units.
+
+    Arms are assigned per shopper, so a shopper's sessions are not independent.  Each metric is a ratio of
+    sums over shoppers, and its variance follows from how far each shopper departs from the arm's ratio
+    (the delta method).  A shopper seen in both arms is a unit of each.  All three metrics are always
+    listed; a figure that would divide by zero is null.
+    """
+    pop = experiment_population(funnel, keep=("session_start_ts", "session_end_ts"))
+    sessions = session_sales(pop.where(F.col("variant").isin(CONTROL, VARIANT)), orders)
+    units = sessions.groupBy("user_id", "variant").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("has_purchase").alias("purchases"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    ratios = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(y).cast("double").alias("y"), F.col(x).cast("double").alias("x"))
+        for m, (y, x) in SHOPPER_METRICS.items()
+    ])
+    rows = units.select("variant", F.inline(ratios))
+    arm = ["metric", "variant"]
+    values = rows.groupBy(*arm).agg(F.count(F.lit(1)).alias("k"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"))
+    values = values.withColumn("value", _div(F.col("sum_y"), F.col("sum_x")))
+    # Two arms and three metrics: six rows at most.
+    spread = rows.join(F.broadcast(values), arm).groupBy(*arm, "k", "sum_x", "value").agg(
+        F.sum(F.pow(F.col("y") - F.col("value") * F.col("x"), 2)).alias("squares")
+    )
+    variance = _div(F.col("k"), F.col("k") - 1) * _div(F.col("squares"), F.pow("sum_x", F.lit(2)))
+
+    def of(name: str, column):
+        return F.max(F.when(F.col("variant") == name, column))
+
+    names = funnel.sparkSession.createDataFrame([(m,) for m in SHOPPER_METRICS], "metric string")
+    both = names.join(spread, "metric", "left").groupBy("metric").agg(
+        *[F.coalesce(of(a, F.col("k")), F.lit(0)).alias(f"{a}_shoppers") for a in (CONTROL, VARIANT)],
+        *[of(a, F.col("value")).alias(f"{a}_value") for a in (CONTROL, VARIANT)],
+        F.sqrt(of(CONTROL, variance) + of(VARIANT, variance)).alias("standard_error"),
+    )
+    both = both.withColumn("difference", F.col("variant_value") - F.col("control_value"))
+    margin = F.col("standard_error") * z_crit
+    return both.select(
+        "metric", "control_shoppers", "variant_shoppers", "control_value", "variant_value", "difference", "standard_error",
+        (F.col("difference") - margin).alias("ci_lower"),
+        (F.col("difference") + margin).alias("ci_upper"),
+        (F.abs("difference") > margin).alias("is_significant"),
+    )
+
+
 # Standard normal quantiles for two-sided alpha 0.05 and power 0.8.
 Z_POWER_80 = 0.8416212335729143
 DETECTABLE_LIFTS = [0.005, 0.01, 0.02, 0.03, 0.05]

@@ -10,11 +10,11 @@ session rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.rates import pct, ratio
-from shoplens.functions.timecols import hour_label, minutes_between, week_start
+from shoplens.functions.timecols import hour_label, minutes_between, month_start, week_start
 
 STEPS = ("visit", "product_view", "add_to_cart", "checkout", "purchase")
 UNKNOWN = "unknown"
@@ -356,3 +356,49 @@ def session_duration_distribution(funnel: DataFrame) -> DataFrame:
         F.sum("has_purchase").cast("long").alias("purchasing_sessions"),
     )
     return g.select("*", ratio("purchasing_sessions", "sessions").alias("purchase_rate"))
+
+
+def explain_conversion_changes(funnel: DataFrame) -> DataFrame:
+    """Each month's change in purchase conversion, split over segments of source and device.
+
+    ``rate_effect`` is what a segment's own change of conversion adds, ``mix_effect`` what its change of
+    traffic share adds.  Over a month's segments both together make the change of the overall rate.  A
+    new or vanished segment has no change of its own.  Months whose preceding calendar month has no
+    sessions, or that have none themselves, are left out.
+
+    Every count is entered for its own month and, as the previous one, for the month after, so one
+    aggregation brings both together without a join.
+    """
+    month = month_start("session_start_ts")
+    counts = funnel.groupBy(month.alias("_month"), "source", "device").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("has_purchase").alias("_x")
+    )
+    entries = F.array(
+        F.struct(F.col("_month").alias("month_start"), F.lit(True).alias("_now")),
+        F.struct(F.add_months("_month", 1).alias("month_start"), F.lit(False).alias("_now")),
+    )
+
+    def total(column: str, now: bool):
+        return F.coalesce(F.sum(F.when(F.col("_now") == now, F.col(column))), F.lit(0)).cast("long")
+
+    segments = counts.select("source", "device", "_n", "_x", F.inline(entries)).groupBy("month_start", "source", "device").agg(
+        total("_n", True).alias("sessions"), total("_n", False).alias("previous_sessions"),
+        total("_x", True).alias("_x"), total("_x", False).alias("_x0"),
+    )
+    # A month has a row for each source and device.
+    whole = Window.partitionBy("month_start")
+    segments = segments.select(
+        "*", *[F.sum(c).over(whole).alias(f"_all_{c}") for c in ("sessions", "previous_sessions", "_x0")]
+    ).where((F.col("_all_sessions") > 0) & (F.col("_all_previous_sessions") > 0))
+    rate = F.col("_x") / F.nullif("sessions", F.lit(0))
+    previous = F.col("_x0") / F.nullif("previous_sessions", F.lit(0))
+    share = F.col("sessions") / F.col("_all_sessions")
+    moved = share - F.col("previous_sessions") / F.col("_all_previous_sessions")
+    before = F.coalesce(previous, rate)
+    return segments.select(
+        "month_start", "source", "device", "sessions", "previous_sessions",
+        rate.alias("conversion_rate"),
+        previous.alias("previous_rate"),
+        (moved * (before - F.col("_all__x0") / F.col("_all_previous_sessions"))).alias("mix_effect"),
+        (share * (F.coalesce(rate, previous) - before)).alias("rate_effect"),
+    )

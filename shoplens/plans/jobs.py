@@ -23,6 +23,7 @@ from shoplens.operators import experiments as ex
 from shoplens.operators import funnel as fu
 from shoplens.operators import quality as qa
 from shoplens.operators import star
+from shoplens.operators.profiles import shopper_profiles
 from shoplens.operators.quality import retention_bounds_check
 from shoplens.operators.sessions import sessionize
 from shoplens.sources import raw
@@ -192,6 +193,13 @@ class Refresh:
                 raise ValueError(f"{fact} has keys without exactly one row of the dimension by {key}: {wrong}")
         return sales
 
+    def shopper_profiles(self) -> DataFrame:
+        """Store one profile per shopper."""
+        self.check_inputs()
+        users, events, funnel = self.users(), self.events(), self.funnel_sessions()
+        orders = raw.distinct_orders(self.spark, self.raw_dir, self.fmt)
+        return self._stored("shopper_profiles", lambda: shopper_profiles(users, events, funnel, orders), order_by=("user_id",))
+
     def reconciliation(self) -> DataFrame:
         """Store the moments at which purchase events and orders disagree, and log their number per problem."""
         self.check_inputs()
@@ -279,6 +287,11 @@ def build_star_schema(spark: SparkSession, raw_dir: str, store: TableStore | Non
     return Refresh(spark, raw_dir, store).star_schema()
 
 
+def build_shopper_profiles(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store and return one profile per shopper."""
+    return Refresh(spark, raw_dir, store).shopper_profiles()
+
+
 def reconcile_orders_with_events(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store and return the moments at which purchase events and orders disagree."""
     return Refresh(spark, raw_dir, store).reconciliation()

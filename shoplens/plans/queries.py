@@ -360,6 +360,16 @@ def experiment_scorecard(spark, raw_dir):
     )
 
 
+def monitor_rollout(spark, raw_dir):
+    """A launched variant day by day against the control arm, with rollback alarms."""
+    return ex.monitor_rollout(funnel_sessions(spark, raw_dir), distinct_orders(spark, raw_dir))
+
+
+def experiment_metric_tests(spark, raw_dir):
+    """Conversion, revenue per checkout and order value between the arms, shoppers as units."""
+    return ex.experiment_metric_tests(funnel_sessions(spark, raw_dir), distinct_orders(spark, raw_dir))
+
+
 def bootstrap_uplift(spark, raw_dir):
     """10,000 bootstrap replicates of the conversion uplift."""
     return uplifts(spark, raw_dir)
@@ -550,6 +560,11 @@ def session_duration_distribution(spark, raw_dir):
 # -- journeys and channels ------------------------------------------------------------------------
 
 
+def explain_conversion_changes(spark, raw_dir):
+    """Each month's change in conversion, split into changed rates and changed traffic by source and device."""
+    return fu.explain_conversion_changes(funnel_sessions(spark, raw_dir))
+
+
 def funnel_transitions(spark, raw_dir):
     """What shoppers do after each step of a session, how soon, and where they leave."""
     return jo.funnel_transitions(events(spark, raw_dir, ("user_id", "event_type", "ts")))

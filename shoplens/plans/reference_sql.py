@@ -853,6 +853,78 @@ SELECT section, item, count, CAST(total AS BIGINT) AS total,
        CASE WHEN total = 0 THEN 0.0 ELSE {_pct('count', 'CAST(total AS BIGINT)')} END AS pct
 FROM lines"""
 
+_SALES = """
+, sales AS (SELECT DISTINCT * FROM shop_orders),
+p AS (
+  SELECT fs.user_id, fs.session_index, any_value(fs.variant) AS variant, any_value(fs.has_purchase) AS bought,
+         any_value(fs.ab_test_id) AS ab_test_id, any_value(CAST(fs.session_start_ts AS DATE)) AS day, count(s.order_id) AS orders,
+         count(*) FILTER (WHERE s.payment_status = 'failed') AS failed,
+         COALESCE(sum(s.price) FILTER (WHERE s.payment_status = 'success'), 0) AS revenue
+  FROM fs LEFT JOIN sales s ON s.user_id = fs.user_id AND s.ts BETWEEN fs.session_start_ts AND fs.session_end_ts
+  WHERE fs.has_checkout = 1 AND fs.variant IS NOT NULL GROUP BY 1, 2)"""
+
+MONITOR_ROLLOUT_SQL = _with(_EVENTS, _SESSIONS) + _SALES + """
+, base AS (SELECT ab_test_id, sum(bought) AS bx, count(*) AS bn, sum(failed) AS bf, sum(orders) AS bo
+          FROM p WHERE variant = 'control' GROUP BY 1),
+d AS (SELECT ab_test_id, day, count(*) AS n, sum(bought) AS x, sum(orders) AS o, sum(failed) AS f, sum(revenue) AS revenue
+      FROM p WHERE variant = 'variant' AND ab_test_id IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT d.*, bf, bo, COALESCE(x * bn < bx * n, false) AS below FROM d LEFT JOIN base USING (ab_test_id)),
+-- a run goes back to the last day before which there is no row below the baseline
+r AS (SELECT j.*, CASE WHEN NOT below THEN 0 ELSE day - (
+        SELECT max(a.day) FROM j a WHERE a.ab_test_id = j.ab_test_id AND a.below AND a.day <= j.day
+          AND NOT EXISTS (SELECT 1 FROM j b WHERE b.ab_test_id = a.ab_test_id AND b.below AND b.day = a.day - 1)) + 1 END AS days_below
+      FROM j)
+SELECT ab_test_id, day, n AS sessions, x / n AS conversion_rate, revenue / n AS revenue_per_session,
+       f / NULLIF(o, 0) AS failure_rate, days_below, days_below >= 2 AS conversion_alarm,
+       COALESCE(o > 0 AND bo > 0 AND 2 * f * bo > 3 * bf * o, false) AS failure_alarm
+FROM r"""
+
+EXPERIMENT_METRIC_TESTS_SQL = _with(_EVENTS, _SESSIONS) + _SALES + """
+, u AS (SELECT user_id, variant, count(*) AS n, sum(bought) AS x, sum(orders) AS o, sum(revenue) AS r
+        FROM p WHERE variant IN ('control', 'variant') GROUP BY 1, 2),
+m AS (SELECT 'conversion' AS metric, variant, x AS y, n AS x FROM u UNION ALL
+      SELECT 'revenue_per_session', variant, r, n FROM u UNION ALL SELECT 'avg_order_value', variant, r, o FROM u),
+a AS (SELECT metric, variant, count(*) AS k, sum(y) / NULLIF(sum(x), 0) AS ratio, sum(x) AS sx FROM m GROUP BY 1, 2),
+v AS (SELECT metric, variant, any_value(k) AS k, any_value(ratio) AS ratio,
+             any_value(k) / NULLIF(any_value(k) - 1, 0) * sum((y - ratio * x) ** 2) / NULLIF(any_value(sx) ** 2, 0) AS var
+      FROM m JOIN a USING (metric, variant) GROUP BY 1, 2),
+b AS (SELECT metric, c.k AS control_shoppers, t.k AS variant_shoppers, c.ratio AS control_value, t.ratio AS variant_value,
+             t.ratio - c.ratio AS difference, sqrt(c.var + t.var) AS standard_error
+      FROM v c JOIN v t USING (metric) WHERE c.variant = 'control' AND t.variant = 'variant')
+SELECT *, difference - 1.959963985 * standard_error AS ci_lower, difference + 1.959963985 * standard_error AS ci_upper,
+       abs(difference) > 1.959963985 * standard_error AS is_significant
+FROM b"""
+
+EXPLAIN_CONVERSION_CHANGES_SQL = _with(_EVENTS, _SESSIONS) + """
+, g AS (SELECT CAST(date_trunc('month', session_start_ts) AS DATE) AS m, source, device, count(*) AS n, sum(has_purchase) AS x
+        FROM fs GROUP BY 1, 2, 3),
+t AS (SELECT m, sum(n) AS n, sum(x) AS x FROM g GROUP BY 1),
+pairs AS (SELECT a.m, b.m AS m0, a.n AS all_n, b.n AS all_n0, b.x / b.n AS c0 FROM t a JOIN t b ON b.m = a.m - INTERVAL 1 MONTH),
+segments AS (SELECT DISTINCT pairs.*, g.source, g.device FROM pairs JOIN g ON g.m IN (pairs.m, pairs.m0)),
+s AS (
+  SELECT z.*, COALESCE(a.n, 0) AS n, COALESCE(b.n, 0) AS n0, a.x / a.n AS r, b.x / b.n AS r0
+  FROM segments z
+  LEFT JOIN g a ON a.m = z.m AND a.source IS NOT DISTINCT FROM z.source AND a.device IS NOT DISTINCT FROM z.device
+  LEFT JOIN g b ON b.m = z.m0 AND b.source IS NOT DISTINCT FROM z.source AND b.device IS NOT DISTINCT FROM z.device)
+SELECT m AS month_start, source, device, n AS sessions, n0 AS previous_sessions, r AS conversion_rate, r0 AS previous_rate,
+       (n / all_n - n0 / all_n0) * (COALESCE(r0, r) - c0) AS mix_effect, n / all_n * (COALESCE(r, r0) - COALESCE(r0, r)) AS rate_effect
+FROM s"""
+
+SHOPPER_PROFILES_SQL = _with(f"\ncrawlers AS ({CRAWLER_ACCOUNTS_SQL})", _EVENTS, _SESSIONS) + """
+, o AS (SELECT DISTINCT * FROM shop_orders),
+ids AS (SELECT user_id FROM shop_users UNION SELECT user_id FROM e_clean UNION SELECT user_id FROM o),
+seen AS (SELECT user_id, max(ts) AS last_seen_ts FROM e_clean GROUP BY 1),
+named AS (SELECT user_id, product_category, count(*) AS n FROM e_clean WHERE product_category IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT DISTINCT ON (user_id) user_id, product_category FROM named ORDER BY user_id, n DESC, product_category),
+visits AS (SELECT user_id, count(*) AS n FROM fs GROUP BY 1),
+ok AS (SELECT user_id, count(*) AS n, sum(price) AS revenue, min(ts) AS f, max(ts) AS l FROM o WHERE payment_status = 'success' GROUP BY 1)
+SELECT ids.user_id, u.signup_date, u.country, u.loyalty_tier, COALESCE(visits.n, 0) AS sessions, last_seen_ts,
+       top.product_category AS top_category, COALESCE(ok.n, 0) AS orders, COALESCE(ok.revenue, 0) AS revenue, ok.f AS first_order_ts,
+       ok.l AS last_order_ts, (epoch_us(ok.l) - epoch_us(ok.f)) / 86400000000.0 / NULLIF(ok.n - 1, 0) AS avg_days_between_orders,
+       ids.user_id IN (SELECT user_id FROM crawlers) AS is_crawler
+FROM ids LEFT JOIN shop_users u USING (user_id) LEFT JOIN seen USING (user_id) LEFT JOIN top USING (user_id)
+     LEFT JOIN visits USING (user_id) LEFT JOIN ok USING (user_id)"""
+
 REFERENCE_SQL.update(
     {
         "crawler_accounts": CRAWLER_ACCOUNTS_SQL,
@@ -864,5 +936,9 @@ REFERENCE_SQL.update(
         "build_star_schema": FACT_ORDERS_SQL,
         "reconcile_orders_with_events": RECONCILE_ORDERS_WITH_EVENTS_SQL,
         "validate_loaded_tables": LOADING_REPORT_SQL,
+        "monitor_rollout": MONITOR_ROLLOUT_SQL,
+        "experiment_metric_tests": EXPERIMENT_METRIC_TESTS_SQL,
+        "explain_conversion_changes": EXPLAIN_CONVERSION_CHANGES_SQL,
+        "build_shopper_profiles": SHOPPER_PROFILES_SQL,
     }
 )

@@ -20,7 +20,7 @@ LAZY["load_events"] = q.events
 LAZY["load_orders"] = q.orders
 LAZY["enrich_orders"] = q.orders
 LAZY["build_funnel_sessions"] = q.funnel_sessions
-LAZY.update({n: getattr(jobs, n) for n in ("build_star_schema", "reconcile_orders_with_events", "validate_loaded_tables")})
+LAZY.update({n: getattr(jobs, n) for n in ("build_star_schema", "build_shopper_profiles", "reconcile_orders_with_events", "validate_loaded_tables")})
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
