@@ -1,9 +1,7 @@
 """Streaming experiment monitor: daily checkout and purchase counts per test arm.
 
-Each micro-batch stores its tagged events (checkout or purchase with an arm)
-that no earlier batch delivered, and adds their counts to the days they fall on.
-Re-delivered events count once however late they arrive, and a batch that is
-run again after a stop changes nothing (see ``shoplens.streaming.days``).
+Only tagged events (checkout or purchase with an arm) are kept, a few percent of the clickstream.  Each call
+adds the files that have arrived and counts again, so re-delivered events count once however late they come.
 """
 
 from __future__ import annotations
@@ -12,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.rates import pct
-from shoplens.streaming.days import DayTable, add_events
-from shoplens.streaming.source import process_arrived, stream_root
+from shoplens.sources.store import TableStore
+from shoplens.streaming.source import EventTable, process_arrived, stream_root
 
 TAGGED = ("checkout", "purchase")
-TAGGED_EVENTS = "event_id string, event_type string, ab_test_id string, variant string, ts timestamp_ntz"
 
 
 def _with_rate(counts: DataFrame) -> DataFrame:
@@ -33,25 +30,10 @@ def daily_arm_counts(events: DataFrame) -> DataFrame:
     )
 
 
-class MonitorUpserter:
-    """Applies micro-batches of events to the stored daily counts under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        counts = daily_arm_counts(spark.createDataFrame([], TAGGED_EVENTS)).schema
-        self.events = DayTable(spark, f"{root}/events", TAGGED_EVENTS, day="ts", until="ts", adds=True)
-        self.counts = DayTable(spark, f"{root}/daily_arm_counts", counts, day="event_date", until="event_date")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull()).select(
-            "event_id", "event_type", "ab_test_id", "variant", "ts"
-        )
-        fresh = daily_arm_counts(add_events(self.events, tagged, batch_id))
-        days = {r["event_date"] for r in fresh.select("event_date").distinct().collect()}
-        stored = self.counts.read(d for d in self.counts.days(before=batch_id) if d["day"] in days)
-        total = stored.unionByName(fresh).groupBy("ab_test_id", "variant", "event_date").agg(
-            F.sum("checkouts").alias("checkouts"), F.sum("purchases").alias("purchases")
-        )
-        self.counts.write(_with_rate(total), batch_id)
+def tagged_events(events: DataFrame) -> DataFrame:
+    """Checkout and purchase events that carry an arm, with the columns the monitor needs."""
+    tagged = events.where(F.col("event_type").isin(*TAGGED) & F.col("variant").isNotNull())
+    return tagged.select("event_id", "event_type", "ab_test_id", "variant", "ts")
 
 
 def streaming_experiment_monitor(
@@ -62,6 +44,7 @@ def streaming_experiment_monitor(
     Naming ``root`` resumes the monitor kept there; without it all files are processed anew.
     """
     base = stream_root(spark, "experiment_monitor", root)
-    upserter = MonitorUpserter(spark, base)
-    process_arrived(spark, "experiment_monitor", source_dir, base, upserter, max_files)
-    return upserter.counts.read(upserter.counts.days())
+    events = process_arrived(spark, "experiment_monitor", source_dir, base, EventTable(spark, base, tagged_events), max_files)
+    store = TableStore(spark, base)
+    store.write(daily_arm_counts(events), "daily_arm_counts")
+    return store.read("daily_arm_counts")

@@ -1,111 +1,28 @@
 """Streaming sessionization and the live funnel dashboard table.
 
-Late and re-delivered events are the norm, so sessions are maintained exactly
-rather than with a watermark that would drop late rows.  Each micro-batch:
-
-1. stores the events that no earlier batch delivered;
-2. folds them into sessions with the batch sessionizer;
-3. merges these with the stored sessions of the days they can touch.  New
-   events only ever join sessions, so stored events are not read again;
-4. stores those days anew, and recomputes the dashboard rows of the same days.
-
-Tables are kept by day and never overwritten (see ``shoplens.streaming.days``),
-so a batch that is run again after a stop counts nothing twice.
+Late and re-delivered events are the norm, and a late event can merge or split sessions that were closed
+long ago.  So arriving events are added to a table, and each call derives the sessions from it with the
+batch sessionizer.  The result is stored as a new version of its table (see
+:mod:`shoplens.sources.store`), which replaces the last one once it is complete.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import longer_than
 from shoplens.operators import funnel as fu
-from shoplens.operators.sessions import SESSION_GAP_MINUTES
-from shoplens.sources import schemas
-from shoplens.streaming.days import DayTable, add_events
-from shoplens.streaming.source import process_arrived, stream_root
-
-_COUNTS = ("event_count", "purchase_events")
-_GREATEST = (*(f"has_{s}" for s in fu.STEPS), "source", "device", "ab_test_id", "variant")
-SESSIONS = (
-    "user_id long, session_start_ts timestamp_ntz, session_end_ts timestamp_ntz, event_count long, purchase_events long, "
-    + ", ".join(f"has_{s} int" for s in fu.STEPS)
-    + ", source string, device string, ab_test_id string, variant string, session_date date"
-)
-
-
-def _session_rows(events: DataFrame, gap_minutes: float) -> DataFrame:
-    f = fu.funnel_sessions_from_events(events, gap_minutes=gap_minutes)
-    return f.select(
-        "user_id",
-        "session_start_ts",
-        "session_end_ts",
-        F.col("total_events").alias("event_count"),
-        F.col("purchase_count").alias("purchase_events"),
-        *_GREATEST,
-        F.to_date("session_start_ts").alias("session_date"),
-    )
-
-
-def merge_sessions(sessions: DataFrame, gap_minutes: float) -> DataFrame:
-    """Join sessions of a shopper that overlap or lie no more than the gap apart.
+from shoplens.sources.store import TableStore
+from shoplens.streaming.source import EventTable, process_arrived, stream_root
 
-    The window sees sessions, not events: with a 30-minute gap at most 48 a day
-    and source for one shopper, however busy.
-    """
-    order = Window.partitionBy("user_id").orderBy("session_start_ts", "session_end_ts")
-    reach = F.max("session_end_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("_reach").isNull() | longer_than("_reach", "session_start_ts", gap_minutes), 1).otherwise(0)
-    numbered = (
-        sessions.withColumn("_reach", reach)
-        .withColumn("_opens", opens)
-        .withColumn("_number", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    merged = numbered.groupBy("user_id", "_number").agg(
-        F.min("session_start_ts").alias("session_start_ts"),
-        F.max("session_end_ts").alias("session_end_ts"),
-        *[F.sum(c).alias(c) for c in _COUNTS],
-        *[F.max(c).alias(c) for c in _GREATEST],
-    )
-    return merged.drop("_number").withColumn("session_date", F.to_date("session_start_ts"))
-
-
-class SessionUpserter:
-    """Applies micro-batches of events to the stored session (and funnel) tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, gap_minutes: float = SESSION_GAP_MINUTES, with_funnel: bool = False):
-        self.gap_minutes = gap_minutes
-        self.with_funnel = with_funnel
-        metrics = fu.funnel_metrics(spark.createDataFrame([], SESSIONS)).schema
-        self.events = DayTable(spark, f"{root}/events", schemas.EVENTS, day="ts", until="ts", adds=True)
-        self.sessions = DayTable(spark, f"{root}/sessions", SESSIONS, day="session_date", until="session_end_ts")
-        self.metrics = DayTable(spark, f"{root}/funnel_metrics", metrics, day="session_date", until="session_date")
 
-    def _touched(self, sessions: DataFrame) -> list:
-        """The days within the gap of any of ``sessions``, in order."""
-        gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(round(self.gap_minutes * 60, 6)).cast("decimal(18,6)"))
-        first, last = F.to_date(F.col("session_start_ts") - gap), F.to_date(F.col("session_end_ts") + gap)
-        return sorted(r["day"] for r in sessions.select(F.explode(F.sequence(first, last)).alias("day")).distinct().collect())
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = _session_rows(add_events(self.events, batch, batch_id), self.gap_minutes)
-        touched = self._touched(fresh)
-        if not touched:
-            return
-
-        def near(day) -> bool:
-            """Whether a session that starts on the stored day can reach a touched one."""
-            at = bisect_left(touched, day["day"])
-            return bool(day["rows"]) and at < len(touched) and touched[at] <= day["until"].date()
-
-        stored = [d for d in self.sessions.days(before=batch_id) if near(d)]
-        merged = merge_sessions(self.sessions.read(stored).unionByName(fresh), self.gap_minutes)
-        written = self.sessions.write(merged, batch_id, settled=[d["day"] for d in stored])
-        if self.with_funnel:
-            metrics = fu.funnel_metrics(self.sessions.read(written))
-            self.metrics.write(metrics, batch_id, settled=[d["day"] for d in written])
+def _refreshed(spark: SparkSession, name: str, source_dir: str, root: str | None, max_files: int | None, derive) -> DataFrame:
+    """Take in all files that have arrived, and store and return what ``derive`` makes of the sessions."""
+    base = stream_root(spark, name, root)
+    events = process_arrived(spark, name, source_dir, base, EventTable(spark, base), max_files)
+    store = TableStore(spark, base)
+    store.write(derive(fu.funnel_sessions_from_events(events)), name)
+    return store.read(name)
 
 
 def streaming_sessions(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -114,11 +31,13 @@ def streaming_sessions(spark: SparkSession, source_dir: str, root: str | None =
     Call it again with the same ``root`` as more files arrive: it resumes where
     the last run stopped.  Without ``root`` all files are processed anew.
     """
-    base = stream_root(spark, "sessions", root)
-    upserter = SessionUpserter(spark, base)
-    process_arrived(spark, "sessions", source_dir, base, upserter, max_files)
-    sessions = upserter.sessions.read(upserter.sessions.days())
-    return sessions.select("user_id", "session_start_ts", "session_end_ts", "event_count", "purchase_events")
+    def spans(funnel: DataFrame) -> DataFrame:
+        return funnel.select(
+            "user_id", "session_start_ts", "session_end_ts",
+            F.col("total_events").alias("event_count"), F.col("purchase_count").alias("purchase_events"),
+        )
+
+    return _refreshed(spark, "sessions", source_dir, root, max_files, spans)
 
 
 def streaming_funnel_metrics(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -126,7 +45,4 @@ def streaming_funnel_metrics(spark: SparkSession, source_dir: str, root: str | N
 
     ``root`` works as in :func:`streaming_sessions`.
     """
-    base = stream_root(spark, "funnel_metrics", root)
-    upserter = SessionUpserter(spark, base, with_funnel=True)
-    process_arrived(spark, "funnel_metrics", source_dir, base, upserter, max_files)
-    return upserter.metrics.read(upserter.metrics.days())
+    return _refreshed(spark, "funnel_metrics", source_dir, root, max_files, fu.funnel_metrics)

@@ -1,10 +1,12 @@
-"""The clickstream as a Structured Streaming source, and stream locations."""
+"""The clickstream as a Structured Streaming source, and the event table that it fills."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources import schemas
 from shoplens.sources.raw import blank_to_null, parse_product_id
@@ -16,7 +18,7 @@ def read_event_stream(spark: SparkSession, source_dir: str, pattern: str = "web_
 
     ``pattern`` may match single files and folders of part files.  Blanks become
     null and product ids are parsed as in batch loading; re-deliveries are
-    removed by the jobs that consume the stream.
+    removed when the event table is read.
     """
     reader = spark.readStream.schema(schemas.RAW_EVENTS)
     if max_files:
@@ -37,14 +39,40 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     return root.rstrip("/") if root else f"{checkpoint_root(spark)}/shoplens-streams/{name}/{uuid.uuid4().hex}"
 
 
-def process_arrived(spark: SparkSession, name: str, source_dir: str, root: str, apply_batch, max_files: int | None) -> None:
-    """Hand every event file that has arrived and was not handled yet to ``apply_batch``."""
+class EventTable:
+    """The events that a stream has delivered so far: plain Parquet under ``root``, by day.
+
+    Batches are only ever appended.  Copies of an event are equal in every column and count once when the
+    table is read, so it does not matter whether a copy was delivered again, or stored again because a
+    batch was stopped halfway and repeated.  Events without a time are left out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = lambda events: events):
+        self.spark, self.path, self.keep = spark, f"{root}/events", keep
+        empty = keep(spark.createDataFrame([], schemas.EVENTS))
+        self.schema = empty.schema
+        self.append(empty)  # makes the folder, so that a stream without files reads as no events
+
+    def append(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Store what the table keeps of one micro-batch."""
+        dated = self.keep(batch).where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+        # The hint spreads a crowded day over several tasks and joins quiet days into one.
+        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """Every event once."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames()).distinct()
+
+
+def process_arrived(spark: SparkSession, name: str, source_dir: str, root: str, events: EventTable, max_files: int | None) -> DataFrame:
+    """Add every event file that has arrived and was not handled yet to ``events``, and return all of them."""
     query = (
         read_event_stream(spark, source_dir, max_files=max_files)
-        .writeStream.foreachBatch(apply_batch)
+        .writeStream.foreachBatch(events.append)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .queryName(f"shoplens_{name}")
         .start()
     )
     query.awaitTermination()
+    return events.read()

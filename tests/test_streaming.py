@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import queries as q
 from shoplens.sources import schemas
-from shoplens.streaming import days, monitor, sessions as ss
+from shoplens.streaming import monitor, sessions as ss, source as stream
 
 SINCE = "2024-11-01 00:00:00"
 
@@ -107,46 +107,41 @@ def made_up_events(spark, *rows):
     )
 
 
-@pytest.mark.parametrize("stop", (0, 3, 4, 5, 9))
-def test_a_stop_at_any_write_changes_nothing(spark, monkeypatch, stop):
-    """The second batch joins sessions of two days and repeats an event; it stops at one write and is run again."""
-    first = made_up_events(
-        spark, ("a", 1, "2024-03-01 23:50:00", "visit"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("c", 2, "2024-03-02 09:00:00", "visit")
-    )
-    late = made_up_events(
-        spark, ("d", 1, "2024-03-02 00:15:00", "purchase"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("e", None, "2024-03-04 01:00:00", "visit")
-    )
-    root = tempfile.mkdtemp(prefix="shoplens-stop-")
-    jobs = [ss.SessionUpserter(spark, f"{root}/s", with_funnel=True), monitor.MonitorUpserter(spark, f"{root}/m")]
-    for job in jobs:
-        job(first, 0)
-    write, calls = days.DayTable.write, []
-
-    def failing(table, *args, **kwargs):
-        calls.append(table)
-        if len(calls) - 1 == stop // 2 and stop % 2 == 0:
-            raise InterruptedError
-        done = write(table, *args, **kwargs)
-        if len(calls) - 1 == stop // 2:
+@pytest.mark.parametrize("stored", (False, True))
+def test_a_stopped_batch_is_repeated_without_loss_or_copies(spark, monkeypatch, stored):
+    """The second file joins two sessions and repeats an event; its batch stops before or after it is stored."""
+    live, root = tempfile.mkdtemp(prefix="shoplens-stop-in-"), tempfile.mkdtemp(prefix="shoplens-stop-")
+
+    def deliver(name, *rows):
+        made_up_events(spark, *rows).withColumn("product_id", F.lit("")).withColumn("page", F.lit("home")).select(
+            *schemas.RAW_EVENTS.fieldNames()
+        ).coalesce(1).write.parquet(f"{live}/web_events_{name}")
+
+    deliver("first", ("a", 1, "2024-03-01 23:50:00", "visit"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("c", 2, "2024-03-02 09:00:00", "visit"))
+    jobs = {ss.streaming_sessions: "s", ss.streaming_funnel_metrics: "f", monitor.streaming_experiment_monitor: "m"}
+    assert [job(spark, live, f"{root}/{name}").count() for job, name in jobs.items()] == [3, 2, 1]
+    deliver("late", ("d", 1, "2024-03-02 00:15:00", "purchase"), ("b", 1, "2024-03-02 00:35:00", "checkout"), ("e", None, "2024-03-04 01:00:00", "visit"))
+    append = stream.EventTable.append
+
+    def failing(table, batch, batch_id=None):
+        if batch_id is None or stored:
+            append(table, batch, batch_id)
+        if batch_id is not None:
             raise InterruptedError
-        return done
-
-    monkeypatch.setattr(days.DayTable, "write", failing)
-    for job in jobs:
-        try:
-            job(late, 1)
-        except InterruptedError:
-            job(late, 1)
-    assert len(calls) > 5
-    sessions, metrics, counts = (t.read(t.days()) for t in (jobs[0].sessions, jobs[0].metrics, jobs[1].counts))
-    found = {(r.user_id, str(r.session_start_ts), str(r.session_end_ts), r.event_count, r.purchase_events) for r in sessions.collect()}
-    assert found == {
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream.EventTable, "append", failing)
+        for job, name in jobs.items():
+            with pytest.raises(Exception, match="InterruptedError"):
+                job(spark, live, f"{root}/{name}")
+    sessions, metrics, counts = (job(spark, live, f"{root}/{name}").collect() for job, name in jobs.items())
+    assert {(r.user_id, str(r.session_start_ts), str(r.session_end_ts), r.event_count, r.purchase_events) for r in sessions} == {
         (1, "2024-03-01 23:50:00", "2024-03-02 00:35:00", 3, 1),
         (2, "2024-03-02 09:00:00", "2024-03-02 09:00:00", 1, 0),
         (None, "2024-03-04 01:00:00", "2024-03-04 01:00:00", 1, 0),
     }
-    assert sorted((str(r.session_date), r.total_sessions) for r in metrics.collect()) == [("2024-03-01", 1), ("2024-03-02", 1), ("2024-03-04", 1)]
-    assert [(str(r.event_date), r.checkouts, r.purchases) for r in counts.collect()] == [("2024-03-02", 1, 1)]
+    assert sorted((str(r.session_date), r.total_sessions) for r in metrics) == [("2024-03-01", 1), ("2024-03-02", 1), ("2024-03-04", 1)]
+    assert [(str(r.event_date), r.checkouts, r.purchases) for r in counts] == [("2024-03-02", 1, 1)]
 
 
 def test_a_folder_of_part_files_and_a_replaced_input(spark, source):
