@@ -25,10 +25,12 @@ SIMILAR = 0.8
 #: A pair at 0.8 shares at least one band of four registers in all but 3 of 100,000 cases.
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
-#: Members of a bucket that meet the members of another block at a time, and rows that a task takes for it.
-BLOCK, GROUP_ROWS = 1000, 10_000
-#: Registers in which a pair must agree to be compared in full. One at 0.8 agrees in 64 of 80 on
-#: average and in fewer than 44 once in ten million cases.
+#: Members of a bucket that meet the members of another block at a time, by number and by bytes of text.
+BLOCK, BLOCK_BYTES = 1000, 8_000_000
+#: Text that a task takes for such meetings, and shingles that it compares at a time.
+GROUP_BYTES, COLUMNS = 32_000_000, 2000
+#: Registers in which a text must agree with its leader to be compared with it in full. One at 0.8 agrees in
+#: 64 of 80 on average. A pair that fails here is compared later, if nothing else connects it.
 LEAST_AGREEING = 44
 #: Ids that are sent to all tasks, about 50 MB; more are joined by a shuffle.
 FEW_IDS = 1_000_000
@@ -109,37 +111,89 @@ def _led(members: DataFrame, rank: Column) -> DataFrame:
     return led.select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")).distinct()
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text, packed."""
+    for rows in common.text_chunks(batches, "text"):
+        found = [np.unique(common.shingles(common.words(x))).tobytes() for x in rows.column("text").to_pylist()]
+        yield pa.record_batch({"text_id": rows.column("text_id"), "shingles": pa.array(found, pa.binary())})
+
+
+def _in_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text on the left shares with each on the right."""
+    a, b = np.concatenate(left), np.concatenate(right)
+    shared = np.intersect1d(a, b)
+    total = np.zeros((len(left), len(right)), np.float32)
+    sides = []
+    for texts, joined in ((left, a), (right, b)):
+        owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+        known = np.isin(joined, shared)
+        sides.append((owner[known], np.searchsorted(shared, joined[known])))
+    for start in range(0, len(shared), COLUMNS):
+        parts = []
+        for texts, (owner, column) in zip((left, right), sides):
+            here = (column >= start) & (column < start + COLUMNS)
+            part = np.zeros((len(texts), min(COLUMNS, len(shared) - start)), np.float32)
+            part[owner[here], column[here] - start] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
 def _meet(rows: pa.Table) -> pa.Table:
-    """The pairs of different components between the two sides of each cell whose registers agree often enough."""
+    """Links that join the similar texts between the two sides of each cell: from each text to the smallest it reaches."""
     cell, side, ids, component = (rows.column(x).to_numpy() for x in ("cell", "side", "text_id", "component"))
-    marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    shingles = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
     order = np.argsort(cell, kind="stable")
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for part in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
         left, right = part[side[part] <= 0], part[side[part] >= 0]
-        agreeing = np.zeros((len(left), len(right)), np.uint8)
-        for x, y in zip(marks[left].T, marks[right].T):
-            agreeing += x[:, None] == y
-        i, j = np.nonzero((agreeing >= LEAST_AGREEING) & (component[left][:, None] != component[right]))
-        a.append(ids[left[i]])
-        b.append(ids[right[j]])
+        if not len(left) or not len(right):
+            continue
+        both = _in_common([shingles[i] for i in left], [shingles[i] for i in right])
+        sizes = np.array([len(x) for x in shingles], np.float64)
+        near = both >= SIMILAR * (sizes[left][:, None] + sizes[right] - both)
+        near &= component[left][:, None] != component[right]
+        i, j = near.any(1), near.any(0)
+        near, left, right = near[i][:, j], left[i], right[j]
+        if not len(left):
+            continue
+        # A text may stand on both sides; its links then run through either place.
+        low_left, low_right = ids[left], ids[right]
+        while True:
+            low = np.minimum(low_right, np.where(near, low_left[:, None], low_right).min(0))
+            new = np.minimum(low_left, np.where(near, low, low_left[:, None]).min(1))
+            if (new == low_left).all() and (low == low_right).all():
+                break
+            low_left, low_right = new, low
+        a += [ids[left], ids[right]]
+        b += [low_left, low_right]
     x, y = np.concatenate(a), np.concatenate(b)
-    pairs = np.unique(np.stack([np.maximum(x, y), np.minimum(x, y)], 1), axis=0)
+    pairs = np.unique(np.stack([x, y], 1)[x != y], axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _unconnected(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """All pairs that share a bucket, are not connected yet and may be similar by their registers."""
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+def _unconnected(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between similar texts that share a bucket and are not connected yet.
+
+    Every such pair is compared, by all its shingles. A bucket is cut into blocks, any two of which meet in
+    a cell of their own, so neither a bucket nor its pairs are ever in one place.
+    """
+    sized = members.join(texts.select("text_id", F.octet_length("text").alias("size")), "text_id")
+    mixed = sized.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_BYTES))
+    mixed = mixed.filter("low < high").select("bucket", blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
-    placed = members.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = sized.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = common.checkpoint(placed.select(
-        "text_id", "component", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+        "text_id", "component", "size", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
     ))
-    groups = max(1, placed.count() // GROUP_ROWS)
-    carried = placed.join(marks, "text_id").withColumn("part", F.pmod("cell", F.lit(groups)))
+    groups = max(1, (placed.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES)
+    compared = texts.join(_small(placed.select("text_id").distinct()), "text_id", "left_semi")
+    shingles = compared.select("text_id", "text").mapInArrow(_shingled, "text_id long, shingles binary")
+    carried = placed.drop("size").join(shingles, "text_id").withColumn("part", F.pmod("cell", F.lit(groups)))
     return carried.groupBy("part").applyInArrow(_meet, "a long, b long").distinct()
 
 
@@ -151,17 +205,14 @@ def _small(ids: DataFrame) -> DataFrame:
 def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Components ``(id, component)`` of ``texts`` linked at a similarity of 0.8 or more.
 
-    ``buckets(text_id, bucket)`` says who may be similar, ``marks(text_id, marks)`` rules out most
-    others, such as texts that only share a passage, and ``texts(text_id, text)`` is compared in full.
+    ``buckets(text_id, bucket)`` says who may be similar, ``marks(text_id, marks)`` which leaders are worth
+    a comparison, and ``texts(text_id, text)`` is compared in full.
     """
     members = buckets.withColumn("component", F.col("text_id"))
     links = tried = None
-    for rank in (F.col("text_id"), -F.col("text_id"), None):
-        if rank is None:
-            pairs = _unconnected(members, marks)
-        else:
-            met = _led(members, rank).join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-            pairs = met.mapInArrow(_alike, "a long, b long")
+    for rank in (F.col("text_id"), -F.col("text_id")):
+        met = _led(members, rank).join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+        pairs = met.mapInArrow(_alike, "a long, b long")
         pairs = common.checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         needed = _small(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
         compared = texts.join(needed, "text_id", "left_semi")
@@ -169,12 +220,12 @@ def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> Dat
         right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
         new = common.checkpoint(pairs.join(left, "a").join(right, "b").mapInArrow(_verify, "a long, b long"))
         tried = pairs if tried is None else tried.union(pairs)
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.union(new)
-            groups = common.components(links)
+        links = new if links is None else links.union(new)
+        groups = common.components(links)
         joined = buckets.join(groups, buckets.text_id == groups.id, "left")
         members = joined.select("bucket", "text_id", F.coalesce("component", "text_id").alias("component"))
-    return groups
+    late = common.checkpoint(_unconnected(members, texts))
+    return groups if late.isEmpty() else common.components(links.union(late))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -54,6 +54,29 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.group_id) for r in got)
 
 
+@pytest.mark.parametrize("block", [1000, 25])
+def test_a_family_from_one_template_keeps_every_link(spark, monkeypatch, block):
+    """Letters filled in from a template, most of them at a similarity of 0.5 to 0.85, and one that repeats itself."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng, template = random.Random(9), prose(1, 160)
+    letters = []
+    for _ in range(130):
+        words = list(template)
+        for k in rng.sample(range(160), rng.randint(2, 11)):
+            words[k] = f"name{rng.randint(0, 3)}"
+        letters.append(" ".join(words))
+    letters += [letters[3] + " dear all" * 12, letters[4] + " dear all" * 30]
+    sets = [grams(t) for t in letters]
+    group = list(range(len(letters)))
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)]
+    for _ in letters:
+        for i, j in near:
+            group[i] = group[j] = min(group[i], group[j])
+    assert 10 < len(set(group)) < 120
+    got = near_dedup.near_duplicates(frame(spark, [(i, t, "s") for i, t in enumerate(letters)])).collect()
+    assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
+
+
 def test_a_pair_in_a_crowded_bucket_is_found(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 70, raising=False)
     texts = {i: " ".join(prose(i, 20)) for i in range(300)}
