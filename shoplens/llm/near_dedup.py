@@ -28,7 +28,7 @@ REGISTERS = BANDS * ROWS
 #: Members of a bucket that meet the members of another block at a time, by number and by bytes of text.
 BLOCK, BLOCK_BYTES = 1000, 8_000_000
 #: Text that a task takes for such meetings, and shingles that it compares at a time.
-GROUP_BYTES, COLUMNS = 32_000_000, 2000
+GROUP_BYTES, COLUMNS = 8_000_000, 2000
 #: Registers in which a text must agree with its leader to be compared with it in full. One at 0.8 agrees in
 #: 64 of 80 on average. A pair that fails here is compared later, if nothing else connects it.
 LEAST_AGREEING = 44
@@ -194,7 +194,8 @@ def _unconnected(members: DataFrame, texts: DataFrame) -> DataFrame:
     compared = texts.join(_small(placed.select("text_id").distinct()), "text_id", "left_semi")
     shingles = compared.select("text_id", "text").mapInArrow(_shingled, "text_id long, shingles binary")
     carried = placed.drop("size").join(shingles, "text_id").withColumn("part", F.pmod("cell", F.lit(groups)))
-    return carried.groupBy("part").applyInArrow(_meet, "a long, b long").distinct()
+    # As many tasks as there are parts, whatever the input's size.
+    return carried.repartition(groups, "part").groupBy("part").applyInArrow(_meet, "a long, b long").distinct()
 
 
 def _small(ids: DataFrame) -> DataFrame:
