@@ -18,8 +18,8 @@ REST_TIER = "bronze"
 TEST_ID = "checkout_flow_v2"
 TAGGED_EVENTS = ("checkout", "purchase")
 MIN_PRICE, MAX_PRICE = 9.99, 999.99
-# Shopper ids per ranking chunk: bounds the rows one task ranks on a busy signup day.
-RANK_CHUNK = 1 << 20
+# Parts of about equal size into which the shoppers of a signup day are cut for ranking.
+DAY_PARTS = 100
 
 
 def categorize(product_id) -> "F.Column":
@@ -45,41 +45,45 @@ def assign_variants(events: DataFrame, test_id: str = TEST_ID, tagged=TAGGED_EVE
     )
 
 
-def signup_positions(users: DataFrame) -> DataFrame:
-    """Each shopper's 0-based position by (signup_date, user_id), and the shopper count.
+def assign_loyalty_tiers(users: DataFrame) -> DataFrame:
+    """Tiers by (signup_date, user_id): first floor(3%) platinum, next floor(12%) gold, next floor(25%) silver, rest bronze.
 
-    A global row number would sort every shopper in one task.  Instead
-    shoppers are counted per (signup_date, id chunk) -- a table bounded by
-    calendar days times id chunks -- whose running sum gives each chunk's
-    offset; positions inside a chunk come from a window partitioned by it.
+    Counting shoppers per signup day tells the tier of every day that lies within one.  Only the few days
+    that hold a tier's bound need their shoppers ranked; these are cut into parts by quantiles of the id, so
+    that no task ranks a whole day and the spacing of the ids does not matter.
     """
-    keyed = users.withColumn("_chunk", F.floor(F.col("user_id") / RANK_CHUNK).cast("long"))
-    chunks = keyed.groupBy("signup_date", "_chunk").agg(F.count(F.lit(1)).alias("_size"))
-    order = Window.orderBy("signup_date", "_chunk")
-    offsets = chunks.select(
+    order = Window.orderBy("signup_date")  # one row per signup day
+    days = users.groupBy("signup_date").agg(F.count(F.lit(1)).alias("_size")).select(
         "signup_date",
-        "_chunk",
-        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        "_size",
+        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
         F.sum("_size").over(Window.partitionBy()).alias("_n"),
     )
-    within = Window.partitionBy("signup_date", "_chunk").orderBy("user_id")
-    ranked = keyed.join(offsets, on=["signup_date", "_chunk"]).withColumn(
-        "position", F.col("_offset") + F.row_number().over(within) - 1
-    )
-    return ranked.drop("_chunk", "_offset").withColumnRenamed("_n", "user_count")
-
 
-def assign_loyalty_tiers(users: DataFrame) -> DataFrame:
-    """Tiers by signup order: first floor(3%) platinum, next floor(12%) gold, next floor(25%) silver, rest bronze."""
-    ranked = signup_positions(users)
-    n = F.col("user_count")
-    tier = None
-    bound = F.lit(0)
-    for name, share in TIER_SHARES:
-        bound = bound + F.floor(n * share)
-        tier = (F.when(F.col("position") < bound, name) if tier is None else tier.when(F.col("position") < bound, name))
-    tier = tier.otherwise(REST_TIER)
-    return ranked.select("user_id", "signup_date", tier.alias("loyalty_tier"))
+    def tier_at(position):
+        tier, bound = F, F.lit(0)
+        for name, share in TIER_SHARES:
+            bound = bound + F.floor(F.col("_n") * share)
+            tier = tier.when(position < bound, name)
+        return tier.otherwise(REST_TIER)
+
+    days = days.withColumn("_tier", tier_at(F.col("_start"))).withColumn("_last", tier_at(F.col("_start") + F.col("_size") - 1))
+    dated = users.select("user_id", "signup_date").join(F.broadcast(days), "signup_date")
+    settled = dated.where(F.col("_tier") == F.col("_last")).select("user_id", "signup_date", F.col("_tier").alias("loyalty_tier"))
+
+    divided = dated.where(F.col("_tier") != F.col("_last"))
+    shares = [k / DAY_PARTS for k in range(1, DAY_PARTS)]
+    cuts = divided.groupBy("signup_date").agg(F.percentile_approx("user_id", shares).alias("_cuts"))
+    parted = divided.join(F.broadcast(cuts), "signup_date").withColumn(
+        "_part", F.size(F.filter("_cuts", lambda c: c < F.col("user_id")))
+    )
+    by_part = Window.partitionBy("signup_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parted.groupBy("signup_date", "_part").agg(F.count(F.lit(1)).alias("_members")).select(
+        "signup_date", "_part", F.coalesce(F.sum("_members").over(by_part), F.lit(0)).alias("_before")
+    )
+    rank = F.row_number().over(Window.partitionBy("signup_date", "_part").orderBy("user_id")) - 1
+    ranked = parted.join(F.broadcast(before), ["signup_date", "_part"]).withColumn("_position", F.col("_start") + F.col("_before") + rank)
+    return settled.unionByName(ranked.select("user_id", "signup_date", tier_at(F.col("_position")).alias("loyalty_tier")))
 
 
 def orders_from_purchases(purchases: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def test_loyalty_order_is_signup_then_id(spark):
     assert [tiers[9], tiers[3], tiers[5], tiers[100]] == ["platinum", "platinum", "platinum", "gold"]
 
 
+def test_loyalty_tiers_of_sparse_ids_on_one_day(spark):
+    ids = [(i * 7_919_000_000_033) % (1 << 62) for i in range(1, 1001)]
+    users = users_df(spark, [(i, "2024-01-01") for i in ids])
+    tiers = {r.user_id: r.loyalty_tier for r in en.assign_loyalty_tiers(users).collect()}
+    assert [tiers[i] for i in sorted(ids)] == ["platinum"] * 30 + ["gold"] * 120 + ["silver"] * 250 + ["bronze"] * 600
+
+
 def test_orders_from_purchases_limits(spark):
     df = spark.createDataFrame(
         [("p1", 1, 1, "purchase", 5.0, 1.0), ("p2", 1, 1, "purchase", 12.0, 5.0), ("p3", 1, 1, "purchase", 2000.0, 0.0),
