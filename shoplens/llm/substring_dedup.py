@@ -5,20 +5,19 @@ far more bytes than the corpus has, so a first pass only counts:
 
 1. Each window is represented by an anchor, the smallest hash among the 26-word runs inside
    it. Equal windows have equal anchors, so an anchor's count is never below its window's.
-   Each task adds its anchors to a sparse count-min sketch; the sketches are summed, and the
-   cells that reached two become a bitmap of fixed size.
-2. Only windows whose anchor may be repeated are grouped exactly, by a 128-bit hash. Within
-   one slice of documents only the first holder of a window is sent on; later holders are
-   known repeats already. A window that a third of all documents share therefore costs one
-   entry per slice and not one per document.
-
-Nothing is lost to the sketch: it can only overestimate. When it fills up, more windows are
-grouped, and the result stays the same.
+   Each task sketches its anchors; the sketches are summed cell by cell in the shuffle, where
+   their width costs nothing. Only cells that reached two go into a bitmap of fixed size.
+2. Only windows whose anchor may be repeated are grouped exactly. About a dozen neighbouring
+   windows share an anchor and travel as one row. Within one slice of documents only the first
+   holder of a window is sent on; later holders are known repeats already. A window that a
+   third of all documents share therefore costs one entry per slice and not one per document.
+
+Nothing is lost to the sketch: it can only overestimate. When the bitmap fills up, more windows
+are grouped, and the result stays the same.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +28,14 @@ from . import common
 
 WINDOW = 50
 ANCHOR = 26
-#: Cells of each of the sketch's two rows. The bitmap that tasks read takes 2 * CELLS / 8 bytes.
-CELLS = 1 << 26
+#: A sketch cell has two halves of so many bits. Each half is looked up in its own row of the bitmap.
+HALF_BITS = 26
+ROW = 1 << HALF_BITS
+#: Windows of an anchor with more holders are dealt by their own hash, as one task could not hold
+#: them. Only the ``HOT_ANCHORS`` most frequent need it: any other has at most that share of all.
+HOT_HOLDERS, HOT_ANCHORS = 10_000, 1_000_000
+#: Anchors, each with its windows, that one group should hold.
+GROUP_ANCHORS = 100_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -46,7 +51,8 @@ def _anchors(hashes: np.ndarray) -> np.ndarray:
 
 
 def _cells(anchors: np.ndarray) -> np.ndarray:
-    return np.stack([anchors % np.uint64(CELLS), common.mix(anchors) % np.uint64(CELLS) + np.uint64(CELLS)])
+    # the smallest of many hashes has few leading ones, so they are scrambled again
+    return (common.mix(anchors) >> np.uint64(64 - 2 * HALF_BITS)).astype(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,65 +61,69 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = [np.unique(_anchors(common.word_hashes(x))) for x in found if len(x) >= WINDOW]
         if once:
             cell, count = np.unique(_cells(np.concatenate(once)), return_counts=True)
-            yield pa.record_batch({"cell": cell.astype(np.int64), "n": np.minimum(count, 2).astype(np.int32)})
+            yield pa.record_batch({"cell": cell, "n": count.astype(np.int64)})
 
 
-def repeated_cells(documents: DataFrame) -> np.ndarray:
-    """The sketch's cells that reached two, as packed bits; its size does not depend on the data."""
-    summed = documents.select("text").mapInArrow(_sketch, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n"))
+def repeated_cells(documents: DataFrame) -> DataFrame:
+    """The sketch's cells that reached two, with the number ``n`` of documents counted there."""
+    summed = documents.select("text").mapInArrow(_sketch, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return summed.filter("n > 1")
+
+
+def cell_bits(cells: DataFrame) -> np.ndarray:
+    """Both halves of all ``cells`` as packed bits; the size does not depend on the data."""
+    halves = F.array(F.col("cell").bitwiseAND(F.lit(ROW - 1)), F.shiftright("cell", HALF_BITS) + ROW)
     parts = (
-        summed.filter("n > 1").select("cell", F.expr("bitmap_bucket_number(cell)").alias("part"))
+        cells.select(F.explode(halves).alias("half")).select("half", F.expr("bitmap_bucket_number(half)").alias("part"))
         .repartition("part").groupBy("part")  # rows are moved, which are fewer than bytes of half-empty bitmaps
-        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell))").alias("bits"))
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(half))").alias("bits"))
     )
-    bits = np.zeros(2 * CELLS // 8 + 8192, np.uint8)
+    bits = np.zeros(2 * ROW // 8 + 8192, np.uint8)
     for part, found in parts.collect():
-        # bucket p holds the cells (p - 1) * 32768 + 1 .. p * 32768; cell 0 is in bucket 0
+        # bucket p holds the numbers (p - 1) * 32768 + 1 .. p * 32768; 0 is in bucket 0
         at = part * 4096
         bits[at : at + len(found)] = np.frombuffer(found, np.uint8)
     return bits
 
 
-def _positions(cells: np.ndarray) -> np.ndarray:
+def _positions(halves: np.ndarray) -> np.ndarray:
     """Bit numbers as Spark's bitmap functions lay them out."""
-    cells = cells.astype(np.int64)
-    bucket = np.where(cells > 0, 1 + (cells - 1) // 32768, 0)
-    return bucket * 32768 + np.where(cells > 0, (cells - 1) % 32768, 0)
+    bucket = np.where(halves > 0, 1 + (halves - 1) // 32768, 0)
+    return bucket * 32768 + np.where(halves > 0, (halves - 1) % 32768, 0)
 
 
-def _repeated(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    at = _positions(_cells(anchors))
+def _repeated(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    at = _positions(np.stack([cells & (ROW - 1), (cells >> HALF_BITS) + ROW]))
     return ((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
 
 
-def _first_holders(order_by: tuple, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted row order by window and document, and each row's smallest document."""
-    order = np.lexsort((doc, *order_by))
+def _has_earlier(anchor: np.ndarray, window: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id holds the same window."""
+    order = np.lexsort((doc, window, anchor))
     new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([np.diff(x[order]) != 0 for x in order_by])
-    return order, doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-
-
-FOUND = "bucket int, doc_id long, text_key long, places binary, a binary, b binary, docs binary, keys binary"
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(window[order]) != 0)
+    first = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    earlier = np.empty(len(order), bool)
+    earlier[order] = doc[order] > first
+    return earlier
 
 
-def _batch(**columns: list) -> pa.RecordBatch:
-    kinds = {"bucket": pa.int32(), "doc_id": pa.int64(), "text_key": pa.int64()}
-    n = len(next(iter(columns.values())))
-    names = ("bucket", "doc_id", "text_key", "places", "a", "b", "docs", "keys")
-    return pa.record_batch([pa.array(columns.get(x, [None] * n), kinds.get(x, pa.binary())) for x in names], names)
+def _stretches(place: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of consecutive places with the ``same`` values begin, and their lengths."""
+    if not len(place):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    new = np.logical_or.reduce([np.diff(place) != 1, *(np.diff(x) != 0 for x in same)])
+    start = np.concatenate([[0], np.flatnonzero(new) + 1])
+    return start, np.diff(np.append(start, len(place)))
 
 
-def _by_document(doc: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((key, doc))
-    doc, key, place = doc[order], key[order], place[order]
-    cut = np.flatnonzero((np.diff(doc) != 0) | (np.diff(key) != 0)) + 1
-    at = np.concatenate([[0], cut]) if len(doc) else np.empty(0, int)
-    return _batch(doc_id=doc[at].tolist(), text_key=key[at].tolist(), places=[x.tobytes() for x in np.split(place, cut)][: len(at)])
+#: ``count`` windows from word ``start`` on: their hashes, or null where they are known repeats.
+STRETCH = "bucket int, doc_id long, text_key long, anchor long, start int, count int, windows binary"
+REPEATS = "doc_id long, text_key long, start int, count int"
 
 
-def _windows(bits, buckets: int):
-    """Local repeats as ``places`` of documents; first holders as packed columns by bucket."""
+def _windows(bits, hot, buckets: int):
+    """Stretches of windows that may be repeated, as rows of ``STRETCH``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in common.text_chunks(batches, "text"):
@@ -122,49 +132,59 @@ def _windows(bits, buckets: int):
                 if len(found := common.words(text)) < WINDOW:
                     continue
                 hashes = common.word_hashes(found)
-                place = np.flatnonzero(_repeated(bits.value, _anchors(hashes)))
+                anchors = _anchors(hashes)
+                cells = _cells(anchors)
+                place = np.flatnonzero(_repeated(bits.value, cells))
                 if len(place):
-                    a, b = common.gram_hashes(hashes, WINDOW)[place], common.gram_hashes(hashes, WINDOW, 0xC2B2AE3D27D4EB4F)[place]
-                    parts.append((a, b, np.full(len(place), LAST_ID if doc is None else doc), np.full(len(place), key), place.astype(np.int32)))
+                    parts.append((anchors[place], cells[place], common.gram_hashes(hashes, WINDOW)[place], np.full(len(place), LAST_ID if doc is None else doc), np.full(len(place), key), place.astype(np.int32)))
             if not parts:
                 continue
-            a, b, doc, key, place = map(np.concatenate, zip(*parts))
-            order, first = _first_holders((a, b), doc)
-            later = order[doc[order] > first]
-            if len(later):
-                yield _by_document(doc[later], key[later], place[later])
-            own = np.sort(order[doc[order] == first])  # in document order, so that ids compress
-            bucket = (a[own] % np.uint64(buckets)).astype(np.int32)
-            own = own[np.argsort(bucket, kind="stable")]
-            for part in np.split(own, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]):
-                if len(part):
-                    yield _batch(bucket=[int(a[part[0]] % np.uint64(buckets))], a=[a[part].tobytes()], b=[b[part].tobytes()], docs=[zlib.compress(doc[part].tobytes(), 1)], keys=[zlib.compress(key[part].tobytes(), 1)], places=[place[part].tobytes()])
+            anchor, cell, window, doc, key, place = map(np.concatenate, zip(*parts))
+            earlier = _has_earlier(anchor, window, doc)
+            dealt = (np.where(np.isin(cell, hot.value), window, anchor) % np.uint64(buckets)).astype(np.int32)
+            for known in (True, False):
+                own = np.flatnonzero(earlier == known)
+                same = (doc[own], key[own]) if known else (doc[own], key[own], anchor[own], dealt[own])
+                start, count = _stretches(place[own], *same)
+                at = own[start]
+                if known:
+                    bucket, sent = (key[at] % buckets).astype(np.int32), pa.nulls(len(at), pa.binary())
+                else:
+                    ends = np.append(start, len(own)).astype(np.int32) * np.int32(8)
+                    bucket, sent = dealt[at], pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(window[own])])
+                yield pa.record_batch({"bucket": bucket, "doc_id": doc[at], "text_key": key[at], "anchor": anchor[at].view(np.int64), "start": place[at], "count": count.astype(np.int32), "windows": sent})
 
     return run
 
 
 def _across(rows: pa.Table) -> pa.Table:
-    """One bucket of windows from all slices: places held by an earlier document elsewhere."""
-    read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()])
-    ids = lambda name: np.concatenate([np.frombuffer(zlib.decompress(x), np.int64) for x in rows.column(name).to_pylist()])
-    doc = ids("docs")
-    order, first = _first_holders((read("a", np.uint64), read("b", np.uint64)), doc)
-    later = order[doc[order] > first]
-    return pa.Table.from_batches([_by_document(doc[later], ids("keys")[later], read("places", np.int32)[later])]).select(["doc_id", "text_key", "places"])
+    """One bucket of stretches from all slices: those known, and those that an earlier document has."""
+    names = ["doc_id", "text_key", "start", "count"]
+    sent = rows.column("windows").is_valid()
+    known, rows = rows.filter(rows.column("windows").is_null()).select(names), rows.filter(sent)
+    count = rows.column("count").to_numpy()
+    window = np.frombuffer(b"".join(rows.column("windows").to_pylist()), np.uint64)
+    doc, key, anchor, start = (np.repeat(rows.column(x).to_numpy(), count) for x in ("doc_id", "text_key", "anchor", "start"))
+    place = start + np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
+    later = np.flatnonzero(_has_earlier(anchor, window, doc))
+    later = later[np.lexsort((place[later], key[later], doc[later]))]
+    first, count = _stretches(place[later], doc[later], key[later])
+    at = later[first]
+    found = pa.table({"doc_id": doc[at], "text_key": key[at], "start": place[at].astype(np.int32), "count": count.astype(np.int32)})
+    return pa.concat_tables([known.cast(found.schema), found])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in common.text_chunks(batches, "text"):
         out = {"doc_id": rows.column("doc_id"), "n_words": [], "n_removed": [], "kept_text": []}
-        for text, places in zip(rows.column("text").to_pylist(), rows.column("places").to_pylist()):
+        for text, repeats in zip(rows.column("text").to_pylist(), rows.column("repeats").to_pylist()):
             found = common.words(text)
             change = np.zeros(len(found) + 1, np.int32)
-            if places:
-                at = np.unique(np.concatenate([np.frombuffer(x, np.int32) for x in places]))
-                change[at] += 1
-                change[at + WINDOW] -= 1
+            for x in repeats or ():
+                change[x["start"]] += 1
+                change[x["start"] + x["count"] + WINDOW - 1] -= 1
             covered = np.cumsum(change[:-1]) > 0
-            kept = [w for w, gone in zip(found, covered.tolist()) if not gone] if places else found
+            kept = [w for w, gone in zip(found, covered.tolist()) if not gone] if repeats else found
             out["n_words"].append(len(found))
             out["n_removed"].append(len(found) - len(kept))
             out["kept_text"].append(b" ".join(kept).decode("utf-8", "replace"))
@@ -181,17 +201,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    bits = spark.sparkContext.broadcast(repeated_cells(texts))
-    buckets = spark.conf.get("spark.sql.shuffle.partitions")
-    found = common.checkpoint(texts.mapInArrow(_windows(bits, 4 * int(buckets)), FOUND))
-    across = found.filter("bucket is not null").groupBy("bucket").applyInArrow(_across, "doc_id long, text_key long, places binary")
-    places = (
-        found.filter("bucket is null").select("doc_id", "text_key", "places").union(across)
-        .groupBy("doc_id", "text_key").agg(F.collect_list("places").alias("places"))
+    cells = common.checkpoint(repeated_cells(texts))
+    hot = cells.filter(F.col("n") > HOT_HOLDERS).orderBy(F.desc("n"), "cell").limit(HOT_ANCHORS)
+    share = lambda value: spark.sparkContext.broadcast(value)
+    holders = cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), holders // GROUP_ANCHORS)
+    windows = _windows(share(cell_bits(cells)), share(np.array([r.cell for r in hot.select("cell").collect()], np.int64)), buckets)
+    repeats = (
+        texts.mapInArrow(windows, STRETCH).groupBy("bucket").applyInArrow(_across, REPEATS)
+        .groupBy(F.col("doc_id").alias("id"), "text_key").agg(F.collect_set(F.struct("start", "count")).alias("repeats"))
     )
     keyed = texts.withColumn("id", F.coalesce("doc_id", F.lit(int(LAST_ID))))
-    joined = keyed.join(places.withColumnRenamed("doc_id", "id"), ["id", "text_key"], "left").select("doc_id", "text", "places")
-    return joined.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return keyed.join(repeats, ["id", "text_key"], "left").select("doc_id", "text", "repeats").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,7 +87,10 @@ def test_a_pair_in_a_crowded_bucket_is_found(spark, monkeypatch):
     assert {tuple(r) for r in groups.collect()} == {(111, 111), (222, 111)}
 
 
-def test_repeated_passages_match_all_windows(spark, rows):
+@pytest.mark.parametrize("hot", [10_000, 1])
+def test_repeated_passages_match_all_windows(spark, rows, monkeypatch, hot):
+    monkeypatch.setattr(substring_dedup, "HOT_HOLDERS", hot)
+    monkeypatch.setattr(substring_dedup, "GROUP_ANCHORS", 20)
     order = lambda i: float("inf") if i is None else i
     first: dict = {}
     for i, t, _ in rows:
