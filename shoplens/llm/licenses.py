@@ -20,6 +20,11 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0 [[(the \"License\")]]",
+    "apache-notice": """you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        [[http://www.apache.org/licenses/LICENSE-2.0]] [[https://www.apache.org/licenses/LICENSE-2.0]] Unless required by applicable
+        law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+        permissions and limitations under the License.""",
     "gpl-3.0": "[[This work is]] licensed under the GNU General Public License, version 3",
     "gpl-2.0": "[[This work is]] licensed under the GNU General Public License, version 2",
     "gpl-notice": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version {{2}} of the License, or (at your option) any later version",
@@ -40,6 +45,16 @@ TEMPLATES = {
         copyright notice, this list of conditions and the following disclaimer. [[2.]] Redistributions in binary form
         must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
         documentation and/or other materials provided with the distribution.""",
+    "isc-text": """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "zlib-text": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions: [[1.]] The origin of this software must
+        not be misrepresented; you must not claim that you wrote the original software.""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at""",
+    "unlicense-text": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
 }
 
 #: A-Z become lower case; other ASCII characters than digits and letters become spaces.
@@ -98,7 +113,7 @@ class Automaton:
 
 #: Every template needs one of these words, so other texts are not tried.
 AUTOMATA = {name: Automaton(text) for name, text in TEMPLATES.items()}
-_RARE = re.compile(rb" (?:license|licensed|permission|redistribution) ")
+_RARE = re.compile(rb" (?:license|licensed|permission|redistribution|unencumbered) ")
 
 
 def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str, float]:
@@ -108,11 +123,12 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
     places, base = [], set()
     for phrase, label in PHRASES.items():
         wanted = f" {phrase} ".encode()
-        at = joined.find(wanted)
+        word, counted, at = -1, 0, joined.find(wanted)
         while at >= 0:
-            places.append(joined.count(b" ", 0, at + 1) - 1)
+            word += joined.count(b" ", counted, at + 1)
+            places.append(word)
             base.add(label)
-            at = joined.find(wanted, at + 1)
+            counted, at = at + 1, joined.find(wanted, at + 1)
     found = set()
     if _RARE.search(joined):
         starts = defaultdict(list)

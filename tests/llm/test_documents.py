@@ -6,6 +6,8 @@ All texts are made up for the tests, credentials and insults included.
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import pytest
 
@@ -128,6 +130,26 @@ def test_credentials_by_owner(spark):
     assert own not in text and copied in text and text.count(secrets.PLACEHOLDER) == 1
 
 
+def seconds(run) -> float:
+    began = time.perf_counter()
+    run()
+    return time.perf_counter() - began
+
+
+def test_texts_full_of_credentials(spark):
+    """Checksum lists, made up: positions and redaction against plain Python, in time that grows with the text."""
+    lists = ["\n".join(f"{random.Random(i).getrandbits(256):064x}  caf\u00e9-{i}.txt" for i in range(n)) for n in (1, 70, 5000, 40_000)]
+    docs = frame(spark, [(i, t, "s") for i, t in enumerate(lists)])
+    got = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    for i, text in enumerate(lists):
+        assert [(s.start, s.end) for s in got[i]] == [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
+    found = secrets.scan_secrets(docs).withColumnRenamed("spans", "found").join(docs, "doc_id")
+    redacted = {r.doc_id: r.text for r in found.select("doc_id", secrets.redact(found.text, found.found).alias("text")).collect()}
+    assert redacted == {i: re.sub("[0-9a-f]{16,}", secrets.PLACEHOLDER, t) for i, t in enumerate(lists)}
+    timed = lambda i: seconds(lambda: docs.filter(docs.doc_id == i).select(secrets.find_candidates(docs.text)).collect())
+    assert timed(3) < 1 + 16 * timed(2)
+
+
 def test_only_widely_copied_credentials_are_examples(spark):
     # made-up keys: (repositories, owners) that hold each
     held = {"AKIA" + letter * 16: n for letter, n in zip("ABCDE", [(1, 1), (3, 3), (40, 1), (9, 9), (40, 4)])}
@@ -162,6 +184,28 @@ def test_mix_meets_targets(spark):
     assert max(r.copies for r in got) <= 2
 
 
+def test_texts_full_of_license_names():
+    text = "the mit license, " * 200_000
+    assert licenses.scan(text)[:4] == (600_000, 200_000, 1, 599_998)
+    assert seconds(lambda: licenses.scan(text)) < 1 + 16 * seconds(lambda: licenses.scan(text[: len(text) // 8]))
+
+
+def test_license_phrases_match_brute_force():
+    rng = random.Random(4)
+    for _ in range(300):
+        words = rng.choices("gnu general public license apache cc by mit x".split(), k=rng.randint(0, 30))
+        places = [i for i in range(len(words)) for phrase in licenses.PHRASES if words[i : i + len(phrase.split())] == phrase.split()]
+        got = licenses.scan("".join(w + rng.choice([" ", ", ", "\n"]) for w in words))
+        assert got[:4] == (len(words), len(places), min(places, default=None), max(places, default=None))
+
+
+def test_every_template_accepts_its_own_wording():
+    for name, template in licenses.TEMPLATES.items():
+        text = re.sub(r"\{\{\d+\}\}", "this", template)
+        for wording in (re.sub(r"\[\[|\]\]", "", text), re.sub(r"\[\[.*?\]\]", "", text, flags=re.S)):
+            assert name in licenses.scan(f"before {wording} after")[5].split(",")
+
+
 def test_license_templates():
     scan = licenses.scan
     assert scan("Released under the MIT License.") == (5, 1, 3, 3, "mit", "mit,mit-notice", 1.0)
