@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +34,64 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 BESIDE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 TEXT = frozenset("article articlebody body content entry main post prose story text".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S)
+_TEXT = re.compile(r"[^<]+")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+#: The rest of most tags. Longer ones are read step by step.
+_SHORT = re.compile(r"""[^>"']{0,99}+(?:(?:"[^"]{0,999}+"|'[^']{0,999}+')[^>"']{0,99}+){0,9}+>""")
+_STOP = re.compile("[>\"']")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[A-Za-z][a-z]*")
 
 
+class Tokens:
+    """Reads a page's tags and texts in order, in time that grows with its length.
+
+    A tag ends at the first ``>`` outside quotes; a ``<`` without such an end is text. On broken
+    markup every ``<`` could search the whole rest of the page for its end. So the quotes at which
+    a search failed are remembered, and a later search that comes to one of them gives up.
+    """
+
+    def __init__(self, source: str):
+        self.source, self.last_end = source, source.rfind(">")
+        self.dead: set[int] = set()
+        self.stop = -1
+
+    def _end(self, at: int) -> int:
+        """The place after the ``>`` that ends the tag, or -1."""
+        if at > self.last_end:
+            return -1
+        if short := _SHORT.match(self.source, at):
+            return short.end()
+        if self.stop < at:
+            self.stop = _STOP.search(self.source, at).start()
+        stop, passed = self.stop, []
+        while stop not in self.dead:
+            if self.source[stop] == ">":
+                return stop + 1
+            passed.append(stop)
+            closing = self.source.find(self.source[stop], stop + 1)
+            found = _STOP.search(self.source, closing + 1) if closing >= 0 else None
+            if found is None:
+                break
+            stop = found.start()
+        self.dead.update(passed)
+        return -1
+
+    def __call__(self, at: int) -> tuple[int, str | None, str, bool]:
+        """What stands at ``at``: its end, a tag's name or None, its attributes or the text, and whether it closes."""
+        source = self.source
+        if text := _TEXT.match(source, at):
+            return text.end(), None, text[0], False
+        if source.startswith("<!--", at):
+            end = source.find("-->", at + 4)
+            return (end + 3 if end >= 0 else len(source)), None, "", False
+        if source.startswith(("<!", "<?"), at) and at < self.last_end:
+            return source.find(">", at) + 1, None, "", False
+        if (tag := _TAG.match(source, at)) and (end := self._end(tag.end())) >= 0:
+            return end, tag[2].lower(), source[tag.end() : end - 1], bool(tag[1])
+        return at + 1, None, "<", False
+
+
 class Page:
     """Block elements in page order, with their parents, and the text blocks they hold."""
 
@@ -49,6 +103,8 @@ class Page:
 
     def _read(self, source: str) -> None:
         stack, hidden, linked, words = [("html", 0)], 0, 0, []
+        # how many elements of each kind are open, and of inline ones within each block, with its depth
+        opened, within = Counter(), [(0, Counter())]
 
         def end_block() -> None:
             text = " ".join(html.unescape("".join(words)).split())
@@ -56,6 +112,14 @@ class Page:
                 self.blocks.append((stack[-1][1], text))
             words.clear()
 
+        def push(tag: str, element: int) -> None:
+            if tag in INLINE:
+                within[-1][1][tag] += 1
+            else:
+                opened[tag] += 1
+                within.append((len(stack), Counter()))
+            stack.append((tag, element))
+
         def close(depth: int) -> None:
             nonlocal hidden, linked
             while len(stack) > depth:
@@ -66,62 +130,56 @@ class Page:
                     linked -= 1
                 elif tag not in INLINE and not hidden:
                     end_block()
+                if tag in INLINE:
+                    within[-1][1][tag] -= 1
+                else:
+                    opened[tag] -= 1
+                    within.pop()
                 stack.pop()
 
-        at = 0
-        while found := _TOKEN.match(source, at):
-            at = found.end()
-            tag = found[2]
+        at, read = 0, Tokens(source)
+        while at < len(source):
+            at, tag, rest, closing = read(at)
             if tag is None:
-                piece = found[0]
-                if not hidden and (piece[0] != "<" or piece == "<"):
-                    words.append(piece)
+                if not hidden and rest:
+                    words.append(rest)
                     if linked:
-                        self.links[stack[-1][1]] += len(piece)
+                        self.links[stack[-1][1]] += len(rest)
                 continue
-            tag = tag.lower()
-            if found[1]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == tag:
-                        close(depth)
-                        break
-                    if tag in INLINE and stack[depth][0] not in INLINE:
-                        break
+            if closing:
+                if (within[-1][1] if tag in INLINE else opened)[tag]:
+                    close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag))
                 continue
             if tag == "br" or tag == "wbr":
                 words.append(" " if tag == "br" else "")
                 continue
             if tag in INLINE:
-                stack.append((tag, stack[-1][1]))
+                push(tag, stack[-1][1])
                 linked += tag == "a"
                 continue
             if tag in HIDDEN:
                 if tag in RAW:
                     end = re.compile(f"</{tag}", re.I).search(source, at)
                     at = end.start() if end else len(source)
-                if not found[3].endswith("/"):
-                    stack.append((tag, stack[-1][1]))
+                if not rest.endswith("/"):
+                    push(tag, stack[-1][1])
                     hidden += 1
                 continue
             if hidden and tag == "body":
                 close(1)
             if hidden:
                 continue
-            for depth in range(len(stack) - 1, 0, -1):
-                open_tag = stack[depth][0]
-                if open_tag == "p" or open_tag in CLOSES.get(tag, ()):
-                    close(depth)
-                    break
-                if open_tag not in INLINE:
-                    break
+            depth = within[-1][0]
+            if depth and (stack[depth][0] == "p" or stack[depth][0] in CLOSES.get(tag, ())):
+                close(depth)
             end_block()
             if tag not in VOID and tag not in ("html", "body"):
-                values = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3]))
+                values = " ".join(a or b or c for a, b, c in _NAMES.findall(rest))
                 self.parents.append(stack[-1][1])
                 self.tags.append(tag)
                 self.names.append(frozenset(x.lower() for x in _PARTS.findall(values)))
                 self.links.append(0)
-                stack.append((tag, len(self.tags) - 1))
+                push(tag, len(self.tags) - 1)
         close(1)
         end_block()
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 import numpy as np
 
@@ -21,6 +23,33 @@ def test_main_text(spark):
     assert html_text.main_text(rows.limit(0)).count() == 0
 
 
+def test_broken_markup_takes_linear_time():
+    pieces = ["<a ", "<a '", "<a ' \" ", "<a b='c' \"", "<!x ", "<b></i>", "<b><hr>", "</b>", "<!--", "<a x='>", "<b><div></b>"]
+    for piece in pieces:
+        for tail in ("", ">", "'>", "\">"):
+            times = []
+            for n in (4_000, 32_000):
+                began = time.perf_counter()
+                html_text.Page("<p>Text</p>" + piece * n + tail)
+                times.append(time.perf_counter() - began)
+            assert times[1] < 0.5 + 20 * times[0], (piece, tail)
+
+
+def test_tags_end_outside_quotes():
+    """Against a search from every tag to the end of the page, on random markup."""
+    rng = random.Random(5)
+    whole = re.compile(r"""(?:"[^"]*+"|'[^']*+'|[^>"'])*+>""")
+    for _ in range(3000):
+        source = "".join(rng.choices(["<a", " ", "'", '"', ">", "x" * 120, "b="], k=rng.randint(1, 25)))
+        tokens, at = html_text.Tokens(source), 0
+        while at < len(source):
+            end, tag, _, _ = tokens(at)
+            if source[at] == "<":
+                found = whole.match(source, html_text._TAG.match(source, at).end())
+                assert (end, tag is None) == ((found.end(), False) if found else (at + 1, True))
+            at = end
+
+
 def test_unseen_layouts():
     pages = list(html_text._layouts(60, seed=5))
     found = " ".join(html_text.extract(pages, html_text.model())).split()
