@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -19,13 +18,13 @@ CHUNK_BYTES = 4_000_000
 def _checkpoint_folder(df: DataFrame) -> str:
     """The session's checkpoint folder.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``. Only where that is unset,
-    as in a local session, a temporary folder is used.
+    A cluster names a shared folder in ``spark.checkpoint.dir``. Where that is unset, a folder in
+    the warehouse is used, which all executors can reach too.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         named = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(named or f"{df.sparkSession.conf.get('spark.sql.warehouse.dir')}/operator-checkpoints")
     return context.getCheckpointDir()
 
 
