@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 #: Text bytes that one task hashes at a time; a longer single text is still taken whole.
 CHUNK_BYTES = 4_000_000
+#: Ids that are sent to all tasks, about 50 MB; more are joined by a shuffle.
+FEW_IDS = 1_000_000
 
 
 def _checkpoint_folder(df: DataFrame) -> str:
@@ -45,6 +47,11 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all tasks if they are few, so that the texts they select stay in place."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of rows whose ``sizes`` come to about ``CHUNK_BYTES``."""
     part = np.cumsum(np.array(sizes, dtype=np.int64)) // CHUNK_BYTES

@@ -32,8 +32,6 @@ GROUP_BYTES, COLUMNS = 8_000_000, 2000
 #: Registers in which a text must agree with its leader to be compared with it in full. One at 0.8 agrees in
 #: 64 of 80 on average. A pair that fails here is compared later, if nothing else connects it.
 LEAST_AGREEING = 44
-#: Ids that are sent to all tasks, about 50 MB; more are joined by a shuffle.
-FEW_IDS = 1_000_000
 #: Shingles that a task remembers between pairs, 80 MB.
 HELD_SHINGLES = 10_000_000
 
@@ -191,18 +189,13 @@ def _unconnected(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
     ))
     groups = max(1, (placed.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES)
-    compared = texts.join(_small(placed.select("text_id").distinct()), "text_id", "left_semi")
+    compared = texts.join(common.sent_if_few(placed.select("text_id").distinct()), "text_id", "left_semi")
     shingles = compared.select("text_id", "text").mapInArrow(_shingled, "text_id long, shingles binary")
     carried = placed.drop("size").join(shingles, "text_id").withColumn("part", F.pmod("cell", F.lit(groups)))
     # As many tasks as there are parts, whatever the input's size.
     return carried.repartition(groups, "part").groupBy("part").applyInArrow(_meet, "a long, b long").distinct()
 
 
-def _small(ids: DataFrame) -> DataFrame:
-    """``ids``, sent to all tasks if they are few, so that the texts they select stay in place."""
-    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
-
-
 def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Components ``(id, component)`` of ``texts`` linked at a similarity of 0.8 or more.
 
@@ -215,7 +208,7 @@ def similar_texts(buckets: DataFrame, marks: DataFrame, texts: DataFrame) -> Dat
         met = _led(members, rank).join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
         pairs = met.mapInArrow(_alike, "a long, b long")
         pairs = common.checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        needed = _small(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
+        needed = common.sent_if_few(common.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
         compared = texts.join(needed, "text_id", "left_semi")
         left = compared.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
         right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
@@ -251,7 +244,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = common.checkpoint(placed.join(shared, "bucket").distinct())
     bucketed = buckets.select("text_id").distinct()
     candidates = common.checkpoint(distinct.drop("buckets").join(bucketed, "text_id"))
-    first_rows = rows.join(_small(candidates.select(F.col("text_id").alias("doc_id"), "key_1", "key_2")), ["doc_id", "key_1", "key_2"], "left_semi")
+    first_rows = rows.join(common.sent_if_few(candidates.select(F.col("text_id").alias("doc_id"), "key_1", "key_2")), ["doc_id", "key_1", "key_2"], "left_semi")
     # two texts can share their smallest doc_id when ids repeat; they are then one document
     texts = common.checkpoint(first_rows.groupBy(F.col("doc_id").alias("text_id")).agg(F.min("text").alias("text")))
     marks = common.checkpoint(candidates.groupBy("text_id").agg(F.min("marks").alias("marks")))

@@ -117,6 +117,24 @@ def test_benchmark_items_inside_long_documents(spark, rows):
     assert found == {(60, 1), (62, 2)}
 
 
+def test_benchmark_items_of_every_size_match_brute_force(spark):
+    rng, items, docs = random.Random(9), [], []
+    for i, size in enumerate((3, 5, 12, 40, 70, 150, 400, 900)):
+        item = prose(600 + i, size)
+        items.append((i, " ".join(item)))
+        for j, share in enumerate((1.0, 0.9, 0.83, 0.78, 0.5)):
+            docs.append((10 * i + j, " ".join([*prose(700 + i, 300), *item[: round(size * share)], *prose(800 + j, rng.randint(0, 900))])))
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
+
+    wanted = {(d, i) for d, text in docs for i, item in items if len(runs(item) & runs(text)) >= 0.8 * len(runs(item))}
+    found = decontaminate.contained_items(spark.createDataFrame(docs * 2, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
+    assert len(wanted) >= 16 and found.count() == len(wanted)
+
+
 def test_credentials_by_owner(spark):
     copied, own = "AKIA" + "EXAMPLE1" * 2, "0123456789abcdef" * 2
     docs = [(1, f"key {copied}  \U0001f600 password = '{own}'", "a"), (2, f"see {copied}", "b"), (3, "token=secret: abcdefghijklmnop", "a"), (4, None, None), (5, "", "a")]
