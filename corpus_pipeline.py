@@ -47,9 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that contain no benchmark item."""
     rows = wrapped(docs)
     found = decontaminate.contained_items(rows, common.table(spark, folder, "benchmark"))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    found = common.checkpoint(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return unwrapped(rows.join(found, same, "left_anti"), docs.columns)
+    return unwrapped(rows.join(common.sent_if_few(found), same, "left_anti"), docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
