@@ -1,6 +1,7 @@
-"""What shoppers do next: steps within sessions, carts left behind, and the channels that led to a sale.
+"""What shoppers do next: steps within sessions, carts left behind, the channels that led to a sale, and
+products viewed together.
 
-All three need an event's neighbours in time.  As in :mod:`shoplens.operators.sessions`, events are
+All of them need an event's neighbours in time.  As in :mod:`shoplens.operators.sessions`, events are
 windowed per (shopper, hour), and one row per shopper-hour carries what crosses the hour, so a crawler
 with a large share of all events is spread over many tasks.
 """
@@ -14,6 +15,8 @@ from shoplens.functions.timecols import longer_than, micros_between
 from shoplens.operators.sessions import SESSION_GAP_MINUTES, SLICE_MINUTES, session_frame, with_slice
 
 UNKNOWN_CHANNEL = "unknown"
+#: Products of one session that a join group holds; longer sessions are cut into blocks of about that size.
+SESSION_BLOCK = 200
 
 
 def next_steps(
@@ -82,6 +85,47 @@ def abandoned_carts(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES)
     )
 
 
+def products_viewed_together(
+    events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, block: int = SESSION_BLOCK
+) -> DataFrame:
+    """Pairs of products that a shopper viewed in one session, and how far they attract each other.
+
+    ``lift`` compares the shoppers who viewed both together with those expected if views of the two were
+    independent.  A shopper counts once per pair and once per product, however much they browse.  Product
+    views without a product are left out.
+
+    Repeated views are folded before anything is paired.  The products of a long session are cut into
+    blocks, and each join group pairs one block with another, so a crawler's session is spread over tasks.
+    """
+    viewed = (F.col("event_type") == "product_view") & F.col("product_id").isNotNull()
+    seen = session_frame(events, gap_minutes).where(viewed).select("user_id", "session_index", "product_id").distinct()
+    session = ["user_id", "session_index"]
+    sizes = seen.groupBy(*session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    members = seen.join(sizes.select(*session, F.ceil(F.col("_n") / block).alias("_blocks")), session)
+    own = F.pmod(F.xxhash64("product_id"), F.col("_blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    left = members.select(*session, F.col("product_id").alias("product_a"), own.alias("_i"), every.alias("_j"))
+    right = members.select(*session, F.col("product_id").alias("product_b"), every.alias("_i"), own.alias("_j"))
+    pairs = left.join(right, [*session, "_i", "_j"]).where(F.col("product_a") < F.col("product_b"))
+    together = pairs.select("user_id", "product_a", "product_b").distinct().groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("shoppers_together")
+    )
+    alone = seen.select("user_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_shoppers"))
+    shoppers = seen.agg(F.count_distinct("user_id")).scalar()
+
+    def viewers(side):
+        return alone.select(F.col("product_id").alias(f"product_{side}"), F.col("_shoppers").alias(f"shoppers_{side}"))
+
+    return together.join(viewers("a"), "product_a").join(viewers("b"), "product_b").select(
+        "product_a",
+        "product_b",
+        "shoppers_together",
+        "shoppers_a",
+        "shoppers_b",
+        (F.col("shoppers_together") * shoppers / (F.col("shoppers_a") * F.col("shoppers_b"))).alias("lift"),
+    )
+
+
 def order_touches(events: DataFrame, orders: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """Each row of ``orders`` (``user_id``, ``ts``, ``price``) with its first and last channel.
 

@@ -575,6 +575,11 @@ def abandoned_carts(spark, raw_dir):
     return jo.abandoned_carts(events(spark, raw_dir, ("user_id", "event_type", "product_id", "ts")))
 
 
+def products_viewed_together(spark, raw_dir):
+    """Products that shoppers look at in the same session, to recommend and place them together."""
+    return jo.products_viewed_together(events(spark, raw_dir, ("user_id", "event_type", "product_id", "ts")))
+
+
 def attribute_revenue_to_channels(spark, raw_dir):
     """Successful orders and revenue per traffic channel, by first and by last touch."""
     return jo.attribute_revenue_to_channels(

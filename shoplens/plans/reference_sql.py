@@ -770,6 +770,16 @@ FROM adds a
 WHERE NOT EXISTS (SELECT 1 FROM buys b WHERE b.user_id = a.user_id AND b.product_id = a.product_id
                                          AND b.session_index = a.session_index)"""
 
+PRODUCTS_VIEWED_TOGETHER_SQL = _with(_EVENTS, _SESSIONS) + """
+, v AS (SELECT DISTINCT user_id, session_index, product_id AS p FROM us
+        WHERE event_type = 'product_view' AND product_id IS NOT NULL),
+alone AS (SELECT p, count(DISTINCT user_id) AS n FROM v GROUP BY 1),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(DISTINCT a.user_id) AS shoppers_together
+          FROM v a JOIN v b ON a.user_id = b.user_id AND a.session_index = b.session_index AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, shoppers_together, a.n AS shoppers_a, b.n AS shoppers_b,
+       shoppers_together * (SELECT count(DISTINCT user_id) FROM v) / (a.n * b.n) AS lift
+FROM pairs JOIN alone a ON a.p = product_a JOIN alone b ON b.p = product_b"""
+
 ATTRIBUTE_REVENUE_TO_CHANNELS_SQL = _with(_EVENTS) + """
 , touches AS (SELECT user_id, ts, event_id, lower(trim(source, ' ')) AS channel FROM e_clean
               WHERE lower(trim(source, ' ')) <> ''),
@@ -930,6 +940,7 @@ REFERENCE_SQL.update(
         "crawler_accounts": CRAWLER_ACCOUNTS_SQL,
         "funnel_transitions": FUNNEL_TRANSITIONS_SQL,
         "abandoned_carts": ABANDONED_CARTS_SQL,
+        "products_viewed_together": PRODUCTS_VIEWED_TOGETHER_SQL,
         "attribute_revenue_to_channels": ATTRIBUTE_REVENUE_TO_CHANNELS_SQL,
         "cohort_value_and_churn": COHORT_VALUE_AND_CHURN_SQL,
         "experiment_scorecard": EXPERIMENT_SCORECARD_SQL,

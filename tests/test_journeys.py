@@ -50,6 +50,21 @@ def test_transitions_follow_events_across_hours_and_stop_at_long_pauses(spark):
     }
 
 
+@pytest.mark.parametrize("block", [1, 200])
+def test_shoppers_count_once_for_products_viewed_together(spark, block):
+    def views(user, *seen):
+        return [event(f"{user}-{i}", user, clock, "product_view", product) for i, (clock, product) in enumerate(seen)]
+
+    events = events_df(spark, [
+        *views(1, ("08:00:00", 7), ("08:10:00", 5), ("08:20:00", 7), ("12:00:00", 5), ("12:01:00", 7)),  # twice together
+        *views(2, ("08:50:00", 5), ("09:10:00", 7), ("09:15:00", 9), ("09:16:00", None)),
+        *views(3, ("08:00:00", 5), ("08:30:00.000001", 9)),                                             # two sessions
+        event("x", 4, "08:00:00", "product_view", 5), event("y", 4, "08:01:00", "add_to_cart", 7),
+    ])
+    got = [tuple(r) for r in jo.products_viewed_together(events, block=block).orderBy("product_a", "product_b").collect()]
+    assert got == [(5, 7, 2, 4, 2, 1.0), (5, 9, 1, 4, 2, 0.5), (7, 9, 1, 2, 2, 1.0)]
+
+
 def test_one_purchase_recovers_several_carts(spark):
     events = events_df(spark, [
         event("a", 1, "08:00:00", "add_to_cart", 5), event("b", 1, "08:10:00", "add_to_cart", 5),
