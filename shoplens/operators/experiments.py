@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.rates import ratio
 from shoplens.functions.stats import normal_two_sided_p
-from shoplens.functions.timecols import month_start, week_start
+from shoplens.functions.timecols import longer_than, month_start, week_start
 from shoplens.operators.sessions import session_hours, with_slice
 
 CONTROL = "control"
@@ -505,6 +505,7 @@ def experiment_metric_tests(funnel: DataFrame, orders: DataFrame, z_crit: float
 
 # Standard normal quantiles for two-sided alpha 0.05 and power 0.8.
 Z_POWER_80 = 0.8416212335729143
+RETURN_DAYS = 7
 DETECTABLE_LIFTS = [0.005, 0.01, 0.02, 0.03, 0.05]
 
 
@@ -537,15 +538,35 @@ def sample_size_estimate(pop: DataFrame, lifts=DETECTABLE_LIFTS, z_alpha: float
     )
 
 
+def checkout_outcomes(funnel: DataFrame, return_days: int = RETURN_DAYS) -> DataFrame:
+    """Tagged checkout sessions with three different outcomes, each 0 or 1.
+
+    ``purchase``: the session bought.  ``repeated_checkout``: it had to check out more than once.
+    ``return_visit``: the shopper's next session began within ``return_days`` of its end; null where the
+    data end before that time is over.  Sessions are numbered per shopper, so the next one is an equi-join.
+    """
+    tagged = funnel.where(F.col("variant").isNotNull() & F.col("ab_test_id").isNotNull() & (F.col("has_checkout") == 1))
+    following = funnel.select("user_id", (F.col("session_index") - 1).alias("session_index"), F.col("session_start_ts").alias("_next"))
+    last = funnel.agg(F.max("session_end_ts")).scalar()
+    minutes = return_days * 24 * 60
+    back = F.col("_next").isNotNull() & ~longer_than(F.col("session_end_ts"), F.col("_next"), minutes)
+    judged = longer_than(F.col("session_end_ts"), last, minutes)
+    return tagged.join(following, ["user_id", "session_index"], "left").select(
+        "ab_test_id",
+        "variant",
+        F.col("has_purchase").alias("purchase"),
+        (F.col("checkout_count") > 1).cast("int").alias("repeated_checkout"),
+        F.when(judged, back.cast("int")).alias("return_visit"),
+    )
+
+
 def _metric_tests(funnel: DataFrame) -> DataFrame:
     """Per (test, metric): arm counts and the pooled z-test p-value."""
-    tagged = funnel.where(F.col("variant").isNotNull() & F.col("ab_test_id").isNotNull())
-    metrics = F.array(
-        F.struct(F.lit("purchase_given_checkout").alias("metric"), F.col("has_checkout").alias("exposed"), F.col("has_purchase").alias("outcome")),
-        F.struct(F.lit("cart_given_view").alias("metric"), F.col("has_product_view").alias("exposed"), F.col("has_add_to_cart").alias("outcome")),
-        F.struct(F.lit("purchase_given_session").alias("metric"), F.lit(1).alias("exposed"), F.col("has_purchase").alias("outcome")),
-    )
-    long = tagged.select("ab_test_id", "variant", F.explode(metrics).alias("_m")).where(F.col("_m.exposed") == 1)
+    metrics = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("outcome")) for m in ("purchase", "repeated_checkout", "return_visit")
+    ])
+    outcomes = checkout_outcomes(funnel).select("ab_test_id", "variant", F.explode(metrics).alias("_m"))
+    long = outcomes.where(F.col("_m.outcome").isNotNull())
     is_c, is_v = F.col("variant") == CONTROL, F.col("variant") == VARIANT
     counts = long.groupBy("ab_test_id", F.col("_m.metric").alias("metric")).agg(
         F.count_if(is_c).alias("nc"),
@@ -559,9 +580,9 @@ def _metric_tests(funnel: DataFrame) -> DataFrame:
 def multiple_test_correction(funnel: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Adjusted p-values over every (test, metric) hypothesis of the tagged sessions.
 
-    Metrics: purchase given checkout, cart given product view, purchase per
-    session; each is a pooled two-proportion z-test between the arms of one
-    test.  Adjustments over the m hypotheses with a p-value: Bonferroni
+    Metrics: the three of :func:`checkout_outcomes`, all measured from the checkout
+    on, where the arms begin to differ; each is a pooled two-proportion z-test between
+    the arms of one test.  Adjustments over the m hypotheses with a p-value: Bonferroni
     ``min(1, m p)``, Holm step-down and Benjamini-Hochberg step-up, each made
     monotone as the procedures require.  The family has one row per test and
     metric, so the single-partition windows here are small.

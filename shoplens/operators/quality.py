@@ -188,19 +188,22 @@ def event_problems(events: DataFrame, users: DataFrame) -> DataFrame:
         F.when(F.col("event_type").isin(*PRODUCT_EVENTS) & F.col("product_id").isNull(), F.lit("missing_product")),
         F.when(F.to_date("ts") < F.col("_signup"), F.lit("before_signup")),
     )
-    return joined.withColumn("_reasons", F.filter(reasons, lambda r: r.isNotNull()))
+    return joined.select(*events.columns, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
-def quarantine_invalid_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per (event_id, reason) for every rule an event breaks."""
-    return event_problems(events, users).select(
-        "event_id", "user_id", F.explode("_reasons").alias("reason")
-    )
+def rejected_events(checked: DataFrame) -> DataFrame:
+    """One row per (event_id, reason) of the events that :func:`event_problems` found fault with."""
+    return checked.select("event_id", "user_id", F.explode("reasons").alias("reason"))
+
 
+def accepted_events(checked: DataFrame) -> DataFrame:
+    """The events in which :func:`event_problems` found no fault, with their own columns."""
+    return checked.where(F.size("reasons") == 0).drop("reasons")
 
-def clean_event_table(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Events that break no rule, with the event columns unchanged."""
-    return event_problems(events, users).where(F.size("_reasons") == 0).select(*events.columns)
+
+def quarantine_invalid_events(events: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per (event_id, reason) for every rule an event breaks."""
+    return rejected_events(event_problems(events, users))
 
 
 def reconcile_orders_with_events(events: DataFrame, orders: DataFrame) -> DataFrame:

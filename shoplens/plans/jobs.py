@@ -124,10 +124,14 @@ class Refresh:
         return self.store.read("loading_report")
 
     def quarantine(self) -> DataFrame:
-        """Store events_clean and events_quarantine from events_raw and users_raw."""
+        """Store events_clean and events_quarantine from events_raw and users_raw.
+
+        Both come from events_checked, so that the events are joined with the shoppers once.
+        """
         events, users = self.events(), self.users()
-        self._stored("events_quarantine", lambda: qa.quarantine_invalid_events(events, users))
-        self._stored("events_clean", lambda: qa.clean_event_table(events, users))
+        checked = self._stored("events_checked", lambda: qa.event_problems(events, users))
+        self._stored("events_quarantine", lambda: qa.rejected_events(checked))
+        self._stored("events_clean", lambda: qa.accepted_events(checked))
         quarantined = self.store.read("events_quarantine")
         by_reason = quarantined.groupBy("reason").count().orderBy("reason").collect()
         log.info("quarantined events per reason: %s", {r["reason"]: r["count"] for r in by_reason})

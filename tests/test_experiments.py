@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -163,3 +164,23 @@ def test_ab_summary_reproduces_published_counts(spark):
     assert (v.total_sessions, v.sessions_with_checkout, v.sessions_with_purchase) == (23522, 23522, 21555)
     assert (c.checkout_to_purchase_rate, v.checkout_to_purchase_rate) == (0.8528, 0.9164)
     assert (c.visit_to_checkout_rate, c.visit_to_cart_rate, c.visit_to_purchase_rate) == (1.0, 1.0, 0.8528)
+
+
+def test_outcomes_after_a_checkout(spark):
+    # Made-up sessions: shopper, number, start and end, checkouts, purchase, arm.
+    rows = [
+        (1, 1, "2024-01-01 10:00:00", "2024-01-01 11:00:00", 2, 0, "control"),
+        (1, 2, "2024-01-08 11:00:00", "2024-01-08 11:10:00", 1, 1, "variant"),   # exactly a week later
+        (1, 3, "2024-01-15 11:10:00.000001", "2024-01-15 12:00:00", 0, 0, None),  # a microsecond too late
+        (2, 1, "2024-01-20 10:00:00", "2024-01-20 10:00:00", 1, 1, "control"),   # both are too close to the end to tell
+        (3, 1, "2024-01-21 10:00:00", "2024-01-21 10:00:00", 1, 0, "variant"),
+        (3, 2, "2024-01-22 10:00:00", "2024-01-22 10:00:00", 0, 0, None),
+    ]
+    funnel = spark.createDataFrame(
+        [(u, i, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b), c, int(c > 0), p, "t" if v else None, v) for u, i, a, b, c, p, v in rows],
+        "user_id long, session_index long, session_start_ts timestamp_ntz, session_end_ts timestamp_ntz, checkout_count long, "
+        "has_checkout int, has_purchase int, ab_test_id string, variant string",
+    )
+    got = sorted((r.variant, r.purchase, r.repeated_checkout, r.return_visit) for r in ex.checkout_outcomes(funnel).collect() if r.return_visit is not None)
+    assert got == [("control", 0, 1, 1), ("variant", 1, 0, 0)]
+    assert ex.checkout_outcomes(funnel).where("return_visit IS NULL").count() == 2
