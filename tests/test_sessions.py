@@ -36,6 +36,26 @@ def test_hand_fixture_funnel_rows(spark):
     assert c.has_checkout == 1 and c.has_purchase == 1 and c.distinct_products_viewed == 1
 
 
+def test_sessions_in_order_are_those_of_the_event_windows(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1, 23, 0, 0)
+    steps = [0, 1, 899, 1799, 1800, 1800.000001, 1801, 5400]
+    rows = []
+    for user in range(6):
+        ts = start
+        for i in range(200):
+            ts += dt.timedelta(seconds=rng.choice(steps))
+            rows.append((f"e{user}-{rng.random()}", user, "visit", ts))
+    events = spark.createDataFrame(rows, "event_id string, user_id long, event_type string, ts timestamp_ntz")
+    for name in ("product_id", "product_category", "source", "device", "ab_test_id", "variant"):
+        events = events.selectExpr("*", f"cast(null AS string) AS {name}")
+    for gap in (30, 15, 0.25):
+        got = se.sessionize(events.repartition(5), gap, in_order=True)
+        want = se.session_frame(events, gap).select(*got.columns)
+        in_order = want.orderBy("user_id", "session_index", "ts", "event_id").collect()
+        assert got.collect() == in_order
+
+
 def test_fill_session_id_falls_back_to_user_and_hour(spark):
     out = {r["event_id"]: r["session_id"] for r in se.fill_session_id(events_df(spark, SESSION_EVENTS)).collect()}
     assert out["e2"] == "1_2024-01-01 10:00:00"
