@@ -48,42 +48,28 @@ def assign_variants(events: DataFrame, test_id: str = TEST_ID, tagged=TAGGED_EVE
 def assign_loyalty_tiers(users: DataFrame) -> DataFrame:
     """Tiers by (signup_date, user_id): first floor(3%) platinum, next floor(12%) gold, next floor(25%) silver, rest bronze.
 
-    Counting shoppers per signup day tells the tier of every day that lies within one.  Only the few days
-    that hold a tier's bound need their shoppers ranked; these are cut into parts by quantiles of the id, so
-    that no task ranks a whole day and the spacing of the ids does not matter.
+    Every signup day is cut into parts by quantiles of the id, so that no task ranks a whole day and the
+    spacing of the ids does not matter.  Counts per part tell how many shoppers come before each.
     """
-    order = Window.orderBy("signup_date")  # one row per signup day
-    days = users.groupBy("signup_date").agg(F.count(F.lit(1)).alias("_size")).select(
-        "signup_date",
-        "_size",
-        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_size").over(Window.partitionBy()).alias("_n"),
-    )
-
-    def tier_at(position):
-        tier, bound = F, F.lit(0)
-        for name, share in TIER_SHARES:
-            bound = bound + F.floor(F.col("_n") * share)
-            tier = tier.when(position < bound, name)
-        return tier.otherwise(REST_TIER)
-
-    days = days.withColumn("_tier", tier_at(F.col("_start"))).withColumn("_last", tier_at(F.col("_start") + F.col("_size") - 1))
-    dated = users.select("user_id", "signup_date").join(F.broadcast(days), "signup_date")
-    settled = dated.where(F.col("_tier") == F.col("_last")).select("user_id", "signup_date", F.col("_tier").alias("loyalty_tier"))
-
-    divided = dated.where(F.col("_tier") != F.col("_last"))
     shares = [k / DAY_PARTS for k in range(1, DAY_PARTS)]
-    cuts = divided.groupBy("signup_date").agg(F.percentile_approx("user_id", shares).alias("_cuts"))
-    parted = divided.join(F.broadcast(cuts), "signup_date").withColumn(
-        "_part", F.size(F.filter("_cuts", lambda c: c < F.col("user_id")))
+    cuts = users.groupBy("signup_date").agg(F.percentile_approx("user_id", shares).alias("_cuts"))
+    parted = users.select("user_id", "signup_date").join(F.broadcast(cuts), "signup_date").select(
+        "user_id", "signup_date", F.size(F.filter("_cuts", lambda c: c < F.col("user_id"))).alias("_part")
     )
-    by_part = Window.partitionBy("signup_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parted.groupBy("signup_date", "_part").agg(F.count(F.lit(1)).alias("_members")).select(
-        "signup_date", "_part", F.coalesce(F.sum("_members").over(by_part), F.lit(0)).alias("_before")
+    before = Window.orderBy("signup_date", "_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    parts = parted.groupBy("signup_date", "_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "signup_date",
+        "_part",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"),
+        F.sum("_size").over(Window.partitionBy()).alias("_n"),
     )
     rank = F.row_number().over(Window.partitionBy("signup_date", "_part").orderBy("user_id")) - 1
-    ranked = parted.join(F.broadcast(before), ["signup_date", "_part"]).withColumn("_position", F.col("_start") + F.col("_before") + rank)
-    return settled.unionByName(ranked.select("user_id", "signup_date", tier_at(F.col("_position")).alias("loyalty_tier")))
+    tier, bound = F, F.lit(0)
+    for name, share in TIER_SHARES:
+        bound = bound + F.floor(F.col("_n") * share)
+        tier = tier.when(F.col("_start") + rank < bound, name)
+    ranked = parted.join(F.broadcast(parts), ["signup_date", "_part"])
+    return ranked.select("user_id", "signup_date", tier.otherwise(REST_TIER).alias("loyalty_tier"))
 
 
 def orders_from_purchases(purchases: DataFrame) -> DataFrame:
