streaming_funnel_metrics: shuffle only repeated events whole

Symptom: streaming_funnel_metrics shuffled every event whole twice before the sessions were built, once to store it in a folder per day and once to drop copies.
Evidence: On 2,563,128 events (0.09 GB) it wrote and read 705 MB of shuffle; 213 MB came from sorting arriving events into day folders that no reader used, and 261 MB from a distinct over all columns.
Fix: Arriving events are stored as they come. On reading, only events whose id was stored more than once go through the distinct; a table of at most 262,144 rows, whatever the input, marks them. Streams that already have day folders are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 694 s, shuffle 7.31 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 4.00 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 3714 -> 3288 s, shuffle 44.41 -> 15.17 GB, spill 0.03 -> 0.03 GB, read 13.50 -> 24.04 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 936 -> 714 s, shuffle 7.33 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 4.00 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 655 -> 655 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources import schemas
-from shoplens.sources.raw import blank_to_null, parse_product_id
+from shoplens.sources.raw import blank_to_null, delivered_again, parse_product_id
 from shoplens.sources.store import checkpoint_root
 
 
@@ -40,11 +40,11 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 class EventTable:
-    """The events that a stream has delivered so far: plain Parquet under ``root``, by day.
+    """The events that a stream has delivered so far: plain Parquet under ``root``.
 
-    Batches are only ever appended.  Copies of an event are equal in every column and count once when the
-    table is read, so it does not matter whether a copy was delivered again, or stored again because a
-    batch was stopped halfway and repeated.  Events without a time are left out.
+    Batches are only ever appended, as they arrive.  Copies of an event are equal in every column and count
+    once when the table is read, so it does not matter whether a copy was delivered again, or stored again
+    because a batch was stopped halfway and repeated.  Events without a time are left out.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame] = lambda events: events):
@@ -55,13 +55,14 @@ class EventTable:
 
     def append(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Store what the table keeps of one micro-batch."""
-        dated = self.keep(batch).where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
-        # The hint spreads a crowded day over several tasks and joins quiet days into one.
-        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+        self.keep(batch).where(F.col("ts").isNotNull()).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """Every event once."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames()).distinct()
+        """Every event once; only those stored more than once are shuffled whole to find their copies."""
+        # Streams begun earlier have some of their files in one folder per day.
+        stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        single, repeated = (delivered_again(stored, x) for x in (False, True))
+        return single.unionByName(repeated.distinct())
 
 
 def process_arrived(spark: SparkSession, name: str, source_dir: str, root: str, events: EventTable, max_files: int | None) -> DataFrame:

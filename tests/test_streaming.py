@@ -144,6 +144,29 @@ def test_a_stopped_batch_is_repeated_without_loss_or_copies(spark, monkeypatch,
     assert [(str(r.event_date), r.checkouts, r.purchases) for r in counts] == [("2024-03-02", 1, 1)]
 
 
+def test_events_stored_once_are_not_shuffled_to_find_copies(spark):
+    table = stream.EventTable(spark, tempfile.mkdtemp(prefix="shoplens-table-"))
+    rows = [(f"e{i}", i, "2024-03-01 10:00:00", "visit") for i in range(3000)]
+    table.append(made_up_events(spark, *rows, rows[7]).coalesce(1))
+    got = [r.user_id for r in table.read().collect()]
+    assert sorted(got) == list(range(3000))
+    # The repeated event and the few that share its mark come last; the others keep the order of the file.
+    stayed = got[:-10]
+    assert 7 not in stayed and stayed == sorted(stayed)
+
+
+def test_event_table_keeps_what_differs_and_reads_folders_by_day(spark):
+    """Made-up odd rows: an id on two different events, events without id or shopper, and copies in an older layout."""
+    root = tempfile.mkdtemp(prefix="shoplens-table-")
+    table = stream.EventTable(spark, root)
+    copied = ("a", 1, "2024-03-01 10:00:00", "visit")
+    odd = [("a", 1, "2024-03-01 10:00:00", "purchase"), (None, 2, "2024-03-01 11:00:00", "visit"), (None, None, "2024-03-02 11:00:00", None)]
+    made_up_events(spark, copied, odd[1]).write.parquet(f"{root}/events/day=2024-03-01")
+    table.append(made_up_events(spark, copied, *odd, odd[2]))
+    got = [(r.event_id, r.user_id, str(r.ts), r.event_type) for r in table.read().collect()]
+    assert sorted(got, key=str) == sorted([copied, *odd], key=str)
+
+
 def test_a_folder_of_part_files_and_a_replaced_input(spark, source):
     raw, folder = source
     live = tempfile.mkdtemp(prefix="shoplens-stream-in-")
