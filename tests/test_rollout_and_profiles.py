@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 from shoplens.operators import experiments as ex
 from shoplens.operators import funnel as fu
-from shoplens.operators import profiles
+from shoplens.operators import activity, profiles
 from tests.fixtures import events_df, ts, users_df
 from tests.test_journeys import event, sale
 
@@ -90,3 +91,17 @@ def test_profiles_hold_everyone(spark):
     assert one.last_seen_ts == ts("2024-01-02 10:01:00")
     assert (got[2].country, got[2].sessions, got[2].top_category, got[2].orders) == (None, 1, None, 0)
     assert (got[4].sessions, got[4].orders, got[4].revenue, got[4].first_order_ts) == (0, 0, 0.0, None)
+
+
+def test_profiles_read_the_events_once_and_find_the_same_crawlers(spark):
+    # Made-up accounts: 5 and nobody (null) only browse, 6 browses as much and buys; one event has no type.
+    sent = [(u, "visit") for u in (1, 2, 3, 4)] + [(u, "visit") for u in (5, None, 6) for _ in range(40)] + [(6, "purchase"), (1, None)]
+    rows = [(f"e{i}", u, f"2024-01-{1 + i % 20:02d} 10:00:00", kind, None, None, None) for i, (u, kind) in enumerate(sent)]
+    folder = tempfile.mkdtemp(prefix="shoplens-profiles-")
+    events_df(spark, rows).write.parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")
+    fu.funnel_sessions_from_events(events).write.parquet(f"{folder}/funnel")
+    table = profiles.shopper_profiles(users_df(spark, [(7, "2023-12-01")]), events, spark.read.parquet(f"{folder}/funnel"), sale(spark, []))
+    crawlers = {r.user_id for r in activity.crawler_accounts(events).collect()}
+    assert {r.user_id for r in table.collect() if r.is_crawler} == crawlers == {5, None}
+    assert len([x for x in table._jdf.queryExecution().sparkPlan().toString().split("FileScan")[1:] if f"{folder}/events" in x]) == 1
