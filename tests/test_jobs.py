@@ -115,6 +115,10 @@ def test_loading_logs_the_validation_report(spark, data_dir, caplog):
         loaded = counts(jobs.load_raw_tables(spark, f"{data_dir}/odd", store))
     assert f"rows events_raw: {loaded['events_raw']}" in caplog.messages
     assert any(m.startswith("ab_coverage checkout: ") for m in caplog.messages)
+    # The types come from the stored report, not from another pass over the events.
+    types = {r["event_type"]: r["count"] for r in store.read("events_raw").groupBy("event_type").count().orderBy("event_type").collect()}
+    reported = next(i for i, m in enumerate(caplog.messages) if m.startswith("stored loading_report: "))
+    assert [i > reported for i, m in enumerate(caplog.messages) if m == f"events_raw per event_type: {types}"] == [True]
 
 
 def test_experiment_report_stores_its_sessions(spark, data_dir):
